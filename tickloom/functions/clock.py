@@ -53,6 +53,11 @@ def millis_between(earlier: str, later: str) -> str:
     return f"(({micros} - pmod({micros}, 1000)) DIV 1000)"
 
 
+def order_key(time: str, row_id: str) -> str:
+    """One number that orders rows by time, then id. Unlike a struct, it lets an aggregate hash, not sort."""
+    return f"(CAST(unix_micros({time}) AS DECIMAL(18, 0)) * {2**64} + {row_id})"
+
+
 def utc_date(time: str) -> str:
     """The UTC calendar date."""
     return f"date_from_unix_date(int({span_number(time, DAY_SEC)}))"
@@ -77,22 +82,24 @@ def iso_text(time: str) -> str:
     return f"concat(replace({whole}, ' ', 'T'), {digits}, '+00:00')"
 
 
-def parse_iso(text: str, fraction_digits: int = 6, offset_required: bool = False) -> str:
-    """The instant that ISO-8601 text names, cut to ``fraction_digits``; null if it names none.
+def whole_millis(time: str) -> str:
+    """The instant cut to milliseconds."""
+    return f"timestamp_millis(unix_millis({time}))"
+
+
+def parse_iso(text: str, offset_required: bool = False) -> str:
+    """The instant that ISO-8601 text names; null if it names none.
 
     The text needs a full date and time, and means UTC if it has no offset. A plain cast would take
     ``2024`` for an instant and would read text without an offset in the session time zone.
     """
     shape = rf"\A{_LOCAL_TIME}{_OFFSET}{'' if offset_required else '?'}\z"
 
-    def hour_and_minute(position: int) -> str:
-        return f"(int(substr({text}, {position}, 2)) * 3600 + int(substr({text}, {position + 3}, 2)) * 60)"
-
-    offset = hour_and_minute(-5)
-    seconds = (
-        f"unix_date(try_cast(left({text}, 10) AS DATE)) * {DAY_SEC}L"
-        f" + {hour_and_minute(12)} + int(substr({text}, 18, 2))"
-        f" - CASE substr({text}, -6, 1) WHEN '+' THEN {offset} WHEN '-' THEN -{offset} ELSE 0 END"
-    )
-    fraction = rf"int(rpad(regexp_extract(substr({text}, 20), r'\.(\d{{1,{fraction_digits}}})', 1), 6, '0'))"
-    return f"IF({text} RLIKE r'{shape}', timestamp_micros(({seconds}) * {MICROS} + {fraction}), NULL)"
+    def as_utc(wall_clock: str) -> str:
+        return f"try_cast(concat({wall_clock}, 'Z') AS TIMESTAMP)"
+
+    local = as_utc(f"left({text}, length({text}) - 6)")
+    offset = f"CAST(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
+    return f"""CASE WHEN NOT {text} RLIKE r'{shape}' THEN NULL
+        WHEN substr({text}, -6, 1) IN ('+', '-') THEN {local} - {offset}
+        ELSE {as_utc(f"btrim({text}, 'Z')")} END"""

@@ -21,6 +21,11 @@ def extend(rows: DataFrame, **expressions: str) -> DataFrame:
     return project(rows, "*", **expressions)
 
 
+def revise(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Replace one column per keyword, in place."""
+    return rows.selectExpr(*(f"{expressions[name]} AS {name}" if name in expressions else name for name in rows.columns))
+
+
 def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
     """Keep later filters from computing the ``costly`` columns again.
 
@@ -28,6 +33,8 @@ def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
     one through a generator, so the columns are passed through a generator of a single row.
     """
     others = [name for name in rows.columns if name not in costly]
+    if len(costly) == 1:
+        return rows.selectExpr(*others, f"explode(array({costly[0]})) AS {costly[0]}")
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(costly)})))")
 
 

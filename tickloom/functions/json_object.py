@@ -1,138 +1,152 @@
 """Strict, type-aware reading of JSON objects with built-in functions.
 
-``from_json`` alone is too forgiving for a feed: it accepts trailing text, and it cannot tell a
-missing key from a null, or the string ``"1"`` from the number. So each declared key is first taken
-as a *token*, and typed from that. A token is empty for a missing key, the decoded text between
-double quotes for a string, and JSON text for anything else.
+``from_json`` alone cannot judge a feed. It accepts trailing text, it cannot tell a missing key from a
+null, and it reads any value at all into a string field. So a message is read in up to two passes:
+
+1. One parse with the expected types settles every message that has just those.
+2. The few others are parsed again into a *token* per key, and typed from that. A token is empty for a
+   missing key, the decoded text between double quotes for a string, and JSON text for anything else.
+
+In both, the text is put in an array between two seals that depend on it. The parser finds them in first
+and third place only if the text is exactly one value.
 """
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.columns import extend, is_finite
+from tickloom.functions.columns import all_present, extend, is_finite, project, record
 
-_SPACE = r"[ \t\r\n]*+"
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_COUNTER = f"{_SPACE}{_PLAIN_STRING}{_SPACE}:{_SPACE}{_NUMBER}{_SPACE}"
-_PLAIN_VALUE = rf"{_PLAIN_STRING}|{_NUMBER}|false|true|null|\{{(?:{_COUNTER}(?:,{_COUNTER})*+)?+\}}"
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt')"""
+_READS_LIKE_A_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.]*+(?:[eE][+-]?\d++)?)\z)'
 _NUMBER_IN_STRING = r'\A"\s*([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*"\z'
 _INTEGER_IN_STRING = r'\A"\s*([+-]?\d++)\s*"\z'
-_SEPARATOR = r"\u0001"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+_TOKEN = "<token>"
+_IS_STRING = f"""startswith({_TOKEN}, '"')"""
+_UNQUOTED = f"substr({_TOKEN}, 2, length({_TOKEN}) - 2)"
 
-class JsonObject:
-    """The declared keys of one kind of message, in the order in which producers usually write them.
 
-    The order only affects speed. The typing methods return expressions for ``read``; each gives
-    null where the value is missing or of another type.
-    """
+@dataclass(frozen=True)
+class Field:
+    """A key, the type that its value is expected to have, and how to get that type from its token."""
+
+    key: str
+    sql_type: str
+    from_token: str
+
+
+def string(key: str) -> Field:
+    """A JSON string, verbatim."""
+    return Field(key, "STRING", f"IF({_IS_STRING}, {_UNQUOTED}, NULL)")
+
+
+def any_as_text(key: str) -> Field:
+    """A JSON string verbatim, or the JSON text of any other value but null."""
+    return Field(key, "STRING", f"IF({_IS_STRING}, {_UNQUOTED}, IF({_TOKEN} IN ('', 'null'), NULL, {_TOKEN}))")
+
+
+def number(key: str) -> Field:
+    """A finite JSON number."""
+    return Field(key, "DOUBLE", f"try_cast({_TOKEN} AS DOUBLE)")
+
+
+def number_or_text(key: str) -> Field:
+    """A finite JSON number, or a string that holds one."""
+    digits = f"IF({_IS_STRING}, regexp_extract({_TOKEN}, r'{_NUMBER_IN_STRING}', 1), {_TOKEN})"
+    return Field(key, "DOUBLE", f"try_cast({digits} AS DOUBLE)")
 
-    def __init__(self, *keys: str) -> None:
-        self.keys = keys
-
-    def read(self, rows: DataFrame, source: str, **columns: str) -> DataFrame:
-        """Add ``columns`` computed from the JSON text in ``source``. No text can make this fail.
-
-        Messages in the usual layout are validated and split by one regular expression, at a fraction
-        of the cost of a parse. All others go through ``from_json``, wrapped in an array that ends
-        with a seal: the parser only reaches the seal in second place if the text is exactly one value.
-        """
-        matched = extend(rows, _plain=self._plain_tokens(source))
-        is_plain = f"_plain[{len(self.keys)}] = '}}'"
-        seal = f"string(xxhash64({source}))"
-        sealed = f"""IF({is_plain}, NULL, concat('[', {source}, ',{{"_seal":"', {seal}, '"}}]'))"""
-        parsed = extend(matched, _typed=self._parse(sealed, "VARIANT"), _text=self._parse(sealed, "STRING"))
-        is_sealed = f"size(_text) = 2 AND get(_text, 0) IS NOT NULL AND get(_text, 1)._seal = {seal}"
-        tokens = f"CASE WHEN {is_plain} THEN _plain WHEN {is_sealed} THEN {self._parsed_tokens()} END"
-        tokenized = extend(parsed, _tokens=tokens).drop("_plain", "_typed", "_text")
-        return extend(tokenized, **columns).drop("_tokens")
-
-    def is_object(self) -> str:
-        """Whether the text is exactly one strict JSON object."""
-        return "(_tokens IS NOT NULL)"
-
-    def has_all_keys(self) -> str:
-        """Whether every declared key is present, if only with a null."""
-        return "(NOT array_contains(_tokens, ''))"
-
-    def token(self, key: str) -> str:
-        """The key's token."""
-        return f"_tokens[{self.keys.index(key)}]"
-
-    def string(self, key: str) -> str:
-        """A JSON string, verbatim."""
-        token = self.token(key)
-        return f"IF({self._is_string(key)}, substr({token}, 2, length({token}) - 2), NULL)"
-
-    def text(self, key: str) -> str:
-        """A JSON string verbatim, or the JSON text of any other value but null."""
-        token = self.token(key)
-        return f"coalesce({self.string(key)}, IF({token} IN ('', 'null'), NULL, {token}))"
-
-    def number(self, key: str) -> str:
-        """A finite JSON number."""
-        return _finite_double(self.token(key))
-
-    def number_or_text(self, key: str) -> str:
-        """A finite JSON number, or a string that holds one."""
-        token = self.token(key)
-        return _finite_double(
-            f"IF({self._is_string(key)}, regexp_extract({token}, r'{_NUMBER_IN_STRING}', 1), {token})"
-        )
-
-    def integer(self, key: str) -> str:
-        """A JSON integer within 64 bits."""
-        return f"try_cast({self.token(key)} AS BIGINT)"
-
-    def whole_number_or_text(self, key: str) -> str:
-        """A JSON number cut toward zero, or a string that holds an integer, within 64 bits."""
-        token = self.token(key)
-        number = f"try_cast({token} AS DOUBLE)"
-        from_text = f"try_cast(regexp_extract({token}, r'{_INTEGER_IN_STRING}', 1) AS BIGINT)"
-        from_number = f"coalesce({self.integer(key)}, IF(abs({number}) < {2**63}D, bigint({number}), NULL))"
-        return f"IF({self._is_string(key)}, {from_text}, {from_number})"
-
-    def flag(self, key: str) -> str:
-        """False for a value that is missing, false, null, zero or empty; true for any other."""
-        token = self.token(key)
-        return (
-            f"""CASE WHEN {token} IN ('false', '', 'null', '""', '[]', '{{}}') THEN false"""
-            f" WHEN {token} = 'true' THEN true ELSE NOT try_cast({token} AS DOUBLE) <=> 0 END"
-        )
-
-    def _is_string(self, key: str) -> str:
-        return f"""startswith({self.token(key)}, '"')"""
-
-    def _plain_tokens(self, source: str) -> str:
-        """One token per key, and after them a closing brace if the text has the usual layout."""
-        members = "".join(
-            rf'(?:"{re.escape(key)}"{_SPACE}:{_SPACE}({_PLAIN_VALUE}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))?+'
-            for key in self.keys
-        )
-        layout = rf"\A(?:{_SPACE}\{{{_SPACE}{members}(\}}){_SPACE}|(?s:.*+))\z"
-        groups = _SEPARATOR.join(f"${number + 1}" for number in range(len(self.keys) + 1))
-        return f"split(regexp_replace({source}, r'{layout}', '{groups}'), '{_SEPARATOR}')"
-
-    def _parse(self, text: str, value_type: str) -> str:
-        fields = ", ".join(f"`{key}`: {value_type}" for key in self.keys)
-        return f"from_json({text}, 'ARRAY<STRUCT<{fields}, _seal: STRING>>', {_STRICT})"
-
-    def _parsed_tokens(self) -> str:
-        """Tokens from the two parses: one knows each value's type, the other keeps its text."""
-        values, texts = (", ".join(f"{name}[0].`{key}`" for key in self.keys) for name in ("_typed", "_text"))
-        return f"""zip_with(array({values}), array({texts}), (value, text) ->
-            CASE schema_of_variant(value)
-                WHEN 'STRING' THEN concat('"', text, '"')
-                WHEN 'VOID' THEN 'null'
-                ELSE coalesce(btrim(text, '"'), '')
-            END)"""
-
-
-def _finite_double(text: str) -> str:
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"IF({is_finite(number)}, {number}, NULL)"
+
+def integer(key: str) -> Field:
+    """A JSON integer within 64 bits."""
+    return Field(key, "BIGINT", f"try_cast({_TOKEN} AS BIGINT)")
+
+
+def whole_number_or_text(key: str) -> Field:
+    """A JSON number cut toward zero, or a string that holds an integer, within 64 bits."""
+    fractional = f"try_cast({_TOKEN} AS DOUBLE)"
+    cut = f"IF(abs({fractional}) < {2**63}D, bigint({fractional}), NULL)"
+    from_text = f"try_cast(regexp_extract({_TOKEN}, r'{_INTEGER_IN_STRING}', 1) AS BIGINT)"
+    return Field(key, "BIGINT", f"IF({_IS_STRING}, {from_text}, coalesce(try_cast({_TOKEN} AS BIGINT), {cut}))")
+
+
+def flag(key: str) -> Field:
+    """False for a value that is missing, false, null, zero or empty; true for any other."""
+    is_blank = f"""{_TOKEN} IN ('false', '', 'null', '""', '[]', '{{}}')"""
+    return Field(key, "BOOLEAN", f"NOT ({is_blank} OR try_cast({_TOKEN} AS DOUBLE) <=> 0)")
+
+
+def integers_by_name(key: str) -> Field:
+    """A JSON object as a map, with null for the values that are not integers."""
+    map_type = "MAP<STRING, BIGINT>"
+    return Field(key, map_type, f"IF(startswith({_TOKEN}, '{{'), from_json({_TOKEN}, '{map_type}'), NULL)")
+
+
+def read_fields(rows: DataFrame, source: str, fields: dict[str, Field], check_keys: bool = False) -> DataFrame:
+    """Add a column per field of the JSON text in ``source``: null where it is missing or of another type.
+
+    Also adds ``is_object``, whether the text is exactly one strict JSON object, and with ``check_keys``
+    ``has_all_keys``, for which a key that holds null is present. No text can make this fail.
+    """
+    first = extend(rows, _first=_parse(source, fields))
+    first = extend(first, _expected=_only_item("_first", source))
+    expected = {name: f"_expected.`{field.key}`" for name, field in fields.items()}
+    beyond_doubt = [
+        f"({expected[name]} RLIKE r'{_READS_LIKE_A_NON_STRING}') IS NOT TRUE"
+        for name, field in fields.items()
+        if field.sql_type == "STRING"
+    ]
+    settled = " AND ".join([all_present("_expected", *(expected.values() if check_keys else ())), *beyond_doubt])
+    found = f"IF({settled}, {record(**expected, has_all_keys='true')}, {_second_pass(source, fields)})"
+    columns = {name: _finished(f"_found.{name}", field.sql_type) for name, field in fields.items()}
+    checks = ["_found.has_all_keys"] if check_keys else []
+    return project(extend(first, _found=found), *rows.columns, *checks, is_object="_found IS NOT NULL", **columns)
+
+
+def _parse(source: str, fields: dict[str, Field], sql_type: str | None = None) -> str:
+    """Parse the sealed text, reading every field as ``sql_type`` or else as its own type."""
+    seal = f"""'{{"_seal":"', {_seal(source)}, '"}}'"""
+    sealed = f"""concat('{{"items":[', {seal}, ',', {source}, ',', {seal}, ']}}')"""
+    members = ", ".join(f"`{field.key}`: {sql_type or field.sql_type}" for field in fields.values())
+    return f"from_json({sealed}, 'items ARRAY<STRUCT<{members}, _seal: STRING>>, corrupt STRING', {_OPTIONS})"
+
+
+def _seal(source: str) -> str:
+    return f"string(xxhash64({source}))"
+
+
+def _only_item(parsed: str, source: str) -> str:
+    """The object between the seals, if the parser met no error on its way."""
+    items = f"{parsed}.items"
+    is_sealed = f"get({items}, 0)._seal = {_seal(source)} AND get({items}, 2)._seal = get({items}, 0)._seal"
+    return f"IF({parsed}.corrupt IS NULL AND size({items}) = 3 AND {is_sealed}, get({items}, 1), NULL)"
+
+
+def _second_pass(source: str, fields: dict[str, Field]) -> str:
+    """The fields by way of tokens: one parse tells each value's kind, and another keeps its text."""
+    kinds, texts = (
+        "array(" + ", ".join(f"get(parsed.{parse}.items, 1).`{field.key}`" for field in fields.values()) + ")"
+        for parse in ("kinds", "texts")
+    )
+    tokens = f"""zip_with({kinds}, {texts}, (kind, text) -> CASE schema_of_variant(kind)
+        WHEN 'STRING' THEN concat('"', text, '"') WHEN 'VOID' THEN 'null' ELSE coalesce(btrim(text, '"'), '') END)"""
+    typed = {
+        name: field.from_token.replace(_TOKEN, f"tokens[{index}]") for index, (name, field) in enumerate(fields.items())
+    }
+    found = _let("tokens", tokens, record(**typed, has_all_keys="NOT array_contains(tokens, '')"))
+    parses = record(kinds=_parse(source, fields, "VARIANT"), texts=_parse(source, fields, "STRING"))
+    return _let("parsed", parses, f"IF({_only_item('parsed.texts', source)} IS NULL, NULL, {found})")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is computed once and only if this is reached."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _finished(value: str, sql_type: str) -> str:
+    if sql_type == "DOUBLE":
+        return f"IF({is_finite(value)}, {value}, NULL)"
+    return f"coalesce({value}, false)" if sql_type == "BOOLEAN" else value

@@ -42,14 +42,13 @@ def quantile_bucket(sketch: str, q: float) -> str:
     """The bucket of the value at zero-based position ``floor(q * (n - 1))``; null for a zero."""
     if not 0 <= q <= 1:
         raise ValueError(f"a quantile must lie between 0 and 1, got {q}")
-    return f"""aggregate(
-        {sketch}.buckets,
-        {record(seen=f"{sketch}.zero_count", id="int(NULL)")},
-        (walk, entry) -> IF(
-            walk.seen > {float(q)!r}D * ({sketch}.value_cnt - 1) OR entry.cnt = 0,
-            walk,
-            {record(seen="walk.seen + entry.cnt", id="entry.id")}),
-        walk -> walk.id)"""
+    to_pass = f"(floor({float(q)!r}D * ({sketch}.value_cnt - 1)) - {sketch}.zero_count)"
+    # One number is far cheaper to carry than a struct: it counts down, then holds the bucket below zero.
+    walk = f"""aggregate({sketch}.buckets, {to_pass}, (to_pass, entry) -> CASE
+        WHEN to_pass < 0 THEN to_pass
+        WHEN to_pass < entry.cnt THEN entry.id - {2**32}
+        ELSE to_pass - entry.cnt END)"""
+    return f"IF({sketch}.value_cnt > 0 AND {to_pass} >= 0, int({walk} + {2**32}), NULL)"
 
 
 def quantile(sketch: str, q: float) -> str:

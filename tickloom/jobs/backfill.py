@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import local_date, utc_date
@@ -52,24 +54,27 @@ class Backfill:
 
     def run(self, tick_messages: DataFrame, dictionary_messages: DataFrame) -> None:
         """Reprocess both logs. Their JSON is decoded once, into columnar scratch tables."""
-        with (
-            staged(decode.without_valid_payloads(decode.inspect_tick_messages(tick_messages))) as tick_log,
-            staged(decode.without_valid_payloads(decode.inspect_dictionary_messages(dictionary_messages))) as log,
-        ):
+        tick_log = decode.without_valid_payloads(decode.inspect_tick_messages(tick_messages))
+        change_log = decode.without_valid_payloads(decode.inspect_dictionary_messages(dictionary_messages))
+        with staged(tick_log) as tick_log, staged(change_log) as change_log:
             self.rejected_ticks.replace_partitions(decode.rejected_messages(tick_log))
-            self.rejected_changes.replace_partitions(decode.rejected_messages(log))
+            self.rejected_changes.replace_partitions(decode.rejected_messages(change_log))
             ticks = decode.accepted_ticks(tick_log).withColumnRenamed("message_id", "tick_id")
-            self._write_bars_and_report(ticks, decode.accepted_changes(log))
-            self._write_alerts(ticks)
+            days = self._write_bars_and_report(ticks, decode.accepted_changes(change_log))
+            self._write_alerts(ticks, days)
 
-    def _write_bars_and_report(self, ticks: DataFrame, changes: DataFrame) -> None:
+    def _write_bars_and_report(self, ticks: DataFrame, changes: DataFrame) -> list[date]:
         settings = self._settings
-        bars = minute_bars(ticks, settings.bar_width_sec)
-        with staged(enrich_at_end(bars, changes, settings.bar_width_sec)) as enriched:
-            self.bars.replace_partitions(with_trading_day(enriched, settings.trading_zone))
+        enriched = enrich_at_end(minute_bars(ticks, settings.bar_width_sec), changes, settings.bar_width_sec)
+        with staged(enriched) as enriched:
+            dated = with_trading_day(enriched, settings.trading_zone)
+            self.bars.replace_partitions(dated)
             self.report.upsert(daily_report(enriched, settings.trading_zone, settings.sketch_alpha))
+            return self.bars.partitions_of(dated)
 
-    def _write_alerts(self, ticks: DataFrame) -> None:
+    def _write_alerts(self, ticks: DataFrame, days: list[date]) -> None:
+        """Replace the alerts of the reprocessed days, also of those that no longer have any."""
         alerts = encode.with_alert_text(all_alerts(ticks, self._settings.burst_rule))
         trading_day = local_date(ALERT_TIME, self._settings.trading_zone)
-        self.alerts.replace_partitions(project(alerts, *schemas.column_names(_ALERT_SCHEMA), trading_day=trading_day))
+        dated = project(alerts, *schemas.column_names(_ALERT_SCHEMA), trading_day=trading_day)
+        self.alerts.replace_partitions(dated, days)

@@ -31,7 +31,7 @@ def liquidity_profiles(ticks: DataFrame) -> DataFrame:
 def liquidity_clusters(ticks: DataFrame, classes: int = 4, seed: int = 1) -> DataFrame:
     """Each contract's profile with the ``cluster_id`` that k-means gives it after standardising."""
     profiles = cut_lineage(liquidity_profiles(ticks))
-    if profiles.isEmpty():
+    if len(profiles.select(*_PROFILE).distinct().take(2)) < 2:
         return extend(profiles, cluster_id="0")
     vectors = with_features(profiles, _PROFILE)
     points = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(vectors).transform(vectors)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import MICROS
+from tickloom.functions.clock import MICROS, order_key
 from tickloom.functions.columns import extend, named, project, record
 from tickloom.operators.bursts import flash_bursts
 from tickloom.operators.ordered import highest, latest, total, with_preceding
 from tickloom.operators.ticks import EVENT_ORDER
 from tickloom.settings import BurstRule
+from tickloom.storage import cut_lineage
 
 # The values of ``alertType`` on the wire.
 LIMIT_UP = "LIMIT_UP"
@@ -40,8 +41,9 @@ def combine_alerts(limits: DataFrame, bursts: DataFrame) -> DataFrame:
 
 
 def all_alerts(ticks: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
-    """The limit and burst alerts of stored ticks. One tick can cause both."""
-    return combine_alerts(limit_alerts(ticks), flash_bursts(ticks, rule))
+    """The limit and burst alerts of stored ticks, from one scan. One tick can cause both."""
+    flagged = cut_lineage(ticks.where(FLAGGED).drop("sent_at", "spread", "volume_lots"))
+    return combine_alerts(limit_alerts(flagged), flash_bursts(flagged, rule))
 
 
 def limit_spells(ticks: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def limit_spells(ticks: DataFrame) -> DataFrame:
     return (
         roles.where(f"alert_type IN {LIMIT_TYPES}")
         .groupBy("contract_id", "alert_type", *run)
-        .agg(*named(first_tick_id=f"min_by(tick_id, struct(ts, tick_id)) {in_run}", **figures))
+        .agg(*named(first_tick_id=f"min_by(tick_id, {order_key(*EVENT_ORDER)}) {in_run}", **figures))
         .selectExpr("first_tick_id", "contract_id", "alert_type", *figures)
     )
 

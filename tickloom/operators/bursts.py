@@ -14,6 +14,7 @@ from tickloom.functions.clock import HOUR_SEC, MICROS, MINUTE_SEC
 from tickloom.functions.columns import extend, named, project, record
 from tickloom.operators.ordered import latest, total, with_overlapping_spans, with_preceding
 from tickloom.settings import BurstRule
+from tickloom.storage import cut_lineage
 
 BURST_COLUMNS = ("contract_id", "window_start", "window_end", "flash_count", "tick_id")
 
@@ -61,9 +62,8 @@ def flash_tick_counts(ticks: DataFrame, window_sec: int = BurstRule.window_sec)
     """
     at_tick = record(backwards="-unix_micros(ts)", is_tick="true")
     at_marker = record(backwards=f"{window_sec * MICROS} - unix_micros(ts)", is_tick="false")
-    timeline = ticks.where("flash_crash").selectExpr(
-        "tick_id", "contract_id", "ts", "price", "~tick_id AS tie", f"inline(array({at_tick}, {at_marker}))"
-    )
+    flashes = cut_lineage(ticks.where("flash_crash").select("tick_id", "contract_id", "ts", "price"))
+    timeline = flashes.selectExpr("*", "~tick_id AS tie", f"inline(array({at_tick}, {at_marker}))")
     walked = with_preceding(
         timeline,
         ["contract_id"],
@@ -74,7 +74,7 @@ def flash_tick_counts(ticks: DataFrame, window_sec: int = BurstRule.window_sec)
     window = named(
         window_start="min(IF(is_tick, NULL, last_passed))", window_cnt="sum(IF(is_tick, -passed, passed))"
     )
-    return walked.groupBy("tick_id", "contract_id", "ts", "price").agg(*window)
+    return walked.groupBy(*flashes.columns).agg(*window)
 
 
 def _apply_rules(ticks: DataFrame, rules: Sequence[BurstRule]) -> DataFrame:

@@ -7,39 +7,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import parse_iso
-from tickloom.functions.columns import all_present, computed_once, extend, project
-from tickloom.functions.json_object import JsonObject
+from tickloom.functions import json_object as js
+from tickloom.functions.clock import parse_iso, whole_millis
+from tickloom.functions.columns import all_present, computed_once, extend, project, revise
 from tickloom.operators.alerts import ALERT_FIELDS, BURST_FIELDS, BURST_TYPE, LIMIT_FIELDS, LIMIT_TYPES
 from tickloom.operators.bars import BAR_COLUMNS
 from tickloom.operators.dictionary import ENTRY_WITH_DEFAULTS
 from tickloom.operators.ticks import TICK_FIELDS
 
-# The keys of each kind of message on the wire.
-_TICK = JsonObject(
-    "contractId",
-    "timestamp",
-    "price",
-    "spread",
-    "volumeLots",
-    "priceChangePct",
-    "flashCrash",
-    "limitUp",
-    "limitDown",
-    "session",
-)
-_CHANGE = JsonObject("contractId", "deleted", "commodity", "exchange", "currency", "lotSizeT")
-_BAR = JsonObject("contractId", *BAR_COLUMNS[1:])
-_ALERT = JsonObject(
-    "alertType",
-    "contractId",
-    "eventTime",
-    "price",
-    "priceChangePct",
-    "windowStart",
-    "windowEnd",
-    "flashCount",
-)
+# Each kind of message on the wire: the column that each key fills, and what it may hold.
+_TICK = {
+    "contract_id": js.string("contractId"),
+    "ts": js.string("timestamp"),
+    "price": js.number_or_text("price"),
+    "spread": js.number_or_text("spread"),
+    "volume_lots": js.whole_number_or_text("volumeLots"),
+    "price_change_pct": js.number_or_text("priceChangePct"),
+    "flash_crash": js.flag("flashCrash"),
+    "limit_up": js.flag("limitUp"),
+    "limit_down": js.flag("limitDown"),
+    "session_f": js.string("session"),
+}
+_CHANGE = {
+    "contract_id": js.string("contractId"),
+    "deleted": js.flag("deleted"),
+    "commodity": js.any_as_text("commodity"),
+    "exchange_code": js.any_as_text("exchange"),
+    "currency": js.any_as_text("currency"),
+    "lot_size_t": js.number_or_text("lotSizeT"),
+}
+_BAR = {
+    "contract_id": js.string("contractId"),
+    "session_f": js.string("session_f"),
+    **{key: js.number(key) for key in ("min_price", "max_price", "avg_spread")},
+    **{key: js.integer(key) for key in ("win_start", "win_end", "sum_lots", "tick_cnt", "flash_cnt")},
+}
+_ALERT = {
+    "alert_type": js.string("alertType"),
+    "contract_id": js.string("contractId"),
+    "event_time": js.string("eventTime"),
+    "price": js.number("price"),
+    "price_change_pct": js.number("priceChangePct"),
+    "window_start": js.string("windowStart"),
+    "window_end": js.string("windowEnd"),
+    "flash_count": js.integer("flashCount"),
+}
 
 # Epoch milliseconds of the years 1 to 9999.
 _CALENDAR_MILLIS = "BETWEEN -62135596800000 AND 253402300799999"
@@ -50,25 +62,10 @@ def inspect_tick_messages(messages: DataFrame) -> DataFrame:
 
     The reason is the first that applies of ``not_object``, ``missing_key`` and ``bad_value``.
     """
-    fields = _TICK.read(
-        messages,
-        "payload",
-        _is_object=_TICK.is_object(),
-        _is_complete=_TICK.has_all_keys(),
-        _time=_TICK.string("timestamp"),
-        contract_id=_TICK.string("contractId"),
-        price=_TICK.number_or_text("price"),
-        spread=_TICK.number_or_text("spread"),
-        volume_lots=_TICK.whole_number_or_text("volumeLots"),
-        price_change_pct=_TICK.number_or_text("priceChangePct"),
-        flash_crash=_TICK.flag("flashCrash"),
-        limit_up=_TICK.flag("limitUp"),
-        limit_down=_TICK.flag("limitDown"),
-        session_f=_TICK.string("session"),
-    )
-    timed = extend(fields, ts=parse_iso("_time", fraction_digits=3))
-    reason = f"""CASE WHEN NOT _is_object THEN 'not_object'
-                      WHEN NOT _is_complete THEN 'missing_key'
+    fields = js.read_fields(messages, "payload", _TICK, check_keys=True)
+    timed = revise(fields, ts=whole_millis(parse_iso("ts")))
+    reason = f"""CASE WHEN NOT is_object THEN 'not_object'
+                      WHEN NOT has_all_keys THEN 'missing_key'
                       WHEN NOT {all_present(*TICK_FIELDS)} THEN 'bad_value' END"""
     inspected = project(timed, *messages.columns, *TICK_FIELDS, reason=reason)
     return computed_once(inspected, *TICK_FIELDS, "reason")
@@ -96,20 +93,9 @@ def ticks_from_messages(messages: DataFrame) -> DataFrame:
 
 def inspect_dictionary_messages(messages: DataFrame) -> DataFrame:
     """Every dictionary message with its fields and a ``reason``: ``not_object``, ``no_contract`` or null."""
-    fields = _CHANGE.read(
-        messages,
-        "payload",
-        _is_object=_CHANGE.is_object(),
-        contract_id=_CHANGE.string("contractId"),
-        deleted=_CHANGE.flag("deleted"),
-        commodity=_CHANGE.text("commodity"),
-        exchange_code=_CHANGE.text("exchange"),
-        currency=_CHANGE.text("currency"),
-        lot_size_t=_CHANGE.number_or_text("lotSizeT"),
-    )
-    reason = "CASE WHEN NOT _is_object THEN 'not_object' WHEN contract_id IS NULL THEN 'no_contract' END"
-    inspected = extend(fields, reason=reason).drop("_is_object")
-    return computed_once(inspected, "contract_id", "deleted", *ENTRY_WITH_DEFAULTS, "reason")
+    reason = "CASE WHEN NOT is_object THEN 'not_object' WHEN contract_id IS NULL THEN 'no_contract' END"
+    inspected = extend(js.read_fields(messages, "payload", _CHANGE), reason=reason).drop("is_object")
+    return computed_once(inspected, *_CHANGE, "reason")
 
 
 def accepted_changes(inspected: DataFrame) -> DataFrame:
@@ -126,41 +112,19 @@ def changes_from_messages(messages: DataFrame) -> DataFrame:
 
 def bars_from_messages(messages: DataFrame) -> DataFrame:
     """One typed bar per valid bar message, repeats included, with its ``message_id`` and ``sent_at``."""
-
-    def window_bound(key: str) -> str:
-        return f"IF({_BAR.integer(key)} {_CALENDAR_MILLIS}, timestamp_millis({_BAR.integer(key)}), NULL)"
-
-    bars = _BAR.read(
-        messages,
-        "payload",
-        contract_id=_BAR.string("contractId"),
-        session_f=_BAR.string("session_f"),
-        **{key: window_bound(key) for key in ("win_start", "win_end")},
-        **{key: _BAR.number(key) for key in ("min_price", "max_price", "avg_spread")},
-        **{key: _BAR.integer(key) for key in ("sum_lots", "tick_cnt", "flash_cnt")},
-    )
+    bounds = {
+        name: f"IF({name} {_CALENDAR_MILLIS}, timestamp_millis({name}), NULL)" for name in ("win_start", "win_end")
+    }
+    bars = revise(js.read_fields(messages, "payload", _BAR), **bounds)
     valid = computed_once(bars, *BAR_COLUMNS).where(all_present(*BAR_COLUMNS))
     return valid.selectExpr("message_id", "sent_at", *BAR_COLUMNS)
 
 
 def alerts_from_messages(messages: DataFrame) -> DataFrame:
     """One typed alert per valid alert message; the fields of the other alert shape are null."""
-    fields = _ALERT.read(
-        messages,
-        "payload",
-        alert_type=_ALERT.string("alertType"),
-        contract_id=_ALERT.string("contractId"),
-        _event_time=_ALERT.string("eventTime"),
-        price=_ALERT.number("price"),
-        price_change_pct=_ALERT.number("priceChangePct"),
-        _window_start=_ALERT.string("windowStart"),
-        _window_end=_ALERT.string("windowEnd"),
-        flash_count=_ALERT.integer("flashCount"),
-    )
-    times = ("event_time", "window_start", "window_end")
-    timed = extend(fields, **{name: parse_iso(f"_{name}", offset_required=True) for name in times})
+    times = {name: parse_iso(name, offset_required=True) for name in ("event_time", "window_start", "window_end")}
+    alerts = computed_once(revise(js.read_fields(messages, "payload", _ALERT), **times), *_ALERT)
     is_limit, is_burst = f"alert_type IN {LIMIT_TYPES}", f"alert_type = '{BURST_TYPE}'"
-    alerts = computed_once(timed, "alert_type", "contract_id", *ALERT_FIELDS)
     valid = alerts.where("contract_id IS NOT NULL").where(
         f"({is_limit} AND {all_present(*LIMIT_FIELDS)}) OR ({is_burst} AND {all_present(*BURST_FIELDS)})"
     )

@@ -11,11 +11,12 @@ from tickloom.functions.clock import (
     local_date,
     micros_between,
     millis_between,
+    order_key,
     span_number,
 )
 from tickloom.functions.columns import extend, named, project
 from tickloom.operators.decode import inspect_tick_messages
-from tickloom.operators.ticks import TICK_FIELDS
+from tickloom.operators.ticks import ARRIVAL_ORDER, TICK_FIELDS
 from tickloom.settings import ALLOWED_DELAY_SEC, TRADING_ZONE
 
 
@@ -35,14 +36,17 @@ def hourly_health(messages: DataFrame, slow_after_sec: int = ALLOWED_DELAY_SEC)
 
 def repeated_ticks(ticks: DataFrame) -> DataFrame:
     """One row per market event that was sent more than once, with the lots that its copies add."""
-    copies = ticks.groupBy(*TICK_FIELDS).agg(
-        *named(earliest="min(struct(sent_at, tick_id))", last_sent_at="max(sent_at)", copy_cnt="count(*)")
+    arrivals = named(
+        first_tick_id=f"min_by(tick_id, {order_key(*ARRIVAL_ORDER)})",
+        first_sent_at="min(sent_at)",
+        last_sent_at="max(sent_at)",
+        copy_cnt="count(*)",
     )
-    return copies.where("copy_cnt > 1").selectExpr(
-        "earliest.tick_id AS first_tick_id",
+    return ticks.groupBy(*TICK_FIELDS).agg(*arrivals).where("copy_cnt > 1").selectExpr(
+        "first_tick_id",
         "contract_id",
         "ts",
-        "earliest.sent_at AS first_sent_at",
+        "first_sent_at",
         "last_sent_at",
         "copy_cnt",
         "try_multiply(volume_lots, copy_cnt - 1) AS surplus_lots",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS, floor_to, micros_between, shifted, span_number
 from tickloom.functions.columns import extend, named, project, record
@@ -19,6 +20,8 @@ from tickloom.settings import BAR_WIDTH_SEC, UNKNOWN, BurstRule
 from tickloom.storage import cut_lineage
 
 _PRICE_SPAN_SEC = 300
+_BURST_ROW_BYTES = 80
+_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def alerts_with_context(ticks: DataFrame, changes: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
@@ -38,14 +41,19 @@ def burst_price_impact(ticks: DataFrame, rule: BurstRule = BurstRule(), recovery
     """For each burst: the last price before it, its low and lots, and when that price was reached again.
 
     Ticks meet bursts on contract and five-minute span. A contract must fall quiet before it can alert
-    again, so however dense its feed is, only a handful of bursts reach into one span.
+    again, so however dense its feed is, only a handful of bursts reach into one span. The bursts are
+    measured, and broadcast only if they are small; otherwise both sides are shuffled.
     """
     bursts = cut_lineage(flash_bursts(ticks, rule).select("contract_id", "window_start", "window_end"))
     spanned = extend(ticks, span=span_number("ts", _PRICE_SPAN_SEC))
+    spans_per_burst = max(rule.window_sec, recovery_sec) // _PRICE_SPAN_SEC + 2
+    (burst_bytes,) = bursts.selectExpr(f"coalesce(sum(octet_length(contract_id) + {_BURST_ROW_BYTES}), 0)").first()
+    fits_broadcast = burst_bytes * spans_per_burst <= _MAX_BROADCAST_BYTES
 
     def with_ticks(rows: DataFrame, start: str, end: str) -> DataFrame:
         spans = f"sequence({span_number(start, _PRICE_SPAN_SEC)}, {span_number(end, _PRICE_SPAN_SEC)})"
-        return spanned.join(extend(rows, span=f"explode({spans})"), ["contract_id", "span"])
+        reach = extend(rows, span=f"explode({spans})")
+        return spanned.join(F.broadcast(reach) if fits_broadcast else reach, ["contract_id", "span"])
 
     during = "FILTER (WHERE ts BETWEEN window_start AND window_end)"
     falls = with_ticks(bursts, "window_start", "window_end").groupBy(*bursts.columns).agg(

@@ -12,16 +12,17 @@ third of a feed. There are two exact ways out:
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import shifted, span_number
-from tickloom.functions.columns import extend, named, project
+from tickloom.functions.columns import computed_once, extend, named, project
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 MAX_SLICES = 65_536
@@ -64,9 +65,10 @@ def latest(value: str) -> Running:
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
 ) -> DataFrame:
-    """Add aggregates over all strictly earlier rows of the same key. ``order`` must leave no ties.
+    """Add aggregates over all strictly earlier rows of the same key.
 
-    ``rows`` is read more than once, so cut its lineage first if it is costly.
+    The ``keys`` and ``order`` columns must hold no nulls and leave no ties. ``rows`` is read more than
+    once, so cut its lineage first if it is costly.
     """
     sliced, slice_cnt = with_slices(rows, keys, order)
     inside = _over_earlier([*keys, "_slice"], order)
@@ -79,7 +81,7 @@ def with_preceding(
     else:
         # Only a slice's first and last key can be split, so this is at most 2 * MAX_SLICES rows.
         carried = F.broadcast(_carried_into_slices(sliced, keys, order, aggregates))
-        windowed = extend(windowed, _part=_part(keys)).join(carried, "_part", "left")
+        windowed = windowed.join(carried, [*keys, "_slice"], "left")
     combined = {
         name: aggregate.combine.format(earlier=f"_earlier_{name}", later=f"_later_{name}")
         for name, aggregate in aggregates.items()
@@ -95,20 +97,20 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     constants in the plan, a task that is run again labels its rows as before.
     """
     positions = rows.selectExpr(*keys, *order)
-    cuts_json, cut_cnt = _sample_cuts(positions)
-    if cut_cnt == 0:
+    cuts = _sample_cuts(positions)
+    if not cuts:
         return extend(rows, _slice="0", _split="false"), 1
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(positions.schema)))
-    sliced = extend(rows.withColumn("_cuts", cuts), _at=f"struct({', '.join(positions.columns)})", _slice="0")
-    # A binary search with one projection per step stays inside generated code; a lambda would not.
-    for stride in (2**power for power in reversed(range(cut_cnt.bit_length()))):
-        step = f"IF(get(_cuts, _slice + {stride - 1}) <= _at, {stride}, 0)"
-        sliced = project(sliced, "* EXCEPT (_slice)", _slice=f"_slice + {step}")
-    at_cut = (
-        " AND ".join(f"get(_cuts, {index}).{key} <=> {key}" for key in keys) or "true"
-        for index in ("_slice - 1", "_slice")
-    )
-    return project(sliced, "* EXCEPT (_cuts, _at)", _split=" OR ".join(at_cut)), cut_cnt + 1
+    # A binary search with one projection per level stays inside generated code; a lambda would not.
+    sliced = extend(rows, _position=f"struct({', '.join(positions.columns)})", _slice="0")
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        level = _constant(cuts[stride - 1 :: 2 * stride], positions.schema)
+        step = f"2 * _slice + IF(get({level}, _slice) <= _position, 1, 0)"
+        sliced = project(sliced, "* EXCEPT (_slice)", _slice=step)
+    at_cut = "true"
+    if keys:
+        cut_keys, key = _constant(cuts, positions.schema[: len(keys)]), f"struct({', '.join(keys)})"
+        at_cut = f"get({cut_keys}, _slice - 1) <=> {key} OR get({cut_keys}, _slice) <=> {key}"
+    return extend(computed_once(sliced.drop("_position"), "_slice"), _split=at_cut), len(cuts) + 1
 
 
 def with_overlapping_spans(
@@ -124,20 +126,26 @@ def with_overlapping_spans(
     return extend(copies, _own=f"_span = {span_number(time, span_sec)}")
 
 
-def _sample_cuts(positions: DataFrame) -> tuple[str, int]:
-    """Evenly spaced positions as a JSON array, and how many there are."""
+def _sample_cuts(positions: DataFrame) -> list[dict]:
+    """Fewer than ``MAX_SLICES`` evenly spaced positions in ascending order, with their values as in JSON."""
     spark = positions.sparkSession
     row_cnt = positions.count()
     to_fit_tasks = math.ceil(row_cnt / int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS))))
     to_use_cores = min(4 * spark.sparkContext.defaultParallelism, row_cnt // _LEAST_ROWS_WORTH_A_TASK)
     slice_cnt = min(max(to_fit_tasks, to_use_cores), MAX_SLICES)
     if slice_cnt <= 1:
-        return "[]", 0
+        return []
     stride = min(_SAMPLES_PER_SLICE, row_cnt // slice_cnt)
     sample = positions.sample(fraction=stride * slice_cnt / row_cnt, seed=0)
-    cuts = f"""filter(sort_array(collect_list(struct(*))),
+    spaced = f"""filter(sort_array(collect_list(struct(*))),
         (position, index) -> index % {stride} = 0 AND index DIV {stride} BETWEEN 1 AND {MAX_SLICES - 1})"""
-    return tuple(sample.agg(*named(cuts=cuts)).selectExpr("to_json(cuts)", "size(cuts)").first())
+    as_json = f"to_json({spaced}, map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSX', 'timeZone', 'UTC'))"
+    return json.loads(sample.agg(*named(cuts=as_json)).first().cuts)
+
+
+def _constant(cuts: list[dict], fields: StructType) -> str:
+    """Those fields of the cuts as a constant array. The text is hexadecimal, so nothing needs escaping."""
+    return f"from_json(string(X'{json.dumps(cuts).encode().hex()}'), 'ARRAY<{fields.simpleString()}>')"
 
 
 def _carried_into_slices(
@@ -154,11 +162,7 @@ def _carried_into_slices(
         for name, aggregate in aggregates.items()
     }
     parts = sliced.where("_split").groupBy(*keys, "_slice").agg(*named(**summaries))
-    return project(parts, _part=_part(keys), **earlier)
-
-
-def _part(keys: Sequence[str]) -> str:
-    return f"struct({', '.join([*keys, '_slice'])})"
+    return project(parts, *keys, "_slice", **earlier)
 
 
 def _over_earlier(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -13,6 +13,7 @@ from tickloom.functions.sketch import accuracy, bucket_of, bucket_value, percent
 from tickloom.operators.bars import BAR_KEY, PRICE_RANGE, SERIES_KEY, with_trading_day
 from tickloom.operators.sketches import build_sketches, gathered_sketch
 from tickloom.settings import BAR_WIDTH_SEC, SKETCH_ALPHA, TRADING_ZONE
+from tickloom.storage import cut_lineage
 
 CONTRACT_DAY = ("contract_id", "trading_day")
 
@@ -41,13 +42,8 @@ def wide_range_bars(
     alpha: float = SKETCH_ALPHA,
 ) -> DataFrame:
     """Bars whose range is in a higher bucket than quantile ``q`` of their contract's earlier days."""
-    ranges = project(
-        with_trading_day(bars, zone),
-        *BAR_KEY,
-        "trading_day",
-        price_range=PRICE_RANGE,
-        id=bucket_of(PRICE_RANGE, alpha),
-    )
+    ranges = cut_lineage(project(with_trading_day(bars, zone), *BAR_KEY, "trading_day", price_range=PRICE_RANGE))
+    ranges = extend(ranges, id=bucket_of("price_range", alpha))
     thresholds = project(
         _sketches_of_earlier_days(ranges, alpha),
         *CONTRACT_DAY,
@@ -75,11 +71,8 @@ def smoothed_range(bars: DataFrame, weight: float = 0.1, width_sec: int = BAR_WI
     chunk = span_number("win_start", chunk_bars * width_sec)
     numbered = extend(project(bars, *BAR_KEY, price_range=PRICE_RANGE, chunk=chunk), n=f"row_number() {in_chunk}")
     scale = f"pow({keep}, {chunk_bars} - n)"
-    local = extend(
-        numbered,
-        left_over=f"pow({keep}, n)",
-        gained=f"sum({weight!r}D * price_range * {scale}) {in_chunk} / {scale}",
-    )
+    gained = f"sum({weight!r}D * price_range * {scale}) {in_chunk} / {scale}"
+    local = cut_lineage(extend(numbered, left_over=f"pow({keep}, n)", gained=gained))
     summaries = local.groupBy(*SERIES_KEY, "chunk").agg(
         *named(first_range="min_by(price_range, n)", left_over="min(left_over)", gained="max_by(gained, n)")
     )

@@ -24,14 +24,14 @@ from tickloom.storage import cut_lineage
 # Tasks carry this module's functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BAR_ORDER = ("win_end", "contract_id")
+_BAR_ORDER = ("end_us", "contract_id")
 _ZERO_BUCKET = -(2**31) + 1
 
 
 def running_report(enriched: DataFrame, zone: str = TRADING_ZONE, alpha: float = SKETCH_ALPHA) -> DataFrame:
     """For each bar, its report row as it stood after that bar, taking bars by end and then contract."""
     bucket = f"coalesce({bucket_of(PRICE_RANGE, alpha)}, {_ZERO_BUCKET})"
-    dated = with_trading_day(enriched, zone)
+    dated = extend(with_trading_day(enriched, zone), end_us="unix_micros(win_end)")
     bars = cut_lineage(project(dated, *REPORT_KEY, *_BAR_ORDER, bucket=bucket, **BAR_CONTRIBUTION))
     sliced, slice_cnt = with_slices(bars, REPORT_KEY, _BAR_ORDER)
     entries = extend(sliced.drop("_split"), is_bar="true")
@@ -41,7 +41,8 @@ def running_report(enriched: DataFrame, zone: str = TRADING_ZONE, alpha: float =
     return project(
         versions,
         *REPORT_KEY,
-        *_BAR_ORDER,
+        "timestamp_micros(end_us) AS win_end",
+        "contract_id",
         *COUNTERS,
         flash_share=FLASH_SHARE,
         median_range=bucket_value(f"nullif(bucket, {_ZERO_BUCKET})", accuracy(alpha)),

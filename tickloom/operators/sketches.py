@@ -11,14 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.columns import all_present, computed_once, extend, named, project, record, sums
-from tickloom.functions.json_object import JsonObject
+from tickloom.functions import json_object as js
+from tickloom.functions.columns import computed_once, extend, named, project, record, sums
 from tickloom.functions.sketch import BUCKETS_TYPE, accuracy, bucket_of, sketch_of
 from tickloom.operators.ordered import total, with_preceding
 from tickloom.settings import SKETCH_ALPHA
 
-_STORED = JsonObject("alpha", "zero_count", "buckets")
-_BUCKET_COUNTS = r'\A\{(?:\s*+"[+-]?+\d++"\s*+:\s*+(?:\d++|-0)\s*+,?+)*+\}\z'
+_STORED = {"_alpha": js.number("alpha"), "_zeros": js.integer("zero_count"), "_counts": js.integers_by_name("buckets")}
 
 
 def build_sketches(
@@ -68,20 +67,13 @@ def gathered_sketch(alpha: str) -> str:
 
 def read_sketches(rows: DataFrame, source: str = "digest_state") -> DataFrame:
     """Add the ``sketch`` stored as JSON in ``source``; null where the text is not a sound sketch."""
-    buckets = _STORED.token("buckets")
-    entries = f"""sort_array(try_cast(
-        map_entries(from_json({buckets}, 'MAP<STRING, BIGINT>')) AS {BUCKETS_TYPE}))"""
-    parts = _STORED.read(
-        rows,
-        source,
-        _alpha=_STORED.number("alpha"),
-        _zeros=_STORED.integer("zero_count"),
-        _buckets=f"IF({buckets} RLIKE r'{_BUCKET_COUNTS}', {entries}, NULL)",
-    )
-    # The count turns null on a bucket index or a total that is too large to hold.
-    value_cnt = "aggregate(_buckets, _zeros, (seen, entry) -> try_add(seen, entry.cnt + 0 * entry.id))"
+    buckets = f"sort_array(try_cast(map_entries(_counts) AS {BUCKETS_TYPE}))"
+    parts = extend(js.read_fields(rows, source, _STORED), _buckets=buckets)
+    # The total turns null on a bucket without a valid index or count, and if it is too large to hold.
+    value_cnt = """aggregate(_buckets, _zeros,
+        (seen, entry) -> IF(entry.id IS NOT NULL AND entry.cnt >= 0, try_add(seen, entry.cnt), NULL))"""
     counted = extend(parts, _value_cnt=value_cnt)
-    sound = f"_alpha > 0 AND _alpha < 1 AND _zeros >= 0 AND {all_present('_value_cnt')}"
+    sound = "_alpha > 0 AND _alpha < 1 AND _zeros >= 0 AND _value_cnt IS NOT NULL"
     sketch = f"IF({sound}, {sketch_of('_alpha', '_value_cnt', '_zeros', '_buckets')}, NULL)"
     return computed_once(project(counted, *rows.columns, sketch=sketch), "sketch")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.clock import order_key
 from tickloom.functions.columns import is_finite
 
 # The fields of the market event. A stored tick also has the ``tick_id`` and ``sent_at`` of its record.
@@ -24,8 +25,8 @@ EVENT_ORDER = ("ts", "tick_id")
 ARRIVAL_ORDER = ("sent_at", "tick_id")
 
 # Aggregates for the first and the last price of a group of ticks, in event order.
-OPEN_PRICE = "min_by(price, struct(ts, tick_id))"
-CLOSE_PRICE = "max_by(price, struct(ts, tick_id))"
+OPEN_PRICE = f"min_by(price, {order_key(*EVENT_ORDER)})"
+CLOSE_PRICE = f"max_by(price, {order_key(*EVENT_ORDER)})"
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:

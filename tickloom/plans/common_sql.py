@@ -23,9 +23,10 @@ def warsaw_date(time: str) -> str:
 
 
 def json_objects(table: str, column: str = "payload") -> str:
-    """The table with ``j``: the column as JSON if it holds one object, and null otherwise."""
+    """The table with ``j``: the column as JSON if it holds one object without a bare NaN or infinity."""
+    is_strict = f"json_valid({column}) AND NOT regexp_matches({column}, ': *-?(NaN|Infinity)')"
     return f"""
-    SELECT *, CASE WHEN json_valid({column}) THEN IF(json_type({column}) = 'OBJECT', {column}::JSON, NULL) END AS j
+    SELECT *, CASE WHEN {is_strict} THEN IF(json_type({column}) = 'OBJECT', {column}::JSON, NULL) END AS j
     FROM {table}
     """
 

@@ -52,9 +52,16 @@ class PartitionedTable:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.root.location)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in, and leave the others."""
-        _overwrite_partitions(self._writer(rows), self.root)
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall in, and of the given ones."""
+        stored = set(self._stored_folders(partitions))
+        if not stored:
+            _overwrite_partitions(self._writer(rows), self.root)
+            return
+        with cached(rows):
+            _overwrite_partitions(self._writer(rows), self.root)
+            for folder in stored.difference(self._stored_folders(self.partitions_of(rows))):
+                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet((self.root / folder).location)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows if self.partition in rows.columns else extend(rows, **{self.partition: self._derived_from})

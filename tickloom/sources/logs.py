@@ -27,6 +27,9 @@ class Log(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The log as a streaming DataFrame."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All that the log holds now, as a table."""
+
 
 @dataclass(frozen=True)
 class FileLog:
@@ -52,7 +55,11 @@ class FileLog:
             return reader.load(self.path)
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         folder, slash, name = self.path.rpartition("/")
-        return spread_small_log(reader.load(f"{folder}{slash}{{{name}}}"), self.path)
+        return _spread_if_small(reader.load(f"{folder}{slash}{{{name}}}"), self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.format(self.file_format).schema(self.schema).load(self.path)
+        return _spread_if_small(rows, self.path)
 
 
 @dataclass(frozen=True)
@@ -81,8 +88,11 @@ class KafkaLog:
     def stream(self, spark: SparkSession) -> DataFrame:
         return messages_from_records(self.records(spark))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return messages_from_records(spark.read.format("kafka").options(**self.reader_options()).load())
+
 
-def spread_small_log(rows: DataFrame, path: str) -> DataFrame:
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal out messages over the cores if they come from one file too small for Spark to split that far.
 
     Compressed JSON is cheap to read and costly to decode. Larger logs are never shuffled.

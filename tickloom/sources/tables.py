@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources import schemas
-from tickloom.sources.logs import FileLog, spread_small_log
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table under its declared schema."""
-    path = _location(data_dir, name)
-    return spread_small_log(spark.read.schema(schemas.TABLES[name]).parquet(path), path)
+from tickloom.sources.logs import FileLog
 
 
 def table_log(data_dir: str, name: str) -> FileLog:
     """A stored table as a log whose present rows are one backlog."""
-    return FileLog(_location(data_dir, name), schemas.TABLES[name])
+    return FileLog(f"{str(data_dir).rstrip('/')}/{name}.parquet", schemas.TABLES[name])
 
 
-def _location(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table under its declared schema."""
+    return table_log(data_dir, name).read(spark)
