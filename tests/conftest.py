@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.awkward_market import write_awkward_market
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING
 from tickloom.operators.ordered import SLICE_ROWS_SETTING
 from tickloom.session import build_session
 
@@ -26,11 +27,14 @@ def spark():
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Cut ordered work into slices of a few rows, so that most keys are split."""
-    spark.conf.set(SLICE_ROWS_SETTING, "40")
+def as_if_large(spark):
+    """Take the paths meant for large data: slices of a few rows, so most keys are split, and no broadcasts."""
+    settings = {SLICE_ROWS_SETTING: "40", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +52,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
-    """The sample market, and a small one full of ties and faults that is cut into tiny slices."""
+    """The sample market, and a small one full of ties and faults that is treated as if it were large."""
     if request.param == "sample":
         return f"{request.getfixturevalue('data_root')}/sf0.01"
-    request.getfixturevalue("tiny_slices")
+    request.getfixturevalue("as_if_large")
     return request.getfixturevalue("awkward_dir")

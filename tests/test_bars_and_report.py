@@ -92,7 +92,7 @@ def test_a_put_replaces_the_whole_entry_and_a_delete_removes_it(spark):
 
 
 @pytest.mark.parametrize("width_sec", [60, 7])
-def test_a_change_reaches_the_bars_that_end_at_or_after_it(spark, tiny_slices, width_sec):
+def test_a_change_reaches_the_bars_that_end_at_or_after_it(spark, as_if_large, width_sec):
     random = Random(8)
     times = sorted(random.randrange(40) * random.choice([30, 7000]) + random.choice([0, 0.001]) for _ in range(150))
     rows = [put(time, lot=float(number)) if number % 5 else delete(time) for number, time in enumerate(times)]

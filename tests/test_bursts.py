@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import Inbox, flashes, frame, seconds, ticks_frame
+from tests.builders import Inbox, flashes, frame, seconds, tick, ticks_frame
 from tests.compare import tuples
 from tickloom.operators.burst_detector import STATE_TABLE_SCHEMA, BurstState, bursts_of, detect_in_batch
 from tickloom.operators.bursts import flash_bursts
@@ -59,8 +59,8 @@ def disordered_times(seed, count=1500):
 
 @pytest.mark.parametrize(("lag_sec", "outcome"), [(30, 1), (0, 2)])
 def test_hand_worked_cases(spark, lag_sec, outcome):
-    ticks = ticks_frame(spark, [row for name, case in HAND_WORKED.items() for row in flashes(*case[0], contract_id=name)])
-    found = tuples(flash_bursts(ticks, BurstRule(rearm_lag_sec=lag_sec)), "contract_id", *ALERT[1:])
+    rows = [row for name, case in HAND_WORKED.items() for row in flashes(*case[0], contract_id=name)]
+    found = tuples(flash_bursts(ticks_frame(spark, rows), BurstRule(rearm_lag_sec=lag_sec)), "contract_id", *ALERT[1:])
     assert found == sorted((name, *alert) for name, case in HAND_WORKED.items() for alert in case[outcome])
 
 
@@ -89,7 +89,7 @@ def test_history_in_event_order(spark, rule):
 
 
 @pytest.mark.parametrize("rule", RULES, ids=str)
-def test_a_backlog_split_over_spans(spark, tiny_slices, rule):
+def test_a_backlog_split_over_spans(spark, as_if_large, rule):
     times = disordered_times(2, 3000)
     times[700] += 20_000
     outcomes = detect_in_batch(ticks_frame(spark, flashes(*times)), spark.createDataFrame([], STATE_TABLE_SCHEMA), rule)
@@ -114,6 +114,20 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, paced):
         start_alerts(ticks, keep, StreamRun(f"{tmp_path}/checkpoint"), paced=not paced)
 
 
+@pytest.mark.parametrize("paced", [True, False])
+def test_one_tick_can_raise_both_alerts_and_keeps_its_exact_id(spark, tmp_path, paced):
+    inbox, found = Inbox(tmp_path / "ticks", schemas.TICKS), []
+    both = tick(2, flash_crash=True, limit_down=True, tick_id=2**63 - 1, volume_lots=2**63 - 1)
+    inbox.add([*flashes(0, 1), both, tick(3, "B", limit_up=True), *flashes(4, contract_id="C")])
+
+    def keep(alerts, _):
+        found.extend(tuples(alerts, "tick_id", "alert_type"))
+
+    ticks = FileLog(inbox.path, inbox.schema).stream(spark)
+    await_all(start_alerts(ticks, keep, StreamRun(f"{tmp_path}/checkpoint"), paced=paced))
+    assert found == [(3, "LIMIT_UP"), (2**63 - 1, "FLASH_CRASH_PATTERN"), (2**63 - 1, "LIMIT_DOWN")]
+
+
 def test_no_flash_ticks(spark):
     outcomes = detect_in_batch(frame(spark, [], schemas.TICKS), spark.createDataFrame([], STATE_TABLE_SCHEMA))
     assert outcomes.isEmpty()

@@ -108,7 +108,8 @@ def test_the_last_of_a_repeated_key_counts(spark):
 
 
 def test_nothing_may_surround_the_object(spark):
-    endings = [" x", ",", "]", "]}", "}", f",{VALID}", VALID, ',{"_seal":0}]}', '],"items":[{}', "\x00", "/**/", " \r\n\t"]
+    endings = [" x", ",", "]", "]}", "}", f",{VALID}", VALID, ',{"_seal":0}]}', '],"items":[{}']
+    endings += ["\x00", "/**/", " \r\n\t"]
     payloads = [None, "", " ", "null", "7", f"[{VALID}]", f"\ufeff{VALID}", f'{{}}],"items":[{VALID}']
     assert_decoded_like_python(spark, payloads + [VALID + ending for ending in endings])
 

@@ -29,7 +29,7 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("keys", [["name"], []])
-def test_running_aggregates_equal_a_plain_window(skewed, tiny_slices, keys):
+def test_running_aggregates_equal_a_plain_window(skewed, as_if_large, keys):
     partition = "PARTITION BY name" if keys else ""
     over = f"OVER ({partition} ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     assert_same_rows(
@@ -38,7 +38,7 @@ def test_running_aggregates_equal_a_plain_window(skewed, tiny_slices, keys):
     )
 
 
-def test_neither_a_key_nor_an_instant_can_fill_a_slice(skewed, tiny_slices):
+def test_neither_a_key_nor_an_instant_can_fill_a_slice(skewed, as_if_large):
     sliced, slice_cnt = with_slices(skewed, ["name"], ["time", "id"])
     rows = tuples(sliced, "name", "_slice", "_split")
     assert max(Counter(number for _, number, _ in rows).values()) < len(rows) / 10

@@ -16,13 +16,6 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_bars_combine_before_their_only_shuffle(plan_of):
     for query in (bars.minute_bars, bars.candle_bars):
         assert re.findall(r"\w+Aggregate|Exchange", plan_of(query)) == ["HashAggregate", "Exchange", "HashAggregate"]
@@ -47,7 +40,7 @@ def test_rank_limits_apply_before_the_shuffle(plan_of, query):
 @pytest.mark.parametrize(
     "query", [dictionary.enrich_bars, dictionary.unmatched_bars, reports.daily_report, reports.report_rebook_unknown]
 )
-def test_a_large_dictionary_is_joined_by_key_and_not_broadcast(plan_of, nothing_is_small, query):
+def test_a_large_dictionary_is_joined_by_key_and_not_broadcast(plan_of, as_if_large, query):
     assert not re.search("Broadcast|Cartesian", plan_of(query))
 
 

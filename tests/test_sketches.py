@@ -3,6 +3,7 @@
 import json
 import math
 import statistics
+from collections import Counter
 from random import Random
 
 import pytest
@@ -53,7 +54,8 @@ def test_the_stored_form_loses_nothing(spark):
 
 def test_zeros_negatives_and_missing_values(spark):
     groups = {"a": [0.0] * 10 + [5.0], "b": [-1.0, 2.0], "c": [None, math.nan], "d": [1.0, 1.0, math.inf]}
-    assert tuples(sketches_of(spark, **groups), "name", "sketch.value_cnt", "sketch.zero_count", quantile("sketch", 0.5)) == [
+    sketches = sketches_of(spark, **groups)
+    assert tuples(sketches, "name", "sketch.value_cnt", "sketch.zero_count", quantile("sketch", 0.5)) == [
         ("a", 11, 10, 0.0),
         ("b", 2, 1, 0.0),
         ("c", 0, 0, 0.0),
@@ -86,11 +88,11 @@ def test_only_sound_text_is_read(spark):
     assert dict(tuples(read, "digest_state", "sketch.value_cnt")) == counts
 
 
-def test_exact_medians(spark, tiny_slices):
+def test_exact_medians(spark, as_if_large):
     random = Random(7)
     groups = {name: [random.randrange(300) / 7 for _ in range(size)] for name, size in zip("abc", (1, 500, 501))}
-    rows = frame(spark, [{"name": name, "value": x} for name in groups for x in groups[name]], "name STRING, value DOUBLE")
-    counts = rows.groupBy("name", "value").count().withColumnRenamed("count", "cnt")
+    rows = [{"name": name, "value": x, "cnt": cnt} for name in groups for x, cnt in Counter(groups[name]).items()]
+    counts = frame(spark, rows, "name STRING, value DOUBLE, cnt BIGINT")
     assert tuples(exact_medians(counts, ["name"])) == [
         (name, statistics.median_low(values), statistics.median_high(values)) for name, values in groups.items()
     ]

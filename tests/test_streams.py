@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import Inbox, flashes, seconds, tick
+from tests.builders import Inbox, at, changes_frame, delete, flashes, put, seconds, tick
 from tests.compare import assert_same_table, duckdb_result, tuples
 from tickloom.operators.ticks import usable_ticks
 from tickloom.plans import ingest_sql, streams_sql
@@ -11,7 +11,7 @@ from tickloom.sources.logs import FileLog, messages_from_records
 from tickloom.sources.tables import read_table
 from tickloom.streaming.alerts import AlertTable
 from tickloom.streaming.archive import TickArchive
-from tickloom.streaming.dictionary import ContractTable, start_contract_table
+from tickloom.streaming.dictionary import Changelog, ContractTable, start_contract_table
 from tickloom.streaming.monitors import EscalationTable, QuoteBoard, finished_flash_episodes
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.runtime import StreamRun, await_all
@@ -51,6 +51,16 @@ def test_contract_table(spark, feed, awkward_dir, tmp_path):
     assert_same_table(found.toArrow(), duckdb_result(streams_sql.CONTRACT_TABLE, awkward_dir))
 
 
+def test_folding_the_changelog_keeps_just_what_later_lookups_need(spark, tmp_path):
+    changelog = Changelog(spark, str(tmp_path), batches_per_generation=2)
+    batches = [[put(0), put(0, "B")], [put(10)], [delete(20, "B")], [put(30), put(90)], [put(40, "C")]]
+    for number, changes in enumerate(batches):
+        changelog.append(changes_frame(spark, changes), f"q-{number}")
+    assert changelog.read().count() == 7
+    changelog.fold(settled_us=int(at(60).timestamp()) * 1_000_000)
+    assert tuples(changelog.read(), "contract_id", seconds("sent_at")) == [("A", 30), ("A", 90), ("B", 20), ("C", 40)]
+
+
 def test_alert_table(spark, feed, awkward_dir, tmp_path):
     table = AlertTable(spark, f"{tmp_path}/table")
     feed("published_alerts", table.consume)

@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (live, archive, backfill, load):
         job.add_argument("settings", help="the deployment's TOML file")
     for job in (live, archive):
-        job.add_argument("--follow-every", type=int, metavar="SECONDS", help="keep running; by default, catch up and stop")
+        job.add_argument("--follow-every", type=int, metavar="SECONDS", help="keep running after catching up")
     for job in (archive, backfill, load):
         job.add_argument("--output", required=True, help="the folder for the job's tables")
     load.add_argument("--load-id", required=True, help="a name by which a repeated load is recognised")

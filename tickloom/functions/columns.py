@@ -23,7 +23,7 @@ def extend(rows: DataFrame, **expressions: str) -> DataFrame:
 
 def revise(rows: DataFrame, **expressions: str) -> DataFrame:
     """Replace one column per keyword, in place."""
-    return rows.selectExpr(*(f"{expressions[name]} AS {name}" if name in expressions else name for name in rows.columns))
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def computed_once(rows: DataFrame, *costly: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tickloom.functions.columns import extend, named, project
 from tickloom.models.features import log_size, minutes_around, with_features
 from tickloom.operators.alerts import AT_LIMIT
 from tickloom.operators.bars import BAR_KEY, PRICE_RANGE, minute_bars
+from tickloom.operators.joins import join_skewed
 from tickloom.operators.ordered import with_overlapping_spans
 from tickloom.storage import cut_lineage
 
@@ -64,4 +65,4 @@ def _examples(ticks: DataFrame, horizon_min: int) -> tuple[DataFrame, list[str]]
     follows = f"coalesce(sum(flash_cnt) {minutes_around(_CONTRACT, 1, horizon_min)} > 0, false)"
     own = cut_lineage(project(spans, *BAR_KEY, "_own", flash_follows=follows, **features).where("_own"))
     market = own.groupBy("win_start").agg(*named(market_flashed="sum(flashed_1) / (count(*) + 10)"))
-    return own.join(market, "win_start"), [*features, "market_flashed"]
+    return join_skewed(own, market, ["win_start"]), [*features, "market_flashed"]

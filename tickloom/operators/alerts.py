@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import MICROS, order_key
 from tickloom.functions.columns import extend, named, project, record
+from tickloom.operators.bars import contract_minutes, ticks_of_minutes
 from tickloom.operators.bursts import flash_bursts
 from tickloom.operators.ordered import highest, latest, total, with_preceding
 from tickloom.operators.ticks import EVENT_ORDER
@@ -28,6 +29,8 @@ FLAGGED = "(limit_up OR limit_down OR flash_crash)"
 LIMIT_STATE = f"CASE WHEN limit_up THEN '{LIMIT_UP}' WHEN limit_down THEN '{LIMIT_DOWN}' ELSE '{NO_LIMIT}' END"
 ALERT_TIME = "coalesce(event_time, window_end)"
 
+_FIRST_TICK_ID = f"min_by(tick_id, {order_key(*EVENT_ORDER)})"
+
 
 def limit_alerts(ticks: DataFrame) -> DataFrame:
     """An alert per tick with a limit flag; up wins if both are set. Nothing is suppressed."""
@@ -49,12 +52,11 @@ def all_alerts(ticks: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
 def limit_spells(ticks: DataFrame) -> DataFrame:
     """One row per unbroken run of a contract's ticks at the same limit, with the time of its release.
 
-    The ticks of a run, and the tick that releases it, have all seen the same number of ticks in other
+    The pieces of a run, and the piece that releases it, have all seen the same number of pieces in other
     states. That number names the run, so a plain aggregation can gather it.
     """
-    states = project(ticks, "contract_id", *EVENT_ORDER, "volume_lots", state=LIMIT_STATE)
     counted = with_preceding(
-        states,
+        _pieces_in_one_state(ticks),
         ["contract_id"],
         EVENT_ORDER,
         state_before=latest("state"),
@@ -67,15 +69,15 @@ def limit_spells(ticks: DataFrame) -> DataFrame:
     in_run = "FILTER (WHERE state = alert_type)"
     figures = {
         "start_ts": f"min(ts) {in_run}",
-        "end_ts": f"max(ts) {in_run}",
+        "end_ts": f"max(last_ts) {in_run}",
         "released_ts": "min(ts) FILTER (WHERE state != alert_type)",
-        "tick_cnt": f"count(*) {in_run}",
-        "sum_lots": f"try_sum(volume_lots) {in_run}",
+        "tick_cnt": f"sum(tick_cnt) {in_run}",
+        "sum_lots": f"try_sum(sum_lots) {in_run}",
     }
     return (
         roles.where(f"alert_type IN {LIMIT_TYPES}")
         .groupBy("contract_id", "alert_type", *run)
-        .agg(*named(first_tick_id=f"min_by(tick_id, {order_key(*EVENT_ORDER)}) {in_run}", **figures))
+        .agg(*named(first_tick_id=f"{_FIRST_TICK_ID} {in_run}", **figures))
         .selectExpr("first_tick_id", "contract_id", "alert_type", *figures)
     )
 
@@ -111,3 +113,29 @@ def limits_after_flash(ticks: DataFrame, within_sec: int = BurstRule.window_sec)
         .agg(*named(flash_cnt=f"sum(IF(event = {closes}, flashes, -flashes))", last_flash_ts="max(newest)"))
         .where("flash_cnt > 0")
     )
+
+
+def _pieces_in_one_state(ticks: DataFrame) -> DataFrame:
+    """A contract's minutes in a single limit state as one row each, and the ticks of its other minutes."""
+    minutes = contract_minutes(
+        ticks,
+        ts="min(ts)",
+        tick_id=_FIRST_TICK_ID,
+        last_ts="max(ts)",
+        limit_up="bool_and(limit_up)",
+        limit_down="bool_and(limit_down AND NOT limit_up)",
+        any_limit=f"bool_or({AT_LIMIT})",
+    )
+    piece = ("contract_id", *EVENT_ORDER, "last_ts", "tick_cnt", "sum_lots")
+    mixed = f"any_limit AND NOT {AT_LIMIT}"
+    minutes = cut_lineage(project(minutes, *piece, "win_start", state=LIMIT_STATE, mixed=mixed))
+    singles = project(
+        ticks_of_minutes(ticks, minutes.where("mixed")),
+        "contract_id",
+        *EVENT_ORDER,
+        last_ts="ts",
+        tick_cnt="1L",
+        sum_lots="volume_lots",
+        state=LIMIT_STATE,
+    )
+    return minutes.where("NOT mixed").select(*piece, "state").unionByName(cut_lineage(singles))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS, MINUTE_SEC, floor_to, local_date, shifted
-from tickloom.functions.columns import extend, named, project, record, sums
+from tickloom.functions.columns import extend, named, record, sums
+from tickloom.operators.joins import fits_broadcast, join_skewed
 from tickloom.operators.ticks import CLOSE_PRICE, OPEN_PRICE
 from tickloom.settings import BAR_WIDTH_SEC, TRADING_ZONE
 
@@ -64,6 +65,18 @@ def contract_minutes(ticks: DataFrame, **extra_measures: str) -> DataFrame:
     return minute_bars(ticks, MINUTE_SEC, ("contract_id",), **extra_measures)
 
 
+def bar_end(time: str, width_sec: int = BAR_WIDTH_SEC) -> str:
+    """The exclusive end of the bar that holds an instant."""
+    return shifted(floor_to(time, width_sec), width_sec)
+
+
+def ticks_of_minutes(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The ticks, with their ``win_start``, behind some stored rows of ``contract_minutes``."""
+    wanted = minutes.select("contract_id", "win_start")
+    timed = extend(ticks, win_start=floor_to("ts", MINUTE_SEC))
+    return join_skewed(timed, wanted, wanted.columns, "left_semi", broadcast=fits_broadcast(wanted))
+
+
 def candle_bars(ticks: DataFrame, width_sec: int = BAR_WIDTH_SEC) -> DataFrame:
     """Bars with opening and closing prices, and a ``vwap`` over the ticks that traded lots."""
     traded = "double(IF(volume_lots > 0, volume_lots, NULL))"

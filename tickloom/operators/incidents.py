@@ -3,33 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROS, floor_to, micros_between, shifted, span_number
+from tickloom.functions.clock import MICROS, micros_between, shifted, span_number
 from tickloom.functions.columns import extend, named, project, record
 from tickloom.operators import asof
 from tickloom.operators.alerts import ALERT_TIME, FLAGGED, all_alerts
-from tickloom.operators.bars import SERIES_KEY, minute_bars
+from tickloom.operators.bars import SERIES_KEY, bar_end, minute_bars
 from tickloom.operators.bursts import flash_bursts
 from tickloom.operators.components import connected_components
 from tickloom.operators.dictionary import enrich_at_end
+from tickloom.operators.joins import fits_broadcast, join_skewed
 from tickloom.operators.ordered import latest, with_preceding
 from tickloom.operators.report import TONNES
 from tickloom.operators.ticks import CLOSE_PRICE
-from tickloom.settings import BAR_WIDTH_SEC, UNKNOWN, BurstRule
+from tickloom.settings import UNKNOWN, BurstRule
 from tickloom.storage import cut_lineage
 
 _PRICE_SPAN_SEC = 300
-_BURST_ROW_BYTES = 80
-_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def alerts_with_context(ticks: DataFrame, changes: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     """Each alert with the dictionary entry and the figures of the bar that holds its tick."""
-    alerts = extend(all_alerts(ticks, rule), alert_ts=ALERT_TIME, win_end=_bar_end(ALERT_TIME))
+    alerts = extend(all_alerts(ticks, rule), alert_ts=ALERT_TIME, win_end=bar_end(ALERT_TIME))
     bars = minute_bars(ticks, flagged=f"bool_or({FLAGGED})").where("flagged")
     return project(
-        alerts.join(enrich_at_end(bars, changes), [*SERIES_KEY, "win_end"]),
+        join_skewed(alerts, enrich_at_end(bars, changes), [*SERIES_KEY, "win_end"]),
         *("tick_id", "alert_type", "contract_id", "alert_ts", "session_f"),
         *("commodity", "exchange_code", "dict_ok"),
         *("min_price", "max_price", "avg_spread", "tick_cnt"),
@@ -47,13 +45,11 @@ def burst_price_impact(ticks: DataFrame, rule: BurstRule = BurstRule(), recovery
     bursts = cut_lineage(flash_bursts(ticks, rule).select("contract_id", "window_start", "window_end"))
     spanned = extend(ticks, span=span_number("ts", _PRICE_SPAN_SEC))
     spans_per_burst = max(rule.window_sec, recovery_sec) // _PRICE_SPAN_SEC + 2
-    (burst_bytes,) = bursts.selectExpr(f"coalesce(sum(octet_length(contract_id) + {_BURST_ROW_BYTES}), 0)").first()
-    fits_broadcast = burst_bytes * spans_per_burst <= _MAX_BROADCAST_BYTES
+    small = fits_broadcast(bursts, growth=2 * spans_per_burst)
 
     def with_ticks(rows: DataFrame, start: str, end: str) -> DataFrame:
         spans = f"sequence({span_number(start, _PRICE_SPAN_SEC)}, {span_number(end, _PRICE_SPAN_SEC)})"
-        reach = extend(rows, span=f"explode({spans})")
-        return spanned.join(F.broadcast(reach) if fits_broadcast else reach, ["contract_id", "span"])
+        return join_skewed(spanned, extend(rows, span=f"explode({spans})"), ["contract_id", "span"], broadcast=small)
 
     during = "FILTER (WHERE ts BETWEEN window_start AND window_end)"
     falls = with_ticks(bursts, "window_start", "window_end").groupBy(*bursts.columns).agg(
@@ -83,7 +79,7 @@ def burst_incidents(bursts: DataFrame, changes: DataFrame, link_sec: int = 60) -
     separated by longer pauses, and an edge from each burst to the first of its run connects the same
     bursts. An incident is named after the least ``tick_id`` in it.
     """
-    labelled = cut_lineage(enrich_at_end(extend(bursts, win_end=_bar_end("window_end")), changes))
+    labelled = cut_lineage(enrich_at_end(extend(bursts, win_end=bar_end("window_end")), changes))
     channels = ", ".join(record(kind=f"'{name}'", label=name) for name in ("exchange_code", "commodity"))
     timeline = labelled.selectExpr("tick_id", "window_end", f"inline(array({channels}))")
     channel, order = ["kind", "label"], ["window_end", "tick_id"]
@@ -101,8 +97,4 @@ def burst_incidents(bursts: DataFrame, changes: DataFrame, link_sec: int = 60) -
         "contract_cnt": "count(DISTINCT contract_id)",
     }
     incidents = members.groupBy("incident_id").agg(*named(**figures))
-    return members.join(incidents, "incident_id").select(*members.columns, *figures)
-
-
-def _bar_end(time: str) -> str:
-    return shifted(floor_to(time, BAR_WIDTH_SEC), BAR_WIDTH_SEC)
+    return join_skewed(members, incidents, ["incident_id"]).select(*members.columns, *figures)

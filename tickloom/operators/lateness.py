@@ -1,56 +1,66 @@
 """What the allowed delay costs: the ticks that a live job, advancing with every tick, would drop.
 
-A tick is late if, when it arrives, the feed has already shown an event time at least the allowed
-delay past the end of the tick's bar. That is a running maximum over the whole feed, computed in slices.
+A minute closes with the first tick, of any contract, whose event time is at least the allowed delay
+past its end. Ticks of that minute which arrive afterwards are late. The closing moments follow from
+the first arrival per step of event time, a table limited by the calendar, so the feed is never sorted.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import MICROS, floor_to, micros_between, millis_between, shifted
+from tickloom.functions.clock import millis_between, order_key, span_number
 from tickloom.functions.columns import extend, named, project, record
-from tickloom.operators.bars import minute_bars
+from tickloom.operators.bars import bar_end, minute_bars
 from tickloom.operators.dictionary import enrich_at_end
-from tickloom.operators.ordered import highest, with_preceding
+from tickloom.operators.joins import fits_broadcast, join_skewed
+from tickloom.operators.ordered import highest, lowest, with_preceding
 from tickloom.operators.report import COUNTERS, REPORT_KEY, daily_report
 from tickloom.operators.ticks import ARRIVAL_ORDER
 from tickloom.settings import ALLOWED_DELAY_SEC, BAR_WIDTH_SEC
+from tickloom.storage import cut_lineage
 
-_BAR_END = shifted(floor_to("ts", BAR_WIDTH_SEC), BAR_WIDTH_SEC)
+_FIRST_ARRIVAL = {"sent_at": "min(sent_at)", "tick_id": f"min_by(tick_id, {order_key(*ARRIVAL_ORDER)})"}
 
 
 def late_ticks(ticks: DataFrame, delay_sec: int = ALLOWED_DELAY_SEC) -> DataFrame:
-    """The late ticks, with the greatest event time before them and how far behind it they were."""
+    """The late ticks, with the greatest event time that arrived before them and how far behind it they were."""
+    marked = with_lateness(ticks, late=delay_sec)
+    late = cut_lineage(marked.where("late").select(*ARRIVAL_ORDER, "contract_id", "ts"))
+    timeline = extend(late, moves_clock="false").unionByName(
+        extend(_clock_moves(ticks, late), moves_clock="true"), allowMissingColumns=True
+    )
+    clocked = with_preceding(timeline, [], [*ARRIVAL_ORDER, "moves_clock"], high_ts=highest("ts"))
     return project(
-        _with_feed_clock(ticks).where(_is_late(delay_sec)),
+        clocked.where("NOT moves_clock"),
         "tick_id",
         "contract_id",
         "ts",
-        f"{_BAR_END} AS win_end",
+        f"{bar_end('ts')} AS win_end",
         "high_ts",
         behind_ms=millis_between("ts", "high_ts"),
     )
 
 
 def sweep_delays(ticks: DataFrame, delays_sec: Sequence[int] = (0, 5, 15, 30, 60, 300, 3600)) -> DataFrame:
-    """Per candidate delay, the ticks and lots dropped and the bars harmed or lost, from one pass."""
+    """Per candidate delay, the ticks and lots dropped and the bars harmed or lost."""
     per_bar, outcomes = {}, []
     for delay in delays_sec:
-        per_bar[f"late_{delay}"] = f"count_if({_is_late(delay)})"
-        per_bar[f"lots_{delay}"] = f"sum(IF({_is_late(delay)}, volume_lots, 0))"
+        per_bar[f"ticks_{delay}"] = f"count_if(late_{delay})"
+        per_bar[f"lots_{delay}"] = f"sum(IF(late_{delay}, volume_lots, 0))"
         outcome = record(
             delay_sec=str(delay),
-            late_tick_cnt=f"coalesce(sum(late_{delay}), 0)",
+            late_tick_cnt=f"coalesce(sum(ticks_{delay}), 0)",
             late_lots=f"coalesce(sum(lots_{delay}), 0)",
-            late_share=f"coalesce(sum(late_{delay}) / sum(tick_cnt), 0)",
-            harmed_bar_cnt=f"count_if(late_{delay} > 0)",
-            lost_bar_cnt=f"count_if(late_{delay} = tick_cnt)",
+            late_share=f"coalesce(sum(ticks_{delay}) / sum(tick_cnt), 0)",
+            harmed_bar_cnt=f"count_if(ticks_{delay} > 0)",
+            lost_bar_cnt=f"count_if(ticks_{delay} = tick_cnt)",
         )
         outcomes.append(outcome)
-    bars = minute_bars(_with_feed_clock(ticks), **per_bar)
+    bars = minute_bars(with_lateness(ticks, **{f"late_{delay}": delay for delay in delays_sec}), **per_bar)
     return bars.agg(*named(outcomes=f"array({', '.join(outcomes)})")).selectExpr("inline(outcomes)")
 
 
@@ -58,7 +68,7 @@ def report_gap(ticks: DataFrame, changes: DataFrame, delay_sec: int = ALLOWED_DE
     """Report rows that late ticks affect: the figures over all ticks, and the ``live_`` ones without them."""
     on_time = "FILTER (WHERE NOT late)"
     bars = minute_bars(
-        extend(_with_feed_clock(ticks), late=_is_late(delay_sec)),
+        with_lateness(ticks, late=delay_sec),
         late_cnt="count_if(late)",
         live=record(
             min_price=f"min(price) {on_time}",
@@ -83,11 +93,36 @@ def report_gap(ticks: DataFrame, changes: DataFrame, delay_sec: int = ALLOWED_DE
     return reports.groupBy(*REPORT_KEY).agg(*side_by_side).where("late_tick_cnt > 0")
 
 
-def _with_feed_clock(ticks: DataFrame) -> DataFrame:
-    """Add ``high_ts``, the greatest event time that arrived earlier, and its lead over the bar's end."""
-    clocked = with_preceding(ticks, [], ARRIVAL_ORDER, high_ts=highest("ts"))
-    return extend(clocked, overdue_us=f"coalesce({micros_between(_BAR_END, 'high_ts')}, -1)")
-
+def with_lateness(ticks: DataFrame, **delays_sec: int) -> DataFrame:
+    """Add one flag per keyword: whether the tick is late under that allowed delay."""
+    step_sec = math.gcd(BAR_WIDTH_SEC, *delays_sec.values())
+    step = named(second=f"{span_number('ts', step_sec)} * {step_sec}")
+    steps = cut_lineage(ticks.groupBy(*step).agg(*named(**_FIRST_ARRIVAL)))
+    delays = f"explode(array({', '.join(map(str, set(delays_sec.values())))}))"
+    minutes = extend(project(steps, _end=bar_end("timestamp_seconds(second)")).distinct(), delay=delays)
 
-def _is_late(delay_sec: int) -> str:
-    return f"overdue_us >= {delay_sec * MICROS}"
+    # Walking back through event time, a deadline has passed just the steps at or after it.
+    timeline = extend(minutes, backwards="-unix_seconds(_end) - delay").unionByName(
+        project(steps, backwards="-second", delay="-1", arrival="struct(sent_at, tick_id)"), allowMissingColumns=True
+    )
+    deadlines = with_preceding(timeline, [], ["backwards", "delay"], closed_at=lowest("arrival")).where("delay >= 0")
+    moments = {f"_closed_{name}": f"min(closed_at) FILTER (WHERE delay = {sec})" for name, sec in delays_sec.items()}
+    closings = deadlines.groupBy("_end").agg(*named(**moments))
+
+    small = fits_broadcast(minutes, growth=2)
+    timed = join_skewed(extend(ticks, _end=bar_end("ts")), closings, ["_end"], broadcast=small)
+    flags = {name: f"coalesce(struct(sent_at, tick_id) > _closed_{name}, false)" for name in delays_sec}
+    return project(timed, *ticks.columns, **flags)
+
+
+def _clock_moves(ticks: DataFrame, readers: DataFrame) -> DataFrame:
+    """The arrivals needed to know the greatest event time before each of ``readers``.
+
+    Of ticks with the same event time only the first can move the clock, and a second of the feed in
+    which nobody reads the clock counts as a single move.
+    """
+    read_in = project(readers, second="unix_seconds(sent_at)", is_read="true").distinct()
+    timed = extend(ticks, second="unix_seconds(sent_at)")
+    marked = join_skewed(timed, read_in, ["second"], "left", broadcast=fits_broadcast(read_in))
+    moves = marked.groupBy("is_read", *named(move="IF(is_read, unix_micros(ts), second)"))
+    return cut_lineage(moves.agg(*named(**_FIRST_ARRIVAL, ts="max(ts)")).select(*ARRIVAL_ORDER, "ts"))

@@ -28,7 +28,7 @@ SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 MAX_SLICES = 65_536
 
 _DEFAULT_SLICE_ROWS = 2_000_000
-_LEAST_ROWS_WORTH_A_TASK = 5_000
+_LEAST_ROWS_WORTH_A_TASK = 25_000
 _SAMPLES_PER_SLICE = 16
 
 
@@ -56,6 +56,11 @@ def highest(value: str) -> Running:
     return Running(value, "max({value})", "max({value})", "greatest({earlier}, {later})")
 
 
+def lowest(value: str) -> Running:
+    """The least ``value``."""
+    return Running(value, "min({value})", "min({value})", "least({earlier}, {later})")
+
+
 def latest(value: str) -> Running:
     """The last ``value`` that is not null."""
     summary = "max_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)"
@@ -99,7 +104,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     positions = rows.selectExpr(*keys, *order)
     cuts = _sample_cuts(positions)
     if not cuts:
-        return extend(rows, _slice="0", _split="false"), 1
+        return computed_once(extend(rows, _slice="0", _split="false"), "_slice"), 1
     # A binary search with one projection per level stays inside generated code; a lambda would not.
     sliced = extend(rows, _position=f"struct({', '.join(positions.columns)})", _slice="0")
     for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):

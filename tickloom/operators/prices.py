@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import DAY_SEC, MICROS, MINUTE_SEC, floor_to, local_date, micros_between, shifted
+from tickloom.functions.clock import DAY_SEC, MICROS, MINUTE_SEC, local_date, micros_between, shifted
 from tickloom.functions.columns import extend, named, project
-from tickloom.operators.bars import contract_minutes, with_trading_day
+from tickloom.operators.bars import contract_minutes, ticks_of_minutes, with_trading_day
 from tickloom.operators.ordered import highest, with_overlapping_spans, with_preceding
 from tickloom.operators.ticks import CLOSE_PRICE, EVENT_ORDER
 from tickloom.settings import TRADING_ZONE, UNKNOWN
+from tickloom.storage import cut_lineage
 
 _MINUTE_US = MINUTE_SEC * MICROS
-_THROUGH_THE_DAY = "OVER (PARTITION BY contract_id, trading_day ORDER BY win_start)"
+_THROUGH_THE_DAY = "PARTITION BY contract_id, trading_day ORDER BY win_start"
 
 
 def filled_minute_prices(ticks: DataFrame, zone: str = TRADING_ZONE) -> DataFrame:
     """A close for every minute from a contract's first to its last traded minute of each trading day."""
     traded = with_trading_day(contract_minutes(ticks, close_price=CLOSE_PRICE), zone)
-    until = f"coalesce(lead(win_start) {_THROUGH_THE_DAY}, win_end)"
+    until = f"coalesce(lead(win_start) OVER ({_THROUGH_THE_DAY}), win_end)"
     reach = extend(traded, minutes=f"{micros_between('win_start', until)} DIV {_MINUTE_US}")
     return extend(reach, stale_minutes="explode(sequence(0L, minutes - 1))").selectExpr(
         "contract_id",
@@ -33,21 +34,30 @@ def filled_minute_prices(ticks: DataFrame, zone: str = TRADING_ZONE) -> DataFram
 def realized_volatility(ticks: DataFrame, zone: str = TRADING_ZONE) -> DataFrame:
     """Per contract and trading day, the root of summed squared minute returns and the deepest drawdown.
 
-    Only positive prices take part. The drawdown is measured tick by tick from the running peak.
+    Only positive prices take part. The drawdown is measured tick by tick from the running peak. Bars
+    settle it for falls from an earlier minute; ticks are put in order only in the few minutes whose
+    own range could hold a deeper fall than that.
     """
-    minute_end = shifted(floor_to("ts", MINUTE_SEC), MINUTE_SEC)
-    priced = extend(ticks.where("price > 0"), trading_day=local_date(minute_end, zone))
-    peaked = with_preceding(priced, ["contract_id", "trading_day"], EVENT_ORDER, peak=highest("price"))
-    minutes = contract_minutes(peaked, close_price=CLOSE_PRICE, drawdown="max(1 - price / greatest(price, peak))")
-    returns = extend(
-        with_trading_day(minutes, zone), log_return=f"ln(close_price / lag(close_price) {_THROUGH_THE_DAY})"
+    priced = ticks.where("price > 0")
+    bars = with_trading_day(contract_minutes(priced, close_price=CLOSE_PRICE), zone)
+    earlier_peak = f"max(max_price) OVER ({_THROUGH_THE_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    moves = extend(
+        bars,
+        log_return=f"ln(close_price / lag(close_price) OVER ({_THROUGH_THE_DAY}))",
+        fall=f"greatest(1 - min_price / {earlier_peak}, 1 - close_price / max_price)",
     )
+    undecided = "1 - min_price / max_price > max(fall) OVER (PARTITION BY contract_id, trading_day)"
+    minutes = cut_lineage(project(moves, "contract_id", "win_start", "log_return", "fall", undecided=undecided))
+
+    minute = ["contract_id", "win_start"]
+    inside = cut_lineage(ticks_of_minutes(priced, minutes.where("undecided")).select(*minute, *EVENT_ORDER, "price"))
+    peaked = with_preceding(inside, minute, EVENT_ORDER, peak=highest("price"))
+    falls = project(peaked, *minute, fall="1 - price / peak")
     figures = named(
-        return_cnt="count(log_return)",
-        realized_vol="sqrt(sum(log_return * log_return))",
-        max_drawdown="max(drawdown)",
+        return_cnt="count(log_return)", realized_vol="sqrt(sum(log_return * log_return))", max_drawdown="max(fall)"
     )
-    return returns.groupBy("contract_id", "trading_day").agg(*figures)
+    trading_day = named(trading_day=local_date(shifted("win_start", MINUTE_SEC), zone))
+    return minutes.unionByName(falls, allowMissingColumns=True).groupBy("contract_id", *trading_day).agg(*figures)
 
 
 def minute_returns(candles: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions import json_object as js
 from tickloom.functions.columns import computed_once, extend, named, project, record, sums
 from tickloom.functions.sketch import BUCKETS_TYPE, accuracy, bucket_of, sketch_of
+from tickloom.operators.joins import join_skewed
 from tickloom.operators.ordered import total, with_preceding
 from tickloom.settings import SKETCH_ALPHA
 
@@ -91,4 +92,4 @@ def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         return f"min(IF(below + cnt > {position}, value, NULL))"
 
     middles = named(lower_median=value_at("(size - 1) DIV 2"), upper_median=value_at("size DIV 2"))
-    return ranked.join(sizes, list(keys)).groupBy(*keys).agg(*middles)
+    return join_skewed(ranked, sizes, keys).groupBy(*keys).agg(*middles)

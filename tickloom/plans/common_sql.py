@@ -146,7 +146,8 @@ def bursts_of(ticks: str, order: str, threshold: int = 3, window_sec: int = 300)
         FROM (
             SELECT *, [h FOR h IN added IF h > list_max(added) - {window}] AS now_held
             FROM (
-                SELECT *, list_append(kept, t) AS added, armed OR (expired IS NOT NULL AND len(kept) < {threshold}) AS ready
+                SELECT *, list_append(kept, t) AS added,
+                       armed OR (expired IS NOT NULL AND len(kept) < {threshold}) AS ready
                 FROM (
                     SELECT *, [h FOR h IN held IF expired IS NULL OR h > expired] AS kept
                     FROM (

@@ -24,7 +24,8 @@ def sketch_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketch_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the daily sketches as JSON, then answer each contract's quantiles from the saved text alone."""
     sketches = ranges.daily_range_sketches(minute_bars(spark, data_dir))
-    texts, path = project(sketches, *CONTRACT_DAY, digest_state=sketch_json("sketch")), new_run_folder(spark, "sketches")
+    texts = project(sketches, *CONTRACT_DAY, digest_state=sketch_json("sketch"))
+    path = new_run_folder(spark, "sketches")
     texts.write.parquet(path)
     saved = read_sketches(spark.read.schema(texts.schema).parquet(path))
     merged = merge_sketches(saved, ["contract_id"], day_cnt="1")

@@ -113,7 +113,9 @@ _POOLED_MEDIAN = f"""
 * EXCLUDE (alpha, zero_count, members, pooled_cnt), {_estimate('0.5')} AS median_range, pooled_cnt AS sketch_cnt
 """
 
-CROSS_DAY_TOTALS = f"SELECT exchange_code, session_f, count(*) AS day_cnt, {_SUMMED} FROM stored_reports s GROUP BY 1, 2"
+CROSS_DAY_TOTALS = f"""
+SELECT exchange_code, session_f, count(*) AS day_cnt, {_SUMMED} FROM stored_reports s GROUP BY 1, 2
+"""
 
 MONTHLY_SUBTOTALS = f"""
 SELECT {_POOLED_MEDIAN} FROM (

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tickloom.functions.columns import extend
 from tickloom.storage import ScratchFolder, StoragePath, cached
 
+CONTRACT_BUCKETS = 8
+
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -77,7 +79,7 @@ class PartitionedTable:
         return sorted({f"{self.partition}={value}" for value in partitions}.intersection(stored))
 
     def _partition_folders(self, base: StoragePath) -> list[str]:
-        return [name for name in base.names() if name.startswith(f"{self.partition}=")]
+        return base.names(f"{self.partition}=")
 
     def _read_folders(self, base: StoragePath, folders: Sequence[str] | None) -> DataFrame:
         paths = [base.location] if folders is None else [f"{base.location}/{name}" for name in folders]
@@ -107,8 +109,8 @@ class KeyedTable(PartitionedTable):
         self._commits = self.root / "_commits"
 
     @classmethod
-    def by_contract(cls, spark: SparkSession, path: str, schema: str, buckets: int = 8) -> KeyedTable:
-        """A table with one row per contract, in hash buckets. Keep ``buckets`` fixed once it has rows."""
+    def by_contract(cls, spark: SparkSession, path: str, schema: str, buckets: int = CONTRACT_BUCKETS) -> KeyedTable:
+        """A table in hash buckets of ``contract_id``. Keep ``buckets`` fixed once it has rows."""
         bucket = f"int(pmod(xxhash64(contract_id), {buckets}))"
         return cls(spark, path, f"{schema}, bucket INT", ["contract_id"], "bucket", bucket)
 

@@ -85,11 +85,12 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that start with ``prefix``; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def file_size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import DAY_SEC, span_number, utc_date
 from tickloom.functions.columns import extend, named, project, record
 from tickloom.operators.alerts import FLAGGED, LIMIT_STATE, limits_after_flash
+from tickloom.operators.joins import join_skewed
 from tickloom.settings import ALLOWED_DELAY_SEC, BurstRule
-from tickloom.sinks.parquet_table import KeyedTable, PartitionedTable, write_batch
+from tickloom.sinks.parquet_table import CONTRACT_BUCKETS, KeyedTable, PartitionedTable, write_batch
 from tickloom.sources import schemas
 from tickloom.storage import cached
 from tickloom.streaming.runtime import StreamRun
@@ -33,8 +34,8 @@ _FLAGGED_SCHEMA = (
 class QuoteBoard:
     """Each contract's latest tick by event time, which a late tick cannot set back, and its running totals."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable.by_contract(spark, path, _QUOTE_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = CONTRACT_BUCKETS) -> None:
+        self._table = KeyedTable.by_contract(spark, path, _QUOTE_SCHEMA, buckets)
 
     def start(self, ticks: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start upserting the contracts that each batch of ticks changes."""
@@ -115,4 +116,4 @@ class EscalationTable:
         own = span_number("ts", self._within_sec)
         wanted = project(batch, "contract_id", span=f"explode(sequence({own} - {spans_back}, {own} + 1))")
         spanned = extend(rows, span=span_number(time, self._within_sec))
-        return spanned.join(wanted.distinct(), ["contract_id", "span"], "left_semi").drop("span")
+        return join_skewed(spanned, wanted.distinct(), ["contract_id", "span"], "left_semi").drop("span")
