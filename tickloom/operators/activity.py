@@ -22,7 +22,7 @@ def commodity_turnover(ticks: DataFrame, changes: DataFrame, zone: str = TRADING
     bars = enrich_at_end(minute_bars(ticks, priced_lots="sum(price * volume_lots)"), changes)
     figures = named(
         contract_cnt="count(DISTINCT contract_id)",
-        sum_lots="sum(sum_lots)",
+        sum_lots="try_sum(sum_lots)",
         total_volume_t=f"sum({TONNES})",
         turnover="sum(priced_lots * lot_size_t)",
     )

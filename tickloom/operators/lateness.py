@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import millis_between, order_key, span_number
+from tickloom.functions.clock import MINUTE_SEC, millis_between, order_key, span_number
 from tickloom.functions.columns import extend, named, project, record
 from tickloom.operators.bars import bar_end, minute_bars
 from tickloom.operators.dictionary import enrich_at_end
@@ -109,7 +109,7 @@ def with_lateness(ticks: DataFrame, **delays_sec: int) -> DataFrame:
     moments = {f"_closed_{name}": f"min(closed_at) FILTER (WHERE delay = {sec})" for name, sec in delays_sec.items()}
     closings = deadlines.groupBy("_end").agg(*named(**moments))
 
-    small = fits_broadcast(minutes, growth=2)
+    small = fits_broadcast(steps, growth=len(delays_sec))
     timed = join_skewed(extend(ticks, _end=bar_end("ts")), closings, ["_end"], broadcast=small)
     flags = {name: f"coalesce(struct(sent_at, tick_id) > _closed_{name}, false)" for name in delays_sec}
     return project(timed, *ticks.columns, **flags)
@@ -118,11 +118,13 @@ def with_lateness(ticks: DataFrame, **delays_sec: int) -> DataFrame:
 def _clock_moves(ticks: DataFrame, readers: DataFrame) -> DataFrame:
     """The arrivals needed to know the greatest event time before each of ``readers``.
 
-    Of ticks with the same event time only the first can move the clock, and a second of the feed in
-    which nobody reads the clock counts as a single move.
+    Of ticks with the same event time only the first can move the clock. And the seconds of a minute
+    that lie between two readings count as a single move; a bit mask per minute tells where those are.
     """
-    read_in = project(readers, second="unix_seconds(sent_at)", is_read="true").distinct()
-    timed = extend(ticks, second="unix_seconds(sent_at)")
-    marked = join_skewed(timed, read_in, ["second"], "left", broadcast=fits_broadcast(read_in))
-    moves = marked.groupBy("is_read", *named(move="IF(is_read, unix_micros(ts), second)"))
-    return cut_lineage(moves.agg(*named(**_FIRST_ARRIVAL, ts="max(ts)")).select(*ARRIVAL_ORDER, "ts"))
+    arrival = {"minute": span_number("sent_at", MINUTE_SEC), "bit": "shiftleft(1L, pmod(unix_seconds(sent_at), 60))"}
+    readings = project(readers, **arrival).groupBy("minute").agg(*named(mask="bit_or(bit)"))
+    marked = join_skewed(extend(ticks, **arrival), readings, ["minute"], "left", broadcast=fits_broadcast(readings))
+    is_read = "(mask & bit) != 0"
+    move = named(own_time=f"IF({is_read}, ts, NULL)", stretch=f"IF({is_read}, NULL, bit_count(mask & (bit - 1)))")
+    moves = marked.groupBy("minute", *move).agg(*named(**_FIRST_ARRIVAL, ts="max(ts)"))
+    return cut_lineage(moves.select(*ARRIVAL_ORDER, "ts"))

@@ -10,6 +10,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -37,7 +38,7 @@ def running_report(enriched: DataFrame, zone: str = TRADING_ZONE, alpha: float =
     entries = extend(sliced.drop("_split"), is_bar="true")
     if slice_cnt > 1:
         entries = entries.unionByName(_opening_balances(sliced), allowMissingColumns=True)
-    versions = entries.groupBy(*REPORT_KEY, "_slice").applyInArrow(_accumulate, entries.schema)
+    versions = entries.groupBy("_slice").applyInArrow(_accumulate, entries.schema)
     return project(
         versions,
         *REPORT_KEY,
@@ -73,11 +74,14 @@ def _opening_balances(sliced: DataFrame) -> DataFrame:
 
 
 def _accumulate(entries: pa.Table) -> pa.Table:
-    """Turn one slice's counters into running totals, and its buckets into the running median's."""
-    entries = entries.sort_by([(name, "ascending") for name in ("is_bar", *_BAR_ORDER)])
+    """Per report row in a slice, turn counters into running totals and buckets into the running median's."""
+    entries = entries.sort_by([(name, "ascending") for name in (*REPORT_KEY, "is_bar", *_BAR_ORDER)])
+    key_changes = [pc.not_equal(entries[name][1:], entries[name][:-1]).to_numpy() for name in REPORT_KEY]
+    starts = np.flatnonzero(np.any(key_changes, axis=0)) + 1
+    runs = {name: np.split(entries[name].to_numpy(), starts) for name in ("bucket", *COUNTERS)}
     columns = dict(zip(entries.column_names, entries.columns))
-    columns["bucket"] = _running_lower_median(entries["bucket"].to_numpy(), entries["minutes_cnt"].to_numpy())
-    columns.update({name: np.cumsum(entries[name].to_numpy()) for name in COUNTERS})
+    columns["bucket"] = np.concatenate(list(map(_running_lower_median, runs["bucket"], runs["minutes_cnt"])))
+    columns.update({name: np.concatenate([np.cumsum(run) for run in runs[name]]) for name in COUNTERS})
     return pa.table(columns, schema=entries.schema).filter(entries["is_bar"])
 
 

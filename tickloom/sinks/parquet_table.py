@@ -127,7 +127,7 @@ class KeyedTable(PartitionedTable):
     ) -> list:
         """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch, and return those.
 
-        ``rows`` must have unique keys, as it is stored unchanged where there is nothing to combine with.
+        If none of them is stored yet, ``rows`` is stored as it is.
         """
         self.recover()
         with cached(rows):
