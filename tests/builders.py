@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -120,6 +121,18 @@ def messages_frame(spark: SparkSession, payloads: Iterable[str | None]) -> DataF
     return frame(spark, in_arrival_order(({"payload": text} for text in payloads), "message_id"), schemas.MESSAGES)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not otherwise have, for a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 class Inbox:
     """A landing folder to which a test adds one file at a time."""
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.awkward_market import write_awkward_market
+from tests.builders import session_settings
 from tickloom.operators.joins import BROADCAST_BYTES_SETTING
 from tickloom.operators.ordered import SLICE_ROWS_SETTING
 from tickloom.session import build_session
@@ -30,11 +31,8 @@ def spark():
 def as_if_large(spark):
     """Take the paths meant for large data: slices of a few rows, so most keys are split, and no broadcasts."""
     settings = {SLICE_ROWS_SETTING: "40", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -57,6 +57,16 @@ def disordered_times(seed, count=1500):
     return times
 
 
+def with_resends(times, seed):
+    """The times with many copies of recent ones and of the very first mixed in."""
+    random, sent = Random(seed), []
+    for time in times:
+        sent.append(time)
+        while random.random() < 0.4:
+            sent += [random.choice([sent[0], *sent[-6:]])] * random.choice([1, 1, 1, 7])
+    return sent
+
+
 @pytest.mark.parametrize(("lag_sec", "outcome"), [(30, 1), (0, 2)])
 def test_hand_worked_cases(spark, lag_sec, outcome):
     rows = [row for name, case in HAND_WORKED.items() for row in flashes(*case[0], contract_id=name)]
@@ -96,9 +106,17 @@ def test_a_backlog_split_over_spans(spark, as_if_large, rule):
     assert tuples(bursts_of(outcomes, rule), *ALERT) == brute_force(times, rule)
 
 
+@pytest.mark.parametrize("rule", RULES, ids=str)
+def test_leaving_out_idle_copies_changes_no_alert(spark, rule):
+    times = with_resends(disordered_times(3, 8000), 4)
+    outcomes = detect_in_batch(ticks_frame(spark, flashes(*times)), spark.createDataFrame([], STATE_TABLE_SCHEMA), rule)
+    assert tuples(bursts_of(outcomes, rule), *ALERT) == brute_force(times, rule)
+
+
 @pytest.mark.parametrize("paced", [True, False])
 def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, paced):
     series = {f"C{seed}": disordered_times(seed, 60) for seed in range(25)}
+    series |= {f"R{seed}": with_resends(disordered_times(seed, 60), seed)[:60] for seed in range(50)}
     inbox, found = Inbox(tmp_path / "ticks", schemas.TICKS), []
 
     def keep(alerts, _):

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tests.builders import session_settings
+from tickloom.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_skewed
 from tickloom.plans import alerts, bars, dictionary, ingest, reports, sketches
 
 
@@ -58,6 +60,23 @@ def test_all_burst_settings_share_their_shuffles_and_meet_only_as_partial_totals
     assert re.search(r"SinglePartition.*\n.*HashAggregate\(keys=\[\], functions=\[partial_", plan)
 
 
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, as_if_large, capsys):
+    rows = spark.range(300_000, numPartitions=6).selectExpr("IF(id % 50 = 0, id, 0) AS contract", "rand(1) AS lots")
+    means = rows.groupBy("contract").avg("lots").toDF("contract", "mean")
+    result = join_skewed(rows, means, ["contract"]).groupBy("contract").sum("lots", "mean")
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": "100k" for name in sizes}):
+        assert len(result.collect()) == 6000
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_only_a_side_within_the_limit_may_be_broadcast(spark):
+    rows = spark.range(100).selectExpr("repeat('x', 984) AS contract")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "100000"}):
+        assert fits_broadcast(rows) and not fits_broadcast(rows, growth=2)
+
+
 def test_filters_on_decoded_ticks_do_not_parse_again(plan_of):
     plan = plan_of(lambda spark, folder: ingest.decode_ticks(spark, folder).where("flash_crash AND price > 0"))
     assert not re.search(r"Filter .*from_json", plan)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import DAY_SEC, span_number, utc_date
-from tickloom.functions.columns import extend, named, project, record
+from tickloom.functions.columns import extend, named, project, record, revise
 from tickloom.operators.alerts import FLAGGED, LIMIT_STATE, limits_after_flash
-from tickloom.operators.joins import join_skewed
+from tickloom.operators.joins import fits_broadcast, join_skewed
 from tickloom.settings import ALLOWED_DELAY_SEC, BurstRule
 from tickloom.sinks.parquet_table import CONTRACT_BUCKETS, KeyedTable, PartitionedTable, write_batch
 from tickloom.sources import schemas
-from tickloom.storage import cached
+from tickloom.storage import cached, staged
 from tickloom.streaming.runtime import StreamRun
 
 _QUOTE_SCHEMA = (
@@ -105,15 +105,16 @@ class EscalationTable:
         return self._table.read().drop("event_date")
 
     def _recount(self, batch: DataFrame, history: PartitionedTable) -> None:
-        """A tick affects the alerts of its own span and the next, and those look back one more span."""
+        """A tick affects the alerts of its own span and the next. Of the span before, only flashes count."""
+        own_spans = project(batch, "contract_id", own=span_number("ts", self._within_sec)).distinct()
+        nearby = extend(own_spans, span="explode(sequence(own - 1, own + 1))").groupBy("contract_id", "span")
+        stored = extend(history.read(self._days_around(batch, history)), span=span_number("ts", self._within_sec))
+        with cached(nearby.agg(*named(affected="bool_or(span >= own)"))) as spans:
+            found = join_skewed(stored, spans, ["contract_id", "span"], broadcast=fits_broadcast(spans))
+            context = revise(found, limit_up="limit_up AND affected", limit_down="limit_down AND affected")
+            with staged(context.select(schemas.column_names(_FLAGGED_SCHEMA))) as ticks:
+                self._table.upsert(limits_after_flash(ticks, self._within_sec))
+
+    def _days_around(self, batch: DataFrame, history: PartitionedTable) -> set[date]:
         reach = 2 * self._within_sec // DAY_SEC + 1
-        days = {day + timedelta(shift) for day in history.partitions_of(batch) for shift in range(-reach, reach + 1)}
-        with cached(self._near(history.read(days), "ts", batch, spans_back=1)) as context:
-            counted = limits_after_flash(context, self._within_sec)
-            self._table.upsert(self._near(counted, "event_time", batch, spans_back=0))
-
-    def _near(self, rows: DataFrame, time: str, batch: DataFrame, spans_back: int) -> DataFrame:
-        own = span_number("ts", self._within_sec)
-        wanted = project(batch, "contract_id", span=f"explode(sequence({own} - {spans_back}, {own} + 1))")
-        spanned = extend(rows, span=span_number(time, self._within_sec))
-        return join_skewed(spanned, wanted.distinct(), ["contract_id", "span"], "left_semi").drop("span")
+        return {day + timedelta(shift) for day in history.partitions_of(batch) for shift in range(-reach, reach + 1)}
