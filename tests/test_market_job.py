@@ -110,6 +110,10 @@ def test_extreme_values_and_an_empty_dictionary_do_not_stop_the_job(spark, job,
     tick_log.send_ticks([*extremes, tick("0001-01-01", flash_crash=True), tick("9999-12-31 23:59:59", limit_up=True)])
     job.catch_up(spark)
     assert ("UNKNOWN", 1, 0.0) in report_of(job.report_table)
+    backfill = Backfill(spark, f"{tmp_path}/backfill")
+    for _ in range(2):
+        backfill.run(job.tick_log.read(spark), job.dictionary_log.read(spark))
+        assert report_of(backfill.report) == [("UNKNOWN", 1, 0.0)] * 3
 
 
 def test_a_job_needs_a_target_and_its_report_a_dictionary(job):

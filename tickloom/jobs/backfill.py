@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import local_date, utc_date
@@ -63,7 +61,7 @@ class Backfill:
             days = self._write_bars_and_report(ticks, decode.accepted_changes(change_log))
             self._write_alerts(ticks, days)
 
-    def _write_bars_and_report(self, ticks: DataFrame, changes: DataFrame) -> list[date]:
+    def _write_bars_and_report(self, ticks: DataFrame, changes: DataFrame) -> list[str]:
         settings = self._settings
         enriched = enrich_at_end(minute_bars(ticks, settings.bar_width_sec), changes, settings.bar_width_sec)
         with staged(enriched) as enriched:
@@ -72,7 +70,7 @@ class Backfill:
             self.report.upsert(daily_report(enriched, settings.trading_zone, settings.sketch_alpha))
             return self.bars.partitions_of(dated)
 
-    def _write_alerts(self, ticks: DataFrame, days: list[date]) -> None:
+    def _write_alerts(self, ticks: DataFrame, days: list[str]) -> None:
         """Replace the alerts of the reprocessed days, also of those that no longer have any."""
         alerts = encode.with_alert_text(all_alerts(ticks, self._settings.burst_rule))
         trading_day = local_date(ALERT_TIME, self._settings.trading_zone)

@@ -76,11 +76,12 @@ def with_preceding(
     once, so cut its lineage first if it is costly.
     """
     sliced, slice_cnt = with_slices(rows, keys, order)
-    inside = _over_earlier([*keys, "_slice"], order)
-    windowed = extend(
-        sliced,
-        **{f"_later_{name}": f"{a.window.format(value=a.value)} {inside}" for name, a in aggregates.items()},
-    )
+    over = _over_earlier([*keys, "_slice"], order)
+    inside = {
+        f"_later_{name}": f"{aggregate.window.format(value=aggregate.value)} {over}"
+        for name, aggregate in aggregates.items()
+    }
+    windowed = extend(sliced, **inside)
     if slice_cnt == 1:
         windowed = extend(windowed, **{f"_earlier_{name}": "NULL" for name in aggregates})
     else:
@@ -104,6 +105,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     positions = rows.selectExpr(*keys, *order)
     cuts = _sample_cuts(positions)
     if not cuts:
+        # Spark would drop a bare constant from the windows and then warn that they have no partitions.
         return computed_once(extend(rows, _slice="0", _split="false"), "_slice"), 1
     # A binary search with one projection per level stays inside generated code; a lambda would not.
     sliced = extend(rows, _position=f"struct({', '.join(positions.columns)})", _slice="0")
@@ -156,7 +158,7 @@ def _constant(cuts: list[dict], fields: StructType) -> str:
 def _carried_into_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]
 ) -> DataFrame:
-    """For each part of a split key, the aggregates over the key's earlier parts."""
+    """For each part of a split key, the aggregates over its earlier parts: one row per slice at most."""
     summaries = {
         f"_whole_{name}": aggregate.summary.format(value=aggregate.value, order=", ".join(order))
         for name, aggregate in aggregates.items()

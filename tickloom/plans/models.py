@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.models import flash_risk, liquidity, range_forecast, unusual_bars
 from tickloom.plans.ingest import archived_ticks
 
+# The default end of the training period; bars from here on are scored.
 LEARN_BEFORE = datetime(2024, 4, 2, tzinfo=timezone.utc)
 
 

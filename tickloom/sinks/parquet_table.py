@@ -34,36 +34,40 @@ class PartitionedTable:
         self._schema = schema
         self._derived_from = derived_from
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the others. A missing table is empty."""
-        folders = self._stored_folders(partitions)
+        if partitions is None:
+            folders = [self.root] if self.root.exists() else []
+        else:
+            folders = [self._folder(self.root, value) for value in self.stored_among(partitions)]
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self._schema}>>)) LIMIT 0")
-        return self._read_folders(self.root, None if partitions is None else folders)
+        return self._read_folders(self.root, folders)
 
-    def has_any(self, partitions: Iterable[object]) -> bool:
-        """Whether any of the partitions is stored."""
-        return bool(self._stored_folders(partitions))
+    def stored_among(self, partitions: Iterable[str]) -> list[str]:
+        """Those of the partitions that the table has."""
+        return [value for value in partitions if self._folder(self.root, value).exists()]
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values of ``rows``: as many as there are days or buckets, whatever the row count."""
-        values = rows.selectExpr(self._derived_from or self.partition).distinct()
-        return sorted(value for (value,) in values.collect())
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions of ``rows`` as text: as many as there are days or buckets, whatever the row count."""
+        values = rows.selectExpr(f"{self._derived_from or self.partition} AS value").distinct()
+        return sorted(value for (value,) in values.selectExpr("string(value)").collect())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.root.location)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in, and of the given ones."""
-        stored = set(self._stored_folders(partitions))
+        stored = set(self.stored_among(partitions))
         if not stored:
             _overwrite_partitions(self._writer(rows), self.root)
             return
         with cached(rows):
             _overwrite_partitions(self._writer(rows), self.root)
-            for folder in stored.difference(self._stored_folders(self.partitions_of(rows))):
-                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet((self.root / folder).location)
+            for value in stored.difference(self.partitions_of(rows)):
+                no_rows = rows.drop(self.partition).limit(0)
+                no_rows.write.mode("overwrite").parquet(self._folder(self.root, value).location)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows if self.partition in rows.columns else extend(rows, **{self.partition: self._derived_from})
@@ -72,18 +76,12 @@ class PartitionedTable:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         return self._with_partition(rows).hint("rebalance", self.partition).write.partitionBy(self.partition)
 
-    def _stored_folders(self, partitions: Iterable[object] | None = None) -> list[str]:
-        stored = self._partition_folders(self.root)
-        if partitions is None:
-            return stored
-        return sorted({f"{self.partition}={value}" for value in partitions}.intersection(stored))
-
-    def _partition_folders(self, base: StoragePath) -> list[str]:
-        return base.names(f"{self.partition}=")
+    def _folder(self, base: StoragePath, value: str) -> StoragePath:
+        return base / f"{self.partition}={value}"
 
-    def _read_folders(self, base: StoragePath, folders: Sequence[str] | None) -> DataFrame:
-        paths = [base.location] if folders is None else [f"{base.location}/{name}" for name in folders]
-        return self.spark.read.schema(self._schema).option("basePath", base.location).parquet(*paths)
+    def _read_folders(self, base: StoragePath, folders: Iterable[StoragePath]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).option("basePath", base.location)
+        return reader.parquet(*(folder.location for folder in folders))
 
 
 class KeyedTable(PartitionedTable):
@@ -124,7 +122,7 @@ class KeyedTable(PartitionedTable):
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], commit_id: str | None = None
-    ) -> list:
+    ) -> list[str]:
         """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch, and return those.
 
         If none of them is stored yet, ``rows`` is stored as it is.
@@ -133,7 +131,7 @@ class KeyedTable(PartitionedTable):
         with cached(rows):
             touched = self.partitions_of(rows)
             merged = self._with_partition(rows)
-            if self.has_any(touched):
+            if self.stored_among(touched):
                 merged = combine(self.read(touched), merged)
             if touched:
                 self.commit(merged, commit_id)
@@ -165,12 +163,12 @@ class KeyedTable(PartitionedTable):
     def _publish(self, name: str) -> None:
         """Put staged partitions in place. Every step can be repeated after a crash."""
         staged = self._staging / name
-        folders = set(self._partition_folders(staged))
-        replaced = folders.intersection(self._stored_folders())
-        for folder in folders - replaced:
-            (staged / folder).move_to(self.root / folder)
+        partitions = [folder.partition("=")[2] for folder in staged.names(f"{self.partition}=")]
+        replaced = self.stored_among(partitions)
+        for value in set(partitions).difference(replaced):
+            self._folder(staged, value).move_to(self._folder(self.root, value))
         if replaced:
-            rows = self._read_folders(staged, sorted(replaced))
+            rows = self._read_folders(staged, (self._folder(staged, value) for value in replaced))
             _overwrite_partitions(rows.write.partitionBy(self.partition), self.root)
         if commit_id := name.rpartition(".")[0]:
             self.mark_commit(commit_id)

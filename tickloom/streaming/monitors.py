@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -115,6 +113,7 @@ class EscalationTable:
             with staged(context.select(schemas.column_names(_FLAGGED_SCHEMA))) as ticks:
                 self._table.upsert(limits_after_flash(ticks, self._within_sec))
 
-    def _days_around(self, batch: DataFrame, history: PartitionedTable) -> set[date]:
+    def _days_around(self, batch: DataFrame, history: PartitionedTable) -> list[str]:
         reach = 2 * self._within_sec // DAY_SEC + 1
-        return {day + timedelta(shift) for day in history.partitions_of(batch) for shift in range(-reach, reach + 1)}
+        shifts = extend(batch.select("event_date").distinct(), shift=f"explode(sequence({-reach}, {reach}))")
+        return history.partitions_of(project(shifts, event_date="date_add(event_date, shift)"))
