@@ -48,8 +48,8 @@ def write_awkward_market(folder: Path, seed: int = 1) -> None:
 
 
 def _instant(random: Random, spells: list[str], step_sec: int) -> datetime:
-    offset = timedelta(seconds=random.randrange(0, 1500, step_sec), milliseconds=random.choice([0] * 8 + [-1, 1]))
-    return at(random.choice(spells)) + offset
+    nudge = timedelta(microseconds=random.choice([0] * 12 + [-1000, -1, 1, 1000]))
+    return at(random.choice(spells)) + timedelta(seconds=random.randrange(0, 1500, step_sec)) + nudge
 
 
 def _ticks(random: Random, spells: list[str], count: int) -> list[dict]:

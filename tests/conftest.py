@@ -5,10 +5,9 @@ import os
 import pytest
 
 from tests.awkward_market import write_awkward_market
-from tests.builders import session_settings
 from tickloom.operators.joins import BROADCAST_BYTES_SETTING
 from tickloom.operators.ordered import SLICE_ROWS_SETTING
-from tickloom.session import build_session
+from tickloom.session import build_session, default_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +30,7 @@ def spark():
 def as_if_large(spark):
     """Take the paths meant for large data: slices of a few rows, so most keys are split, and no broadcasts."""
     settings = {SLICE_ROWS_SETTING: "40", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with default_settings(spark, settings):
         yield
 
 

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from tests.builders import session_settings
 from tickloom.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_skewed
 from tickloom.plans import alerts, bars, dictionary, ingest, reports, sketches
+from tickloom.session import default_settings
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, as_if_large
     means = rows.groupBy("contract").avg("lots").toDF("contract", "mean")
     result = join_skewed(rows, means, ["contract"]).groupBy("contract").sum("lots", "mean")
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
-    with session_settings(spark, {f"spark.sql.adaptive.{name}": "100k" for name in sizes}):
+    with default_settings(spark, {f"spark.sql.adaptive.{name}": "100k" for name in sizes}):
         assert len(result.collect()) == 6000
     result.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -73,7 +73,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, as_if_large
 
 def test_only_a_side_within_the_limit_may_be_broadcast(spark):
     rows = spark.range(100).selectExpr("repeat('x', 984) AS contract")
-    with session_settings(spark, {BROADCAST_BYTES_SETTING: "100000"}):
+    with default_settings(spark, {BROADCAST_BYTES_SETTING: "100000"}):
         assert fits_broadcast(rows) and not fits_broadcast(rows, growth=2)
 
 

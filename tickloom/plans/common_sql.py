@@ -14,7 +14,7 @@ ARCHIVED_CHANGES = "SELECT * FROM contract_changes"
 
 def minute_of(time: str, minutes: str = "1") -> str:
     """The start of the epoch-aligned window of that many minutes which holds ``time``."""
-    return f"to_timestamp(epoch_ms({time}) // (60000 * {minutes}) * 60 * {minutes})"
+    return f"to_timestamp(epoch_us({time}) // 60000000 // {minutes} * 60 * {minutes})"
 
 
 def warsaw_date(time: str) -> str:

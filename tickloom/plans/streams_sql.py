@@ -27,9 +27,10 @@ SELECT * EXCLUDE (listed) RENAME (change_id AS message_id) FROM ({last_changes_o
 """
 
 _TICKS_IN_TIME = f"""
-SELECT *, epoch_ms(sent_at) // 86400000 AS delivery FROM ({USABLE_TICKS})
-QUALIFY ({minute_of('ts')} + INTERVAL 90 SECOND
-         <= max(ts) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT TRUE
+WITH delivered AS (SELECT *, timezone('UTC', sent_at)::DATE AS delivery FROM ({USABLE_TICKS}))
+SELECT * FROM delivered t
+WHERE ({minute_of('t.ts')} + INTERVAL 90 SECOND
+       <= (SELECT max(e.ts) FROM delivered e WHERE e.delivery < t.delivery)) IS NOT TRUE
 """
 
 BARS_OF_DAILY_DELIVERIES = f"""

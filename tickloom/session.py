@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ _SETTINGS = {
 def build_session(app_name: str = "tickloom", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; master and resources come from ``spark-submit`` or ``overrides``."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a block, apply those of the settings for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -9,8 +9,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, the last stage of a cached plan neither merges small partitions nor splits skewed ones.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks are threads of a single JVM."""
@@ -49,8 +54,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
+    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

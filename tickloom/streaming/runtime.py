@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.session import default_settings
+
 # Used where the session has no setting of its own. A backlog puts all of its bars into state at once,
 # so state is kept off the heap; sessions are merged before the shuffle, like any partial aggregate.
 _STREAM_DEFAULTS = {
@@ -56,7 +58,10 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.follow_every_sec} seconds")
-        with _stream_defaults(stream.sparkSession):
+        spark = stream.sparkSession
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        # A query copies the session's settings when it starts, so the session can have its own back.
+        with default_settings(spark, {**_STREAM_DEFAULTS, **one_per_core}):
             return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
 
@@ -76,17 +81,3 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session can have its own back."""
-    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
