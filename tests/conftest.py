@@ -9,6 +9,22 @@ from tickloom.operators.joins import BROADCAST_BYTES_SETTING
 from tickloom.operators.ordered import SLICE_ROWS_SETTING
 from tickloom.session import build_session, default_settings
 
+# The tests run thousands of tiny jobs, so compile lightly and skip the checksum files on the local disk.
+_QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +34,7 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.retainedExecutions": "10",
+        **_QUICK_START,
     }
     session = build_session("tickloom tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -68,7 +68,7 @@ WITH traded AS (
     FROM traded GROUP BY contract_id, trading_day
 )
 SELECT g.contract_id, g.trading_day, g.minute_start AS win_start, t.close_price,
-       (epoch_ms(g.minute_start) - epoch_ms(t.win_start)) // 60000 AS stale_minutes,
+       (epoch_us(g.minute_start) - epoch_us(t.win_start)) // 60000000 AS stale_minutes,
        IF(g.minute_start = t.win_start, t.n, 0) AS tick_cnt
 FROM grid g ASOF JOIN traded t ON g.contract_id = t.contract_id AND g.minute_start >= t.win_start
 """

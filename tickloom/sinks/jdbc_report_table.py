@@ -2,6 +2,7 @@
 
 Spark's JDBC writer can only insert. So the executors insert into a staging table in parallel, and one
 statement then merges that into the report inside the database, which makes the upsert atomic.
+The login therefore needs the right to create and drop tables.
 """
 
 from __future__ import annotations
