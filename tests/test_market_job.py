@@ -7,14 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import Inbox, changes_frame, flashes, frame, put, seconds, tick, ticks_frame
-from tests.compare import tuples
+from tests.compare import assert_same_table, duckdb_result, tuples
 from tickloom.jobs.backfill import Backfill
 from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.operators import encode
+from tickloom.plans import market_sql
 from tickloom.plans.market import job_into_folder, tally_of
 from tickloom.settings import BurstRule, MarketSettings
+from tickloom.sinks.topics import FileTopic
 from tickloom.sources import schemas
 from tickloom.sources.logs import FileLog
+from tickloom.sources.tables import read_table
+from tickloom.streaming.market import MarketJob
+from tickloom.streaming.replay import Replay, by_equal_periods
 from tickloom.streaming.runtime import stopping
 
 
@@ -104,6 +109,18 @@ def test_a_running_job_follows_both_logs_and_replaces_stale_rows(spark, job, tic
     assert tuples(tally_of(spark, job), "limit_alert_cnt", "burst_alert_cnt") == [(1, 1)]
 
 
+def test_a_paced_log_in_instalments_gives_the_alerts_of_one_backlog(spark, data_dir, tmp_path):
+    messages = read_table(spark, data_dir, "tick_messages").coalesce(1)
+    replay = Replay(messages, by_equal_periods(messages, 3), f"{tmp_path}/log")
+    alert_topic = FileTopic(f"{tmp_path}/alerts")
+    job = MarketJob(f"{tmp_path}/checkpoint", replace(replay.log, max_files_per_batch=1), alert_topic=alert_topic)
+    for delivery in replay.deliveries:
+        replay.deliver(delivery)
+        job.catch_up(spark)
+    published = encode.alert_message_fields(alert_topic.read(spark))
+    assert_same_table(published.toArrow(), duckdb_result(market_sql.LIVE_ALERTS, data_dir))
+
+
 def test_extreme_values_and_an_empty_dictionary_do_not_stop_the_job(spark, job, tick_log, tmp_path):
     job = replace(job, dictionary_log=FileLog(Inbox(tmp_path / "empty").path))
     extremes = [tick(0, price=price, spread=1e308, volume_lots=2**63 - 1) for price in (1e308, -1e308)]

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import frame
-from tests.compare import tuples
+from tests.builders import at, frame
+from tests.compare import assert_same_rows, tuples
 from tickloom import storage
 from tickloom.operators.report import REPORT_COLUMNS
 from tickloom.sinks import parquet_table
@@ -63,6 +63,15 @@ def test_faulty_report_rows_are_refused(spark, report_table, rows):
     assert report_table.read().isEmpty()
 
 
+def test_loading_keeps_the_stamps_and_needs_an_empty_table(spark, tmp_path):
+    stored = frame(spark, [report_row(updated_at=at(0)), report_row(day=16)], schemas.STORED_REPORT)
+    table = ParquetReportTable(spark, str(tmp_path))
+    table.load(stored)
+    assert_same_rows(table.read(), stored)
+    with pytest.raises(FileExistsError):
+        table.load(stored)
+
+
 def test_mysql_statement_replaces_values_and_leaves_the_stamp_to_the_database():
     statement = MySqlDialect().merge("report", "staged", {name: name for name in REPORT_COLUMNS})
     assert "ON DUPLICATE KEY UPDATE report.total_volume_t = s.total_volume_t" in statement
