@@ -86,6 +86,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The location with its scheme, for clients that do not know Spark's default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
