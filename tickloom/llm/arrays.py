@@ -59,6 +59,11 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def owner_of(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For some items, the number of the run that holds each."""
+    return np.searchsorted(bounds, items, "right") - 1
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges with these starts and lengths, end to end."""
     bounds = bounds_of(lengths)
@@ -185,6 +190,17 @@ def number_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.
     return with_gaps.take(np.arange(len(starts)) * 2).dictionary_encode()
 
 
+@dataclass(frozen=True)
+class Bytes:
+    """The bytes of many texts, for code that counts either in bytes or in ``Words``."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+
+    def byte_ranges(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return starts, ends
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of many texts: their byte ranges in ``data``, and the ``bounds`` of the texts counted in words."""
@@ -199,6 +215,10 @@ class Words:
         starts, ends = true_runs(~is_space(data), byte_bounds)
         return cls(data, starts, ends, np.searchsorted(starts, byte_bounds))
 
+    def byte_ranges(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ranges of words lie in ``data``."""
+        return self.starts[starts], self.ends[ends - 1]
+
     def codes(self) -> np.ndarray:
         """Small integers that are equal exactly for equal words, valid among these texts only."""
         return number_slices(self.data, self.starts, self.ends).indices.to_numpy()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import extend, named, project
 from tickloom.llm import arrays
+from tickloom.llm.corpus import join_by_id, one_row_per_id
 from tickloom.llm.scratch import stored
 from tickloom.operators.joins import fits_broadcast, join_skewed
 
@@ -76,6 +77,15 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
     return extend(judged, kept="size(failed_rules) = 0 AND NOT host_rejected")
 
 
+def keep_good_documents(
+    docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows that ``judge_documents`` keeps, with all their columns. Ids are made unique as in ``one_row_per_id``."""
+    docs = one_row_per_id(docs)
+    rejected = judge_documents(docs, host, rules).where("NOT kept").select("doc_id")
+    return join_by_id(docs, stored(rejected, "quality-rejects"), "left_anti")
+
+
 def judge_hosts(judged: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """From rows of ``host`` and ``failed_rules`` to each host's counts, shrunk failure rate and verdict."""
     hosts = judged.where("host IS NOT NULL").groupBy("host")

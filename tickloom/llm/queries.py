@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named, project
-from tickloom.llm import bpe, chat, mixing, quality, secret_scan, warc
-from tickloom.llm.corpus import read_corpus
+from tickloom.llm import bpe, chat, jaccard, mixing, quality, recompression, secret_scan, suffix_dedup, warc
+from tickloom.llm.corpus import read_corpus, words
 from tickloom.storage import new_run_folder
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
@@ -27,6 +27,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(judged, "doc_id", *measures, base_failed, "kept", failed_rules, "host_failure_rate", "host_rejected")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its component under a Jaccard similarity of 0.8."""
+    return jaccard.near_duplicate_components(read_corpus(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word windows of earlier ones, and a digest of those it keeps."""
+    cut = recompression.remove_repeated_passages(read_corpus(spark, data_dir))
+    digest = F.sha2(F.array_join(words("text"), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 100-byte strings seen earlier, and a digest of those it keeps."""
+    cut = suffix_dedup.remove_repeated_bytes(read_corpus(spark, data_dir))
+    return project(cut, "doc_id", "n_bytes", "n_removed", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest for the base rules, and all ``spans`` as ``kind:start:end``."""
     docs = read_corpus(spark, data_dir)
