@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named, project, record
-from tickloom.operators.joins import join_skewed
+from tickloom.operators.joins import join_splittable
 from tickloom.storage import cut_lineage
 
 _BOTH_DIRECTIONS = f"inline(array({record(node='high', other='low')}, {record(node='low', other='high')}))"
@@ -27,13 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least node that it knows."""
     least = links.groupBy(*named(low="high")).agg(*named(lowest="min(low)"))
-    return project(join_skewed(links, least, ["low"], "left"), "high", low="coalesce(lowest, low)")
+    return project(join_splittable(links, least, ["low"], "left"), "high", low="coalesce(lowest, low)")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(*named(lowest="min(low)"))
-    attached = project(join_skewed(links, least, ["high"]), high="IF(low = lowest, high, low)", low="lowest")
+    attached = project(join_splittable(links, least, ["high"]), high="IF(low = lowest, high, low)", low="lowest")
     return attached.distinct()
 
 

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import extend
+from tickloom.functions.columns import extend, named, project
+from tickloom.operators.ordered import rows_per_slice
 
 BROADCAST_BYTES_SETTING = "spark.tickloom.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 16
+_SAMPLES_PER_SLICE = 32
+_MOST_HOT_KEYS = 256
+_FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
@@ -26,13 +30,51 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False
 ) -> DataFrame:
-    """Equi-join ``rows``, in which one key may be very common, to a ``lookup``.
+    """Inner- or left-join ``rows``, in which some keys may be very common, to a ``lookup``.
 
-    Pass the verdict of ``fits_broadcast`` to spare ``rows`` the shuffle. In a shuffle join, adaptive
-    execution splits a hot key over many tasks, but only if the join shares its partitioning with no
-    aggregate before or after it. Joining on a struct of the keys makes sure of that.
+    Pass the verdict of ``fits_broadcast`` to spare ``rows`` the shuffle. Otherwise a sample finds the keys
+    with more than a slice of rows. Those are salted by the partition that they come from, which a task that
+    is run again repeats, and their ``lookup`` rows are copied to every salt.
     """
     if broadcast:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {dict(rows.dtypes)[key]})' for key in keys)})"
+    hot = ", ".join(f"{value}L, {slice_cnt}" for value, slice_cnt in _hot_keys(rows, key_hash))
+    if not hot:
+        return join_splittable(rows, lookup, keys, how)
+    salt_cnt = f"coalesce(try_element_at(map({hot}), {key_hash}), 1)"
+    salted = extend(rows, _salt=f"pmod(spark_partition_id(), {salt_cnt})")
+    copied = extend(lookup, _salt=f"explode(sequence(0, {salt_cnt} - 1))")
+    return join_splittable(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_splittable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join whose large partitions adaptive execution can split, and in which null matches null.
+
+    It splits them only if the join shares its partitioning with no aggregate before or after it. Joining on
+    a struct of the keys makes sure of that. It goes by compressed bytes, so it misses floods of equal rows.
+    """
     key = f"struct({', '.join(keys)})"
     return extend(rows, _key=key).join(extend(lookup, _key=key).drop(*keys), "_key", how).drop("_key")
+
+
+def with_likely_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that match a row of ``wanted`` in all its columns, and a few others, without a shuffle.
+
+    The keys, of the same types on both sides, are hashed into a bit set of fixed size, which is broadcast.
+    """
+    key_hash = f"xxhash64({', '.join(wanted.columns)})"
+    place = {"_word": f"pmod({key_hash} >> 6, {_FILTER_WORDS})", "_bit": f"shiftleft(1L, int({key_hash} & 63))"}
+    bit_set = project(wanted, **place).groupBy("_word").agg(*named(_bits="bit_or(_bit)"))
+    return extend(rows, **place).join(F.broadcast(bit_set), "_word").where("(_bits & _bit) != 0").select(rows.columns)
+
+
+def _hot_keys(rows: DataFrame, key_hash: str) -> list[tuple[int, int]]:
+    """The hashes of the commonest keys, each with the number of slices that its rows would fill."""
+    slice_rows = rows_per_slice(rows)
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < slice_rows:
+        return []
+    rate = min(_SAMPLES_PER_SLICE / slice_rows, 1.0)
+    sampled = project(rows, key_hash=key_hash).sample(rate, seed=0).groupBy("key_hash")
+    sized = sampled.agg(*named(slice_cnt=f"ceil(count(*) / {rate * slice_rows})")).where("slice_cnt > 1")
+    return sized.orderBy(F.desc("slice_cnt")).limit(_MOST_HOT_KEYS).collect()

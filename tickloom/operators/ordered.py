@@ -120,6 +120,11 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     return extend(computed_once(sliced.drop("_position"), "_slice"), _split=at_cut), len(cuts) + 1
 
 
+def rows_per_slice(rows: DataFrame) -> int:
+    """How many rows of one key a task should take."""
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+
+
 def with_overlapping_spans(
     rows: DataFrame, time: str, span_sec: int, back_sec: int, ahead_sec: int = 0
 ) -> DataFrame:
@@ -137,7 +142,7 @@ def _sample_cuts(positions: DataFrame) -> list[dict]:
     """Fewer than ``MAX_SLICES`` evenly spaced positions in ascending order, with their values as in JSON."""
     spark = positions.sparkSession
     row_cnt = positions.count()
-    to_fit_tasks = math.ceil(row_cnt / int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS))))
+    to_fit_tasks = math.ceil(row_cnt / rows_per_slice(positions))
     to_use_cores = min(4 * spark.sparkContext.defaultParallelism, row_cnt // _LEAST_ROWS_WORTH_A_TASK)
     slice_cnt = min(max(to_fit_tasks, to_use_cores), MAX_SLICES)
     if slice_cnt <= 1:
