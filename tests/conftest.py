@@ -52,7 +52,9 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    """The folder that holds the market data folders of each size."""
+    """The folder that holds the market data folders of each size. Tests that need it skip if it is not named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 

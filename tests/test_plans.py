@@ -1,12 +1,21 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from tickloom.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_skewed
+from tests.compare import tuples
+from tickloom.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    fits_broadcast,
+    join_skewed,
+    join_splittable,
+    with_likely_keys,
+)
+from tickloom.operators.lateness import with_lateness
 from tickloom.plans import alerts, bars, dictionary, ingest, reports, sketches
-from tickloom.session import default_settings
+from tickloom.session import default_settings, forced_settings
 
 
 @pytest.fixture
@@ -63,7 +72,7 @@ def test_all_burst_settings_share_their_shuffles_and_meet_only_as_partial_totals
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, as_if_large, capsys):
     rows = spark.range(300_000, numPartitions=6).selectExpr("IF(id % 50 = 0, id, 0) AS contract", "rand(1) AS lots")
     means = rows.groupBy("contract").avg("lots").toDF("contract", "mean")
-    result = join_skewed(rows, means, ["contract"]).groupBy("contract").sum("lots", "mean")
+    result = join_splittable(rows, means, ["contract"]).groupBy("contract").sum("lots", "mean")
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     with default_settings(spark, {f"spark.sql.adaptive.{name}": "100k" for name in sizes}):
         assert len(result.collect()) == 6000
@@ -71,6 +80,31 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, as_if_large
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("how", "row_cnt"), [("inner", 5900), ("left", 6000), ("left_semi", 5900)])
+def test_a_flood_of_equal_rows_is_salted_without_adaptive_execution(spark, as_if_large, how, row_cnt):
+    rows = spark.range(6000, numPartitions=30).selectExpr("IF(id % 30 = 0, id, 1) AS contract")
+    with forced_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        joined = join_skewed(rows, spark.range(3000).selectExpr("int(id) AS contract"), ["contract"], how)
+        per_task = Counter(tuples(joined, "spark_partition_id()"))
+    assert per_task.total() == row_cnt and max(per_task.values()) < 1500
+
+
+def test_a_month_of_dense_ticks_is_not_shuffled_to_judge_lateness(spark, capsys):
+    ticks = spark.range(0, 30 * 86_400, 5).selectExpr("id AS tick_id", "timestamp_seconds(id) AS ts", "ts AS sent_at")
+    with_lateness(ticks, **{f"late_{delay}": delay for delay in (0, 5, 15, 30, 60, 300, 3600)}).explain()
+    assert re.findall(r"\w*Exchange", capsys.readouterr().out) == ["BroadcastExchange"]
+
+
+def test_rows_for_very_many_keys_are_fetched_without_a_shuffle(spark, as_if_large):
+    rows = spark.range(1_000_000).selectExpr("id AS span", "spark_partition_id() AS origin")
+    near = with_likely_keys(rows, spark.range(0, 1_000_000, 10).toDF("span"))
+    ((wanted, others, moved),) = tuples(
+        near.selectExpr("*", "spark_partition_id() AS task"),
+        *("count_if(span % 10 = 0)", "count_if(span % 10 != 0)", "count_if(task != origin)"),
+    )
+    assert (wanted, moved) == (100_000, 0) and others < 3000
+
+
 def test_only_a_side_within_the_limit_may_be_broadcast(spark):
     rows = spark.range(100).selectExpr("repeat('x', 984) AS contract")
     with default_settings(spark, {BROADCAST_BYTES_SETTING: "100000"}):

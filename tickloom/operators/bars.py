@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import wide_sum
 from tickloom.functions.clock import MICROS, MINUTE_SEC, floor_to, local_date, shifted
 from tickloom.functions.columns import extend, named, record, sums
 from tickloom.operators.joins import fits_broadcast, join_skewed
@@ -21,11 +22,10 @@ SERIES_KEY = ("contract_id", "session_f")
 BAR_KEY = (*SERIES_KEY, "win_start")
 PRICE_RANGE = "(max_price - min_price)"
 
-# Lots that overflow 64 bits leave the bar without a total; they must not stop the job.
 _MEASURES = {
     "min_price": "min(price)",
     "max_price": "max(price)",
-    "sum_lots": "try_sum(volume_lots)",
+    "sum_lots": wide_sum.total("volume_lots"),
     "avg_spread": "avg(spread)",
     "tick_cnt": "count(*)",
     "flash_cnt": "count_if(flash_crash)",
@@ -33,7 +33,7 @@ _MEASURES = {
 _MERGED_MEASURES = {
     "min_price": "min(min_price)",
     "max_price": "max(max_price)",
-    "sum_lots": "try_sum(sum_lots)",
+    "sum_lots": f"IF(count(sum_lots) = count(*), {wide_sum.total('sum_lots')}, NULL)",
     "avg_spread": "try_divide(sum(avg_spread * tick_cnt), sum(tick_cnt))",
     **sums("tick_cnt", "flash_cnt"),
 }
@@ -48,9 +48,30 @@ def minute_bars(
 ) -> DataFrame:
     """One bar per key and occupied window ``[win_start, win_end)``, from a table or a stream.
 
-    Repeated ticks count each time. ``extra_measures`` are further aggregates over a bar's ticks.
+    Repeated ticks count each time. ``sum_lots`` is exact, and null only if the total does not fit 64 bits.
+    ``extra_measures`` are further aggregates over a bar's ticks.
     """
-    measures = {**_MEASURES, **extra_measures}
+    return _per_window(ticks, width_sec, keys, {**_MEASURES, **extra_measures})
+
+
+def bar_parts(ticks: DataFrame, width_sec: int = BAR_WIDTH_SEC) -> DataFrame:
+    """What some ticks add to each of their bars, with the newest of their times as ``ts``."""
+    high, low = wide_sum.halves("volume_lots")
+    plain = {name: _MEASURES[name] for name in ("min_price", "max_price", "tick_cnt", "flash_cnt")}
+    additive = {"ts": "max(ts)", "high_lots": high, "low_lots": low, "spread_sum": "sum(spread)"}
+    return _per_window(ticks, width_sec, SERIES_KEY, {**plain, **additive})
+
+
+def bars_from_parts(parts: DataFrame, width_sec: int = BAR_WIDTH_SEC) -> DataFrame:
+    """The bars that the ticks behind a table or stream of ``bar_parts`` form together."""
+    totals = {
+        "sum_lots": wide_sum.joined("sum(high_lots)", "sum(low_lots)"),
+        "avg_spread": "sum(spread_sum) / sum(tick_cnt)",
+    }
+    return _per_window(parts, width_sec, SERIES_KEY, {**_MERGED_MEASURES, **totals})
+
+
+def _per_window(ticks: DataFrame, width_sec: int, keys: Sequence[str], measures: dict[str, str]) -> DataFrame:
     if ticks.isStreaming:
         # Only a window column lets the watermark close bars; a table groups faster on a plain instant.
         window, start = F.window("ts", f"{width_sec} seconds"), "window.start"

@@ -53,8 +53,8 @@ _ALERT = {
     "flash_count": js.integer("flashCount"),
 }
 
-# Epoch milliseconds of the years 1 to 9999.
-_CALENDAR_MILLIS = "BETWEEN -62135596800000 AND 253402300799999"
+# The epoch milliseconds that a timestamp can hold.
+_TIMESTAMP_MILLIS = f"BETWEEN {-(2**63 // 1000)} AND {2**63 // 1000}"
 
 
 def inspect_tick_messages(messages: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def changes_from_messages(messages: DataFrame) -> DataFrame:
 def bars_from_messages(messages: DataFrame) -> DataFrame:
     """One typed bar per valid bar message, repeats included, with its ``message_id`` and ``sent_at``."""
     bounds = {
-        name: f"IF({name} {_CALENDAR_MILLIS}, timestamp_millis({name}), NULL)" for name in ("win_start", "win_end")
+        name: f"IF({name} {_TIMESTAMP_MILLIS}, timestamp_millis({name}), NULL)" for name in ("win_start", "win_end")
     }
     bars = revise(js.read_fields(messages, "payload", _BAR), **bounds)
     valid = computed_once(bars, *BAR_COLUMNS).where(all_present(*BAR_COLUMNS))

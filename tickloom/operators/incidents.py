@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions import wide_sum
 from tickloom.functions.clock import MICROS, micros_between, shifted, span_number
 from tickloom.functions.columns import extend, named, project, record
 from tickloom.operators import asof
@@ -12,10 +13,10 @@ from tickloom.operators.bars import SERIES_KEY, bar_end, minute_bars
 from tickloom.operators.bursts import flash_bursts
 from tickloom.operators.components import connected_components
 from tickloom.operators.dictionary import enrich_at_end
-from tickloom.operators.joins import fits_broadcast, join_skewed
+from tickloom.operators.joins import join_skewed, with_likely_keys
 from tickloom.operators.ordered import latest, with_preceding
 from tickloom.operators.report import TONNES
-from tickloom.operators.ticks import CLOSE_PRICE
+from tickloom.operators.ticks import ARRIVAL_ORDER, CLOSE_PRICE
 from tickloom.settings import UNKNOWN, BurstRule
 from tickloom.storage import cut_lineage
 
@@ -38,25 +39,30 @@ def alerts_with_context(ticks: DataFrame, changes: DataFrame, rule: BurstRule =
 def burst_price_impact(ticks: DataFrame, rule: BurstRule = BurstRule(), recovery_sec: int = 1800) -> DataFrame:
     """For each burst: the last price before it, its low and lots, and when that price was reached again.
 
-    Ticks meet bursts on contract and five-minute span. A contract must fall quiet before it can alert
-    again, so however dense its feed is, only a handful of bursts reach into one span. The bursts are
-    measured, and broadcast only if they are small; otherwise both sides are shuffled.
+    The feed is never shuffled. It is reduced to a closing price per contract and five-minute span, and the
+    ticks of the few spans near a burst are fetched once. A contract must fall quiet before it can alert
+    again, so however dense its feed is, only a handful of bursts reach into one span.
     """
     bursts = cut_lineage(flash_bursts(ticks, rule).select("contract_id", "window_start", "window_end"))
-    spanned = extend(ticks, span=span_number("ts", _PRICE_SPAN_SEC))
-    spans_per_burst = max(rule.window_sec, recovery_sec) // _PRICE_SPAN_SEC + 2
-    small = fits_broadcast(bursts, growth=2 * spans_per_burst)
+    deadline, span_key = shifted("window_end", recovery_sec), ["contract_id", "span"]
 
-    def with_ticks(rows: DataFrame, start: str, end: str) -> DataFrame:
+    def per_span(rows: DataFrame, start: str, end: str) -> DataFrame:
         spans = f"sequence({span_number(start, _PRICE_SPAN_SEC)}, {span_number(end, _PRICE_SPAN_SEC)})"
-        return join_skewed(spanned, extend(rows, span=f"explode({spans})"), ["contract_id", "span"], broadcast=small)
+        return extend(rows, span=f"explode({spans})")
+
+    wanted = per_span(bursts, "window_start", deadline).select(span_key)
+    near = with_likely_keys(extend(ticks, span=span_number("ts", _PRICE_SPAN_SEC)), wanted)
+    near = cut_lineage(near.select(*span_key, *ARRIVAL_ORDER, "ts", "price", "volume_lots"))
+
+    def with_ticks(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return join_skewed(near, per_span(rows, start, end), span_key)
 
-    during = "FILTER (WHERE ts BETWEEN window_start AND window_end)"
+    during = "ts BETWEEN window_start AND window_end"
     falls = with_ticks(bursts, "window_start", "window_end").groupBy(*bursts.columns).agg(
         *named(
             just_before=f"{CLOSE_PRICE} FILTER (WHERE ts < window_start)",
-            low_price=f"min(price) {during}",
-            sum_lots=f"try_sum(volume_lots) {during}",
+            low_price=f"min(price) FILTER (WHERE {during})",
+            sum_lots=wide_sum.total(f"IF({during}, volume_lots, NULL)"),
         )
     )
     closes = minute_bars(ticks, _PRICE_SPAN_SEC, ["contract_id"], value=CLOSE_PRICE)
@@ -66,7 +72,6 @@ def burst_price_impact(ticks: DataFrame, rule: BurstRule = BurstRule(), recovery
     )
 
     # The span of window_end holds the burst's own last tick, so this inner join loses no burst.
-    deadline = shifted("window_end", recovery_sec)
     recovered = f"min(ts) FILTER (WHERE ts > window_end AND ts <= {deadline} AND price >= price_before)"
     aftermath = with_ticks(impacts, "window_end", deadline)
     return aftermath.groupBy(*impacts.columns).agg(*named(recovered_ts=recovered))

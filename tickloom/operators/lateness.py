@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions import wide_sum
 from tickloom.functions.clock import MINUTE_SEC, millis_between, order_key, span_number
 from tickloom.functions.columns import extend, named, project, record
 from tickloom.operators.bars import bar_end, minute_bars
@@ -73,7 +74,7 @@ def report_gap(ticks: DataFrame, changes: DataFrame, delay_sec: int = ALLOWED_DE
         live=record(
             min_price=f"min(price) {on_time}",
             max_price=f"max(price) {on_time}",
-            sum_lots=f"try_sum(volume_lots) {on_time}",
+            sum_lots=wide_sum.total("IF(late, NULL, volume_lots)"),
             flash_cnt="count_if(flash_crash AND NOT late)",
             is_live="true",
         ),
@@ -107,9 +108,10 @@ def with_lateness(ticks: DataFrame, **delays_sec: int) -> DataFrame:
     )
     deadlines = with_preceding(timeline, [], ["backwards", "delay"], closed_at=lowest("arrival")).where("delay >= 0")
     moments = {f"_closed_{name}": f"min(closed_at) FILTER (WHERE delay = {sec})" for name, sec in delays_sec.items()}
-    closings = deadlines.groupBy("_end").agg(*named(**moments))
+    closings = cut_lineage(deadlines.groupBy("_end").agg(*named(**moments)))
 
-    small = fits_broadcast(steps, growth=len(delays_sec))
+    # Each closing moment is a pair of fields.
+    small = fits_broadcast(closings, growth=2)
     timed = join_skewed(extend(ticks, _end=bar_end("ts")), closings, ["_end"], broadcast=small)
     flags = {name: f"coalesce(struct(sent_at, tick_id) > _closed_{name}, false)" for name in delays_sec}
     return project(timed, *ticks.columns, **flags)

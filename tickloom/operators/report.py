@@ -17,7 +17,8 @@ from tickloom.operators.sketches import build_sketches, exact_medians, merge_ske
 from tickloom.settings import SKETCH_ALPHA, TRADING_ZONE
 from tickloom.storage import cut_lineage
 
-TONNES = "coalesce(sum_lots * lot_size_t, 0D)"
+# A bar whose lots overflowed has no known weight. Its report row says so with NaN rather than showing too little.
+TONNES = "coalesce(sum_lots * lot_size_t, IF(lot_size_t != 0, double('NaN'), 0D))"
 
 # What one enriched bar adds to each counter of its report row.
 BAR_CONTRIBUTION = {"total_volume_t": TONNES, "minutes_cnt": "1L", "flash_minutes_cnt": "bigint(flash_cnt >= 1)"}

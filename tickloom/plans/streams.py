@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions import wide_sum
 from tickloom.functions.clock import DAY_SEC, span_number
 from tickloom.functions.columns import named
 from tickloom.operators.alerts import BURST_TYPE
@@ -31,7 +32,7 @@ def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in replay.deliveries:
         replay.deliver(delivery)
         await_all(archive.start(replay.log.stream(spark), StreamRun(f"{folder}/checkpoint")))
-    summary = named(tick_cnt="count(*)", sum_lots="try_sum(volume_lots)", first_ts="min(ts)", last_ts="max(ts)")
+    summary = named(tick_cnt="count(*)", sum_lots=wide_sum.total("volume_lots"), first_ts="min(ts)", last_ts="max(ts)")
     return archive.ticks(spark).groupBy("event_date", "contract_id").agg(*summary)
 
 

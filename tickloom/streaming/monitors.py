@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions import wide_sum
 from tickloom.functions.clock import DAY_SEC, span_number, utc_date
 from tickloom.functions.columns import extend, named, project, record, revise
 from tickloom.operators.alerts import FLAGGED, LIMIT_STATE, limits_after_flash
@@ -39,7 +40,7 @@ class QuoteBoard:
         """Start upserting the contracts that each batch of ticks changes."""
         fields = {name: name for name in ("tick_id", "ts", "price", "spread", "session_f")}
         quote = f"max_by({record(**fields, limit_state=LIMIT_STATE)}, struct(ts, tick_id))"
-        totals = named(quote=quote, tick_cnt="count(*)", sum_lots="try_sum(volume_lots)")
+        totals = named(quote=quote, tick_cnt="count(*)", sum_lots=wide_sum.total("volume_lots"))
         quotes = ticks.groupBy("contract_id").agg(*totals).select("contract_id", "quote.*", "tick_cnt", "sum_lots")
 
         def upsert(changed: DataFrame, _: str) -> None:
@@ -67,7 +68,7 @@ def finished_flash_episodes(
         last_ts="max(ts)",
         flash_cnt="count(*)",
         min_price="min(price)",
-        sum_lots="try_sum(volume_lots)",
+        sum_lots=wide_sum.total("volume_lots"),
     )
     timed = ticks.withWatermark("ts", f"{delay_sec} seconds")
     return timed.groupBy("contract_id", F.session_window("ts", gap)).agg(*figures).drop("session_window")
