@@ -1,5 +1,7 @@
 """The burst rule: window functions, the batch detector and the stream detector against a brute force."""
 
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -10,6 +12,7 @@ from tests.builders import Inbox, flashes, frame, seconds, tick, ticks_frame
 from tests.compare import tuples
 from tickloom.operators.burst_detector import STATE_TABLE_SCHEMA, BurstState, bursts_of, detect_in_batch
 from tickloom.operators.bursts import flash_bursts
+from tickloom.session import default_settings
 from tickloom.settings import BurstRule
 from tickloom.sources import schemas
 from tickloom.sources.logs import FileLog
@@ -113,8 +116,7 @@ def test_leaving_out_idle_copies_changes_no_alert(spark, rule):
     assert tuples(bursts_of(outcomes, rule), *ALERT) == brute_force(times, rule)
 
 
-@pytest.mark.parametrize("paced", [True, False])
-def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, paced):
+def test_batch_boundaries_restarts_and_changes_of_pace_do_not_matter(spark, tmp_path):
     series = {f"C{seed}": disordered_times(seed, 60) for seed in range(25)}
     series |= {f"R{seed}": with_resends(disordered_times(seed, 60), seed)[:60] for seed in range(50)}
     inbox, found = Inbox(tmp_path / "ticks", schemas.TICKS), []
@@ -122,18 +124,16 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, paced):
     def keep(alerts, _):
         found.extend(tuples(alerts, "contract_id", *ALERT[1:]))
 
-    for first, last in ((0, 29), (29, 30), (30, 60)):
-        inbox.add([row for name, times in series.items() for row in flashes(*times[first:last], contract_id=name)])
-        ticks = FileLog(inbox.path, inbox.schema).stream(spark)
-        await_all(start_alerts(ticks, keep, StreamRun(f"{tmp_path}/checkpoint"), paced=paced))
+    for pace, cuts in ((1, (0, 29, 30)), (None, (30, 35, 45)), (2, (45, 50, 60))):
+        for first, last in pairwise(cuts):
+            inbox.add([row for name, times in series.items() for row in flashes(*times[first:last], contract_id=name)])
+        ticks = FileLog(inbox.path, inbox.schema, max_files_per_batch=pace).stream(spark)
+        await_all(start_alerts(ticks, keep, StreamRun(f"{tmp_path}/checkpoint")))
     expected = [(name, *alert[1:]) for name, times in series.items() for alert in brute_force(times, BurstRule())]
     assert sorted(found) == sorted(expected)
-    with pytest.raises(ValueError, match="burst state"):
-        start_alerts(ticks, keep, StreamRun(f"{tmp_path}/checkpoint"), paced=not paced)
 
 
-@pytest.mark.parametrize("paced", [True, False])
-def test_one_tick_can_raise_both_alerts_and_keeps_its_exact_id(spark, tmp_path, paced):
+def test_one_tick_can_raise_both_alerts_and_keeps_its_exact_id(spark, tmp_path):
     inbox, found = Inbox(tmp_path / "ticks", schemas.TICKS), []
     both = tick(2, flash_crash=True, limit_down=True, tick_id=2**63 - 1, volume_lots=2**63 - 1)
     inbox.add([*flashes(0, 1), both, tick(3, "B", limit_up=True), *flashes(4, contract_id="C")])
@@ -142,10 +142,18 @@ def test_one_tick_can_raise_both_alerts_and_keeps_its_exact_id(spark, tmp_path,
         found.extend(tuples(alerts, "tick_id", "alert_type"))
 
     ticks = FileLog(inbox.path, inbox.schema).stream(spark)
-    await_all(start_alerts(ticks, keep, StreamRun(f"{tmp_path}/checkpoint"), paced=paced))
+    await_all(start_alerts(ticks, keep, StreamRun(f"{tmp_path}/checkpoint")))
     assert found == [(3, "LIMIT_UP"), (2**63 - 1, "FLASH_CRASH_PATTERN"), (2**63 - 1, "LIMIT_DOWN")]
 
 
+def test_one_busy_contract_is_spread_over_all_tasks(spark):
+    times = [minute * 60 + second for minute in range(0, 6000, 12) for second in range(3)]
+    outcomes = detect_in_batch(ticks_frame(spark, flashes(*times)), spark.createDataFrame([], STATE_TABLE_SCHEMA))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = Counter(tuples(bursts_of(outcomes, BurstRule()), "spark_partition_id()"))
+    assert per_task.total() == 500 and max(per_task.values()) < 250
+
+
 def test_no_flash_ticks(spark):
     outcomes = detect_in_batch(frame(spark, [], schemas.TICKS), spark.createDataFrame([], STATE_TABLE_SCHEMA))
     assert outcomes.isEmpty()

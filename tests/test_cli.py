@@ -38,7 +38,8 @@ def test_the_example_describes_a_broker_to_database_job(spark, monkeypatch):
         "maxOffsetsPerTrigger": "20000000",
         "kafka.security.protocol": "SSL",
     }
-    assert not job.dictionary_log.paced
+    assert "maxOffsetsPerTrigger" not in job.tick_log.unpaced().reader_options() and not job.dictionary_log.paced
+    assert (job.state_partitions, job.contract_buckets) == (200, 16)
     assert job.bar_topic.writer_options()["topic"] == "minute-bars"
     assert isinstance(job.report_table, JdbcReportTable)
     assert "made-up" not in repr(job)
@@ -63,7 +64,7 @@ def test_live_then_backfill_then_archive(spark, settings_file, tmp_path):
     main(["live", settings_file], spark)
     assert tuples(spark.read.parquet(f"{tmp_path}/report"), "exchange_code", "minutes_cnt") == [("EXA", 1)]
     assert tuples(spark.read.json(f"{tmp_path}/alerts"), "alertType") == [("LIMIT_UP",)]
-    main(["backfill", settings_file, "--output", f"{tmp_path}/backfill"], spark)
+    main(["backfill", settings_file, "--output", f"{tmp_path}/backfill", "--days", "2024-01-15", "2024-01-15"], spark)
     assert tuples(spark.read.parquet(f"{tmp_path}/report"), "exchange_code", "minutes_cnt") == [("EXA", 2)]
     main(["archive", settings_file, "--output", f"{tmp_path}/archive"], spark)
     assert spark.read.parquet(f"{tmp_path}/archive/ticks").count() == 2

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import Inbox, changes_frame, flashes, frame, put, seconds, tick, ticks_frame
+from tests.builders import Inbox, at, changes_frame, flashes, frame, put, seconds, tick, ticks_frame
 from tests.compare import assert_same_table, duckdb_result, tuples
 from tickloom.jobs.backfill import Backfill
 from tickloom.jobs.incremental import IncrementalRefresh
@@ -14,6 +15,7 @@ from tickloom.operators import encode
 from tickloom.plans import market_sql
 from tickloom.plans.market import job_into_folder, tally_of
 from tickloom.settings import BurstRule, MarketSettings
+from tickloom.sinks.jdbc_report_table import JdbcReportTable, session_database_url
 from tickloom.sinks.topics import FileTopic
 from tickloom.sources import schemas
 from tickloom.sources.logs import FileLog
@@ -34,6 +36,9 @@ class CrashingTable:
             self._table.upsert(rows)
         raise ConnectionError("crash")
 
+    def replace_days(self, rows, days):
+        self.upsert(rows)
+
 
 @pytest.fixture
 def tick_log(tmp_path):
@@ -71,10 +76,63 @@ def test_open_bars_report_and_bursts_carry_over_a_stop(spark, job, tick_log, dic
     job.catch_up(spark)
     assert bars_of(spark, job) == [("A", 0, 1), ("A", 60, 3), ("X", 0, 1)]
     assert report_of(job.report_table) == [("EXA", 2, 106.0), ("UNKNOWN", 1, 0.0)]
-    assert tuples(job.unmatched_bars(spark), "contract_id", seconds("win_end")) == [("X", 60)]
+    assert tuples(job.journal(spark).unmatched_bars(), "contract_id", seconds("win_end")) == [("X", 60)]
 
     job.catch_up(spark)
     assert tuples(tally_of(spark, job)) == [(date(2024, 1, 15), 3, 5, 2, 3, 2, 106.0, 0, 1)]
+    fates = [("booked", 4), ("late", 2), ("open", 1), ("put", 2), ("unmatched", 1)]
+    assert tuples(job.account(spark), "fate", "message_cnt") == fates
+
+
+@pytest.mark.parametrize("follows", [False, True])
+def test_a_paced_backlog_loses_no_tick_when_one_shard_runs_ahead(spark, job, tick_log, follows):
+    job = replace(job, tick_log=FileLog(tick_log.path, max_files_per_batch=1), report_table=None, alert_topic=None)
+    for shard in ([tick(0), tick(9000)], [tick(8000, "B")], [tick(10, "B")], [tick(20), tick(70)]):
+        tick_log.send_ticks(shard)
+    if follows:
+        queries = job.start(spark, follow_every_sec=0)
+        with stopping(*queries):
+            queries[-1].processAllAvailable()
+    else:
+        job.catch_up(spark)
+    assert bars_of(spark, job) == [("A", 0, 2), ("A", 60, 1), ("B", 0, 1), ("B", 7980, 1)]
+
+
+def test_the_dictionary_is_read_to_its_end_before_a_bar_is_booked(spark, job, tick_log, dictionary_log):
+    class TopicThatChangesTheDictionary:
+        def publish(self, messages):
+            dictionary_log.send_changes([put(30, exchange="EXB")])
+
+    tick_log.send_ticks([tick(0), tick(100)])
+    replace(job, bar_topic=TopicThatChangesTheDictionary(), alert_topic=None).catch_up(spark)
+    assert report_of(job.report_table) == [("EXB", 1, 100.0)]
+
+
+def test_what_cannot_be_booked_leaves_a_trace_and_stops_nothing(spark, job, tick_log, dictionary_log, tmp_path):
+    table = JdbcReportTable(spark, session_database_url(spark), "traced_report", f"{tmp_path}/unfit")
+    job = replace(job, report_table=table, bar_topic=None, alert_topic=None)
+    # Broken messages, made up for the test.
+    dictionary_log.add([{"payload": '{"contractId": "B", "exch'}, {"payload": '{"exchange": "EXB"}'}])
+    tick_log.add([{"payload": None}])
+    too_many_lots = [tick(0, session_f="HUGE", volume_lots=2**63 - 1)] * 2
+    tick_log.send_ticks([tick(0), tick(0, "B"), tick(0, session_f="x" * 300), *too_many_lots, tick(100)])
+    job.catch_up(spark)
+    assert report_of(table) == [("EXA", 1, 100.0), ("UNKNOWN", 1, 0.0)]
+    assert tuples(table.quarantined(), "session_f", "reason") == [("HUGE", "not_finite"), ("x" * 300, "key_too_long")]
+    journal = job.journal(spark)
+    assert tuples(journal.rejected("contract_messages"), "reason") == [("no_contract",), ("not_object",)]
+    assert tuples(journal.rejected("tick_messages"), "reason") == [("not_object",)]
+    assert tuples(journal.overflowed_bars(), "session_f") == [("HUGE",)]
+
+
+def test_state_is_sized_by_settings(spark, job, tick_log):
+    job = replace(job, report_table=None, state_partitions=5, contract_buckets=2)
+    tick_log.send_ticks([row for name in "ABCDEFGH" for row in flashes(0, contract_id=name)])
+    job.catch_up(spark)
+    assert len(list(Path(job.checkpoint).glob("closing/progress/state/0/[0-9]*"))) == 5
+    assert len(list(Path(job.checkpoint).glob("burst_states/bucket=*"))) == 2
+    with pytest.raises(ValueError, match="has 2 buckets"):
+        replace(job, contract_buckets=3).catch_up(spark)
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
@@ -158,6 +216,38 @@ def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, tmp_path, tick
         assert tuples(backfill.rejected_ticks.read(), "reason") == [("not_object",)]
 
 
+def test_reprocessing_the_middle_day_leaves_its_neighbours_alone(spark, tmp_path, tick_log, dictionary_log):
+    def outputs(days):
+        return [tuples(table.read().where(days)) for table in (backfill.bars, backfill.alerts, backfill.report)]
+
+    # Midnight in the trading zone is 23:00 here. The burst begins on the 14th and alerts on the 15th.
+    burst = flashes("2024-01-14 22:57:00", "2024-01-14 22:58:00", "2024-01-14 23:01:00")
+    middle = [*burst, tick("2024-01-15 22:59:30", limit_up=True), tick("2024-01-14 09:00:00")]
+    tick_log.send_ticks([*middle, *(tick(f"2024-01-{day} 10:00:00", limit_up=True) for day in (14, 15, 16))])
+    tick_log.add([{"payload": None, "sent_at": at(f"2024-01-{day} 10:00:00")} for day in (14, 15, 16)])
+    backfill, changes = Backfill(spark, f"{tmp_path}/out"), FileLog(dictionary_log.path).read(spark)
+    backfill.run(FileLog(tick_log.path).read(spark), changes.limit(0))
+    neighbours, quarantine = outputs("day(trading_day) != 15"), tuples(backfill.rejected_ticks.read())
+
+    partial = Inbox(tmp_path / "partial")
+    partial.send_ticks([*middle, tick(0)])
+    with pytest.raises(ValueError, match="2024-01-14, 2024-01-16 only in part"):
+        backfill.run(FileLog(partial.path).read(spark), changes)
+    dictionary_log.send_changes([put("2024-01-01")])
+    backfill.run(FileLog(partial.path).read(spark), FileLog(dictionary_log.path).read(spark), (date(2024, 1, 15),) * 2)
+    assert outputs("day(trading_day) != 15") == neighbours and tuples(backfill.rejected_ticks.read()) == quarantine
+    bars, alerts, report = outputs("day(trading_day) = 15")
+    assert len(bars) == 2 and [alert[1] for alert in alerts] == ["FLASH_CRASH_PATTERN", "LIMIT_UP"]
+    assert [row[:5] for row in report] == [("EXA", "MAIN", date(2024, 1, 15), 200.0, 2)]
+
+
+def test_a_corrected_dictionary_leaves_no_stale_row_after_a_load(spark, tmp_path):
+    refresh = IncrementalRefresh(spark, str(tmp_path))
+    refresh.load("first", ticks_frame(spark, [tick(0)]), changes_frame(spark, []))
+    refresh.load("second", ticks_frame(spark, [tick(60)]), changes_frame(spark, [put(-100)]))
+    assert report_of(refresh.report) == [("EXA", 2, 200.0)]
+
+
 def test_a_load_counts_once_however_often_it_is_offered(spark, tmp_path):
     refresh, changes = IncrementalRefresh(spark, str(tmp_path)), changes_frame(spark, [put(-100)])
     refresh.load("first", ticks_frame(spark, [tick(0), tick(86_400)]), changes)

@@ -32,13 +32,18 @@ def amounts(spark, *rows):
     return frame(spark, [dict(zip(("id", "amount", "part"), row)) for row in rows], SCHEMA)
 
 
+@pytest.fixture
+def database_table(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    return JdbcReportTable(spark, url, "daily_report", f"{tmp_path}/unfit", column_names={"exchange_code": "exchange"})
+
+
 @pytest.fixture(params=["parquet", "database"])
 def report_table(request, spark, tmp_path):
     if request.param == "parquet":
         return ParquetReportTable(spark, str(tmp_path))
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    return JdbcReportTable(spark, url, "daily_report", column_names={"exchange_code": "exchange"})
+    return request.getfixturevalue("database_table")
 
 
 def test_upserts_replace_by_exact_key_and_stamp_only_changes(spark, report_table):
@@ -56,6 +61,31 @@ def test_upserts_replace_by_exact_key_and_stamp_only_changes(spark, report_table
     assert upsert(*changes) == second
 
 
+def test_rebuilt_days_lose_their_stale_keys_and_other_days_stay(spark, report_table):
+    rows = [report_row(), report_row("MAIN "), report_row(day=16), report_row(day=17)]
+    report_table.upsert(frame(spark, rows, schemas.REPORT))
+    unchanged = [row for row in tuples(report_table.read()) if row[1] == "MAIN" and row[2].day != 16]
+    report_table.replace_days(frame(spark, rows[:1], schemas.REPORT), ["2024-01-15", "2024-01-16"])
+    assert tuples(report_table.read()) == unchanged
+
+
+def test_rows_that_the_database_cannot_hold_are_set_aside_whole(spark, database_table):
+    unfit = [report_row("x" * 300), report_row(total_volume_t=float("inf"))]
+    unfit.append(report_row(day=9, digest_state=" " * 40_000))
+    for _ in range(2):
+        database_table.upsert(frame(spark, [*unfit, report_row("😀" * 255)], schemas.REPORT))
+    assert tuples(database_table.read(), "session_f") == [("😀" * 255,)]
+    reasons = [("key_too_long", 300), ("not_finite", 4), ("sketch_too_long", 4)]
+    assert tuples(database_table.quarantined(), "reason", "length(session_f)") == reasons
+
+
+def test_loading_a_database_keeps_the_stamps_even_where_null(spark, database_table):
+    stored = frame(spark, [report_row(updated_at=at(0.000001)), report_row("MAIN ")], schemas.STORED_REPORT)
+    database_table.load(stored)
+    database_table.upsert(stored)
+    assert_same_rows(database_table.read(), stored)
+
+
 @pytest.mark.parametrize("rows", [[report_row(), report_row()], [report_row(digest_state=None)]])
 def test_faulty_report_rows_are_refused(spark, report_table, rows):
     with pytest.raises(ValueError, match="report rows"):
@@ -80,9 +110,9 @@ def test_mysql_statement_replaces_values_and_leaves_the_stamp_to_the_database():
 
 def test_unknown_databases_and_unsafe_names_are_refused(spark):
     with pytest.raises(ValueError, match="no upsert"):
-        JdbcReportTable(spark, "jdbc:other:x", "report")
+        JdbcReportTable(spark, "jdbc:other:x", "report", "unused")
     with pytest.raises(ValueError, match="plain SQL name"):
-        JdbcReportTable(spark, "jdbc:derby:x", "report; --")
+        JdbcReportTable(spark, "jdbc:derby:x", "report; --", "unused")
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn the tick and dictionary logs into bars, the daily report and alerts."""
-    await_all(*Deployment.load(options.settings).market_job(spark).start(spark, options.follow_every))
+    job = Deployment.load(options.settings).market_job(spark)
+    if options.follow_every is None:
+        job.catch_up(spark)
+    else:
+        await_all(*job.start(spark, options.follow_every))
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -37,10 +42,10 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Reprocess all that the logs hold in one batch run."""
+    """Reprocess chosen trading days, or all that the logs hold, in one batch run."""
     deployment = Deployment.load(options.settings)
     backfill = Backfill(spark, options.output, deployment.report_table(spark), deployment.settings)
-    backfill.run(deployment.log("ticks").read(spark), deployment.log("dictionary").read(spark))
+    backfill.run(deployment.log("ticks").read(spark), deployment.log("dictionary").read(spark), options.days)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--follow-every", type=int, metavar="SECONDS", help="keep running after catching up")
     for job in (archive, backfill, load):
         job.add_argument("--output", required=True, help="the folder for the job's tables")
+    backfill.add_argument(
+        "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="replace only these trading days"
+    )
     load.add_argument("--load-id", required=True, help="a name by which a repeated load is recognised")
     load.add_argument("--ticks", required=True, help="Parquet ticks to fold in")
     load.add_argument("--changes", required=True, help="the Parquet dictionary changelog")

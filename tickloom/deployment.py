@@ -69,7 +69,9 @@ class Deployment:
         """The report table, if there is one: in a database if it has a ``url``, and otherwise in files."""
         if (section := self.sections.get("report")) is None:
             return None
-        return JdbcReportTable(spark, **section) if "url" in section else ParquetReportTable(spark, **section)
+        if "url" in section:
+            return JdbcReportTable(spark, **{"quarantine_path": f"{self.checkpoint}/report_quarantine", **section})
+        return ParquetReportTable(spark, **section)
 
     def market_job(self, spark: SparkSession) -> MarketJob:
         """The live job, with a branch for each target that is named."""
@@ -81,6 +83,7 @@ class Deployment:
             report_table=self.report_table(spark),
             alert_topic=self.topic("alerts"),
             settings=self.settings,
+            **{name: value for name, value in self._required("job").items() if name != "checkpoint"},
         )
 
     def _required(self, name: str) -> dict[str, Any]:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.clock import local_date, utc_date
+from tickloom.functions.clock import local_date, shifted, utc_date
 from tickloom.functions.columns import project
 from tickloom.operators import decode, encode
 from tickloom.operators.alerts import ALERT_TIME, all_alerts
-from tickloom.operators.bars import minute_bars, with_trading_day
+from tickloom.operators.bars import BAR_KEY, minute_bars, with_trading_day
 from tickloom.operators.dictionary import enrich_at_end
 from tickloom.operators.report import daily_report
 from tickloom.settings import MarketSettings
@@ -29,8 +31,9 @@ def quarantine_table(spark: SparkSession, path: str) -> PartitionedTable:
 class Backfill:
     """Enriched bars, the daily report and alerts from raw logs, under ``output_dir``.
 
-    Unlike in the live job, every valid tick counts, however late it came, and no bar stays open. The
-    trading days that the logs cover are replaced, so give it whole days; other days are left alone.
+    Unlike in the live job, every valid tick counts, however late it came, and no bar stays open. Whole
+    trading days are replaced, and report rows that a day no longer has disappear. Invalid messages are added
+    to quarantines that hold each once and never lose one.
     """
 
     def __init__(
@@ -50,29 +53,65 @@ class Backfill:
         self.rejected_changes = quarantine_table(spark, f"{output_dir}/rejected_changes")
         self._settings = settings
 
-    def run(self, tick_messages: DataFrame, dictionary_messages: DataFrame) -> None:
-        """Reprocess both logs. Their JSON is decoded once, into columnar scratch tables."""
+    def run(
+        self, tick_messages: DataFrame, dictionary_messages: DataFrame, period: tuple[date, date] | None = None
+    ) -> None:
+        """Reprocess the trading days from the first to the last of ``period``, and leave all others alone.
+
+        The logs must hold the ticks of those days and of the minutes just before them. Without a period, every
+        day that a tick touches is replaced; if that would lose stored ticks, because the log covers a day only
+        in part, nothing is written and ``ValueError`` is raised.
+        """
+        if period and period[0] > period[1]:
+            raise ValueError(f"the period from {period[0]} to {period[1]} has no days")
+        settings = self._settings
         tick_log = decode.without_valid_payloads(decode.inspect_tick_messages(tick_messages))
         change_log = decode.without_valid_payloads(decode.inspect_dictionary_messages(dictionary_messages))
+        reach = shifted("ts", max(settings.burst_rule.memory_sec, settings.bar_width_sec))
+        tick_log = tick_log.where(f"reason IS NOT NULL OR {self._touches(period, 'ts', reach)}")
         with staged(tick_log) as tick_log, staged(change_log) as change_log:
-            self.rejected_ticks.replace_partitions(decode.rejected_messages(tick_log))
-            self.rejected_changes.replace_partitions(decode.rejected_messages(change_log))
             ticks = decode.accepted_ticks(tick_log).withColumnRenamed("message_id", "tick_id")
-            days = self._write_bars_and_report(ticks, decode.accepted_changes(change_log))
-            self._write_alerts(ticks, days)
+            bars = minute_bars(ticks, settings.bar_width_sec).where(self._touches(period, "win_end"))
+            with staged(enrich_at_end(bars, decode.accepted_changes(change_log), settings.bar_width_sec)) as enriched:
+                days = _days_of(period) if period else self._fully_covered_days(enriched)
+                self.bars.replace_partitions(with_trading_day(enriched, settings.trading_zone), days)
+                self.report.replace_days(daily_report(enriched, settings.trading_zone, settings.sketch_alpha), days)
+            self._write_alerts(all_alerts(ticks, settings.burst_rule).where(self._touches(period, ALERT_TIME)), days)
+            for quarantine, log in ((self.rejected_ticks, tick_log), (self.rejected_changes, change_log)):
+                _add_missing(quarantine, decode.rejected_messages(log).where(self._touches(period, "sent_at")))
 
-    def _write_bars_and_report(self, ticks: DataFrame, changes: DataFrame) -> list[str]:
-        settings = self._settings
-        enriched = enrich_at_end(minute_bars(ticks, settings.bar_width_sec), changes, settings.bar_width_sec)
-        with staged(enriched) as enriched:
-            dated = with_trading_day(enriched, settings.trading_zone)
-            self.bars.replace_partitions(dated)
-            self.report.upsert(daily_report(enriched, settings.trading_zone, settings.sketch_alpha))
-            return self.bars.partitions_of(dated)
-
-    def _write_alerts(self, ticks: DataFrame, days: list[str]) -> None:
+    def _touches(self, period: tuple[date, date] | None, time: str, until: str | None = None) -> str:
+        """Whether an instant, or the stretch from it ``until`` another, lies on a day of the period."""
+        first, last = (local_date(instant, self._settings.trading_zone) for instant in (time, until or time))
+        return f"({first} <= DATE'{period[1]}' AND {last} >= DATE'{period[0]}')" if period else "true"
+
+    def _fully_covered_days(self, bars: DataFrame) -> list[str]:
+        """The days of the bars' ends and, for their alerts, of their starts, provided that no stored tick is lost."""
+        both = ", ".join(local_date(time, self._settings.trading_zone) for time in ("win_start", "win_end"))
+        days = self.bars.partitions_of(project(bars, trading_day=f"explode(array({both}))"))
+        if self.bars.root.exists():
+            on_days = f"arrays_overlap(CAST(array({both}) AS array<string>), array({', '.join(map(repr, days))}))"
+            following = project(bars, trading_day=f"explode(transform(array({both}), day -> day + 1))")
+            stored = self.bars.read({*days, *self.bars.partitions_of(following)}).where(on_days)
+            compared = stored.join(project(bars, *BAR_KEY, new_cnt="tick_cnt"), list(BAR_KEY), "left")
+            if harmed := self.bars.partitions_of(compared.where("tick_cnt > coalesce(new_cnt, 0)")):
+                raise ValueError(f"the log covers the stored days {', '.join(harmed)} only in part; name a period")
+        return days
+
+    def _write_alerts(self, alerts: DataFrame, days: list[str]) -> None:
         """Replace the alerts of the reprocessed days, also of those that no longer have any."""
-        alerts = encode.with_alert_text(all_alerts(ticks, self._settings.burst_rule))
         trading_day = local_date(ALERT_TIME, self._settings.trading_zone)
-        dated = project(alerts, *schemas.column_names(_ALERT_SCHEMA), trading_day=trading_day)
+        dated = project(encode.with_alert_text(alerts), *schemas.column_names(_ALERT_SCHEMA), trading_day=trading_day)
         self.alerts.replace_partitions(dated, days)
+
+
+def _days_of(period: tuple[date, date]) -> list[str]:
+    first, last = period
+    return [str(first + timedelta(days)) for days in range((last - first).days + 1)]
+
+
+def _add_missing(quarantine: PartitionedTable, rejected: DataFrame) -> None:
+    if quarantine.root.exists():
+        stored = quarantine.read(quarantine.partitions_of(rejected))
+        rejected = rejected.join(stored, ["message_id", "sent_at"], "left_anti")
+    quarantine.append(rejected)

@@ -50,5 +50,5 @@ class IncrementalRefresh:
         else:
             days = self.bars.merge(added, lambda stored, new: merge_bars(stored.unionByName(new)), merged)
         enriched = enrich_at_end(self.bars.read(days).drop("trading_day"), changes, settings.bar_width_sec)
-        self.report.upsert(daily_report(enriched, settings.trading_zone, settings.sketch_alpha))
+        self.report.replace_days(daily_report(enriched, settings.trading_zone, settings.sketch_alpha), days)
         self.bars.mark_commit(reported)

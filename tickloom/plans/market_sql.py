@@ -57,3 +57,33 @@ _SECOND_RUN = enriched(
 TALLY_AFTER_RESTART = _tally(f"({_FIRST_RUN}) UNION ALL ({_SECOND_RUN})", _LIVE_ALERTS)
 
 BACKFILL_TALLY = _tally(enriched(bars_of(_TICKS), DECODED_CHANGES), alert_fields_of(_TICKS, "ts, tick_id"))
+
+_BARS = f"SELECT *, {warsaw_date('win_end')} = DATE '2024-10-27' AS restated FROM ({bars_of(_TICKS)})"
+_RESTATED_BARS = f"""
+({enriched(f"SELECT * FROM ({_BARS}) WHERE restated", DECODED_CHANGES)}) UNION ALL
+({enriched(f"SELECT * FROM ({_BARS}) WHERE NOT restated", f"SELECT * FROM ({DECODED_CHANGES}) WHERE false")})
+"""
+
+TALLY_AFTER_RESTATEMENT = f"""
+SELECT t.*, coalesce(unmatched_bar_cnt, 0) AS unmatched_bar_cnt
+FROM ({_tally(_RESTATED_BARS, alert_fields_of(_TICKS, "ts, tick_id"))}) t LEFT JOIN (
+    {_WITH_DECODED} SELECT {warsaw_date('win_end')} AS trading_day, count(*) AS unmatched_bar_cnt
+    FROM ({_RESTATED_BARS}) WHERE NOT dict_ok GROUP BY 1) USING (trading_day)
+"""
+
+MESSAGE_FATES = f"""
+{_WITH_DECODED}, booked AS (({_FIRST_RUN}) UNION ALL ({_SECOND_RUN})), fates AS (
+    SELECT 'tick_messages' AS log_name, sent_at AS moment, 'invalid' AS fate
+    FROM tick_messages ANTI JOIN decoded ON message_id = tick_id
+    UNION ALL
+    SELECT 'tick_messages', win_end,
+           CASE WHEN NOT {_BEFORE_STOP} AND win_end <= {_CLOSED_AT_STOP} THEN 'late'
+                WHEN dict_ok IS NULL THEN 'open' WHEN dict_ok THEN 'booked' ELSE 'unmatched' END
+    FROM (SELECT *, {minute_of('ts')} + INTERVAL 1 MINUTE AS win_end FROM decoded)
+    LEFT JOIN booked USING (contract_id, session_f, win_end)
+    UNION ALL
+    SELECT 'contract_messages', m.sent_at,
+           CASE WHEN deleted THEN 'delete' WHEN NOT deleted THEN 'put' ELSE 'skipped' END
+    FROM contract_messages m LEFT JOIN ({DECODED_CHANGES}) ON message_id = change_id)
+SELECT log_name, {warsaw_date('moment')} AS trading_day, fate, count(*) AS message_cnt FROM fates GROUP BY ALL
+"""

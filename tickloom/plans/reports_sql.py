@@ -38,6 +38,17 @@ UNION ALL
 SELECT * EXCLUDE (updated_at), 'kept' FROM stored_reports ANTI JOIN fresh USING (exchange_code, session_f, trading_day)
 """
 
+_FITS_DATABASE = """greatest(length(exchange_code), length(session_f)) <= 16
+    AND isfinite(total_volume_t) AND isfinite(flash_share) AND isfinite(coalesce(median_range, 0))"""
+
+REPORT_IN_DATABASE = f"""
+WITH fresh AS (SELECT * FROM ({DAILY_REPORT}) WHERE {_FITS_DATABASE})
+SELECT *, 1::BIGINT AS moved_cnt, NULL::TIMESTAMPTZ AS kept_updated_at FROM fresh
+UNION ALL
+SELECT * EXCLUDE (updated_at), 0, updated_at
+FROM stored_reports ANTI JOIN fresh USING (exchange_code, session_f, trading_day) WHERE {_FITS_DATABASE}
+"""
+
 REPORT_FROM_PUBLISHED_BARS = report_of(enriched(PUBLISHED_BARS_ONCE))
 
 _REBOOKED_BARS = f"""

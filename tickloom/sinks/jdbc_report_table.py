@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.columns import project
+from tickloom.functions.columns import extend, is_finite, project
 from tickloom.operators.report import REPORT_COLUMNS, REPORT_KEY, REPORT_VALUES
 from tickloom.sinks.report_table import REQUIRED_COLUMNS, checked_days
-from tickloom.storage import cached
+from tickloom.sources import schemas
+from tickloom.storage import StoragePath, cached, runs_in_one_process
+
+URL_SETTING = "spark.tickloom.report.jdbcUrl"
+LONGEST_KEY_CHARS = 255
 
 _TEXT_KEYS = ("exchange_code", "session_f")
 _PORTABLE_TYPES = {
@@ -38,37 +42,65 @@ class MySqlDialect:
         **dict.fromkeys(_TEXT_KEYS, "VARCHAR(255) COLLATE utf8mb4_0900_bin"),
         **_PORTABLE_TYPES,
         "digest_state": "MEDIUMTEXT",
+        "updated_at": "TIMESTAMP(6) NULL",
     }
+    longest_digest_bytes = 2**24 - 1
 
     def table_extras(self, names: Mapping[str, str]) -> str:
-        stamp = "updated_at TIMESTAMP(6) DEFAULT CURRENT_TIMESTAMP(6) ON UPDATE CURRENT_TIMESTAMP(6)"
+        stamp = "updated_at TIMESTAMP(6) NULL DEFAULT CURRENT_TIMESTAMP(6) ON UPDATE CURRENT_TIMESTAMP(6)"
         return f"{stamp}, PRIMARY KEY ({', '.join(names[name] for name in REPORT_KEY)})"
 
     def merge(self, table: str, staging: str, names: Mapping[str, str]) -> str:
         columns = ", ".join(names[name] for name in REPORT_COLUMNS)
         updates = ", ".join(f"{table}.{names[name]} = s.{names[name]}" for name in REPORT_VALUES)
-        return f"INSERT INTO {table} ({columns}) SELECT * FROM {staging} s ON DUPLICATE KEY UPDATE {updates}"
+        return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} s ON DUPLICATE KEY UPDATE {updates}"
+
+    def load(self, table: str, staging: str, names: Mapping[str, str]) -> str:
+        return f"INSERT INTO {table} ({', '.join(names.values())}, updated_at) SELECT * FROM {staging}"
+
+    def same_key(self, table: str, names: Mapping[str, str]) -> str:
+        return " AND ".join(f"{table}.{names[name]} = s.{names[name]}" for name in REPORT_KEY)
 
 
 class DerbyDialect:
-    """Apache Derby. It ignores trailing blanks when it compares, so the text lengths join the key."""
+    """Apache Derby. It ignores trailing blanks when it compares, so the text lengths join the key.
 
-    types = {**dict.fromkeys(_TEXT_KEYS, "VARCHAR(255)"), **_PORTABLE_TYPES, "digest_state": "VARCHAR(32672)"}
+    It also counts UTF-16 units, of which a character may take two.
+    """
+
+    types = {
+        **dict.fromkeys(_TEXT_KEYS, f"VARCHAR({2 * LONGEST_KEY_CHARS})"),
+        **_PORTABLE_TYPES,
+        "digest_state": "VARCHAR(32672)",
+        "updated_at": "TIMESTAMP",
+    }
+    longest_digest_bytes = 32_672
 
     def table_extras(self, names: Mapping[str, str]) -> str:
         key = ", ".join(names[name] for name in REPORT_KEY)
         return f"updated_at TIMESTAMP, key_lengths INT NOT NULL, PRIMARY KEY ({key}, key_lengths)"
 
     def merge(self, table: str, staging: str, names: Mapping[str, str]) -> str:
-        key, values = ([names[name] for name in group] for group in (REPORT_KEY, REPORT_VALUES))
-        lengths = f"LENGTH(s.{names['exchange_code']}) * 256 + LENGTH(s.{names['session_f']})"
-        same_key = " AND ".join(f"t.{name} = s.{name}" for name in key)
+        values, digest = [names[name] for name in REPORT_VALUES], names["digest_state"]
         differs = " OR ".join(f"t.{name} <> s.{name} OR (t.{name} IS NULL) <> (s.{name} IS NULL)" for name in values)
         updates = ", ".join(f"{name} = s.{name}" for name in values)
-        return f"""MERGE INTO {table} t USING {staging} s ON {same_key} AND t.key_lengths = {lengths}
-            WHEN MATCHED AND ({differs}) THEN UPDATE SET {updates}, updated_at = CURRENT_TIMESTAMP
-            WHEN NOT MATCHED THEN INSERT ({', '.join(key + values)}, updated_at, key_lengths)
-                VALUES ({', '.join(f's.{name}' for name in key + values)}, CURRENT_TIMESTAMP, {lengths})"""
+        inserted = ", ".join(f"s.{name}" for name in names.values())
+        return f"""MERGE INTO {table} t USING {staging} s ON {self.same_key('t', names)}
+            WHEN MATCHED AND ({differs} OR LENGTH(t.{digest}) <> LENGTH(s.{digest}))
+                THEN UPDATE SET {updates}, updated_at = CURRENT_TIMESTAMP
+            WHEN NOT MATCHED THEN INSERT ({', '.join(names.values())}, updated_at, key_lengths)
+                VALUES ({inserted}, CURRENT_TIMESTAMP, {self._key_lengths(names)})"""
+
+    def load(self, table: str, staging: str, names: Mapping[str, str]) -> str:
+        columns = f"{', '.join(names.values())}, updated_at, key_lengths"
+        return f"INSERT INTO {table} ({columns}) SELECT s.*, {self._key_lengths(names)} FROM {staging} s"
+
+    def same_key(self, table: str, names: Mapping[str, str]) -> str:
+        equal = " AND ".join(f"{table}.{names[name]} = s.{names[name]}" for name in REPORT_KEY)
+        return f"{equal} AND {table}.key_lengths = {self._key_lengths(names)}"
+
+    def _key_lengths(self, names: Mapping[str, str]) -> str:
+        return f"LENGTH(s.{names['exchange_code']}) * 512 + LENGTH(s.{names['session_f']})"
 
 
 _DIALECTS = {"jdbc:mysql": MySqlDialect(), "jdbc:derby": DerbyDialect()}
@@ -78,7 +110,8 @@ class JdbcReportTable:
     """A report table behind a JDBC ``url``, created if it is missing.
 
     ``options`` go to Spark's JDBC source and hold the login. ``column_names`` maps report columns
-    to other names in the database, for a table that already exists.
+    to other names in the database, for a table that already exists, and ``max_key_chars`` is the width
+    of its key texts. Rows that the table cannot hold go to ``quarantine_path`` whole, and stop nothing.
     """
 
     def __init__(
@@ -86,9 +119,11 @@ class JdbcReportTable:
         spark: SparkSession,
         url: str,
         table: str,
+        quarantine_path: str,
         options: Mapping[str, str] | None = None,
         column_names: Mapping[str, str] | None = None,
         max_connections: int = 8,
+        max_key_chars: int = LONGEST_KEY_CHARS,
     ) -> None:
         scheme = ":".join(url.split(":")[:2])
         if scheme not in _DIALECTS:
@@ -99,26 +134,65 @@ class JdbcReportTable:
         self._names = {name: _identifier((column_names or {}).get(name, name)) for name in REPORT_COLUMNS}
         self._options = {**(options or {}), "url": url, "dbtable": table}
         self._max_connections = max_connections
+        self._max_key_chars = min(max_key_chars, LONGEST_KEY_CHARS)
+        self._quarantine_path = quarantine_path
+
+    def load(self, stored: DataFrame) -> None:
+        """Insert the rows of an existing table, ``updated_at`` included. A key that is there already is an error."""
+        self._apply(stored, "updated_at", lambda staging: [self._dialect.load(self._table, staging, self._names)])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key; ``updated_at`` moves only for rows that are new or changed."""
+        self.replace_days(rows, [])
+
+    def replace_days(self, rows: DataFrame, days: Sequence[str]) -> None:
+        """Upsert ``rows`` and remove the other keys of ``days``, in one transaction."""
+        dates = ", ".join(f"'{day}'" for day in days if re.fullmatch(r"[1-9]\d{3}-\d\d-\d\d", day))
+
+        def statements(staging: str) -> list[str]:
+            table, names = self._table, self._names
+            is_stale = f"NOT EXISTS (SELECT 1 FROM {staging} s WHERE {self._dialect.same_key(table, names)})"
+            removal = f"DELETE FROM {table} WHERE {names['trading_day']} IN ({dates}) AND {is_stale}"
+            return [self._dialect.merge(table, staging, names), *([removal] if dates else [])]
+
+        self._apply(rows, "timestamp(NULL)", statements)
+
+    def read(self) -> DataFrame:
+        with self._connection():
+            stored = self._spark.read.format("jdbc").options(**self._options).load()
+        return project(stored, **self._names, updated_at="updated_at")
+
+    def quarantined(self) -> DataFrame:
+        """Each distinct row that the table could not hold, with its ``reason``."""
+        StoragePath(self._spark, self._quarantine_path).make_folder()
+        return self._spark.read.schema(f"{schemas.REPORT}, reason STRING").parquet(self._quarantine_path).distinct()
+
+    def _apply(self, rows: DataFrame, stamp: str, statements: Callable[[str], list[str]]) -> None:
+        """Stage the rows that fit, and run the statements over them as one transaction."""
         with cached(rows), self._connection() as connection:
-            if not checked_days(rows):
-                return
-            staging = f"staged_{uuid.uuid4().hex}"
-            _execute(connection, f"CREATE TABLE {staging} ({self._column_definitions()})")
+            checked_days(rows)
+            judged = extend(rows, reason=self._reason_not_to_fit())
+            unfit = judged.where("reason IS NOT NULL").select(*REPORT_COLUMNS, "reason")
+            if not unfit.isEmpty():
+                unfit.write.mode("append").parquet(self._quarantine_path)
+            renames = {stored: name for name, stored in self._names.items()}
+            fitting = project(judged.where("reason IS NULL"), **renames, updated_at=stamp)
+            staging, stamp_type = f"staged_{uuid.uuid4().hex}", self._dialect.types["updated_at"]
+            _execute(connection, f"CREATE TABLE {staging} ({self._column_definitions()}, updated_at {stamp_type})")
             try:
-                renamed = project(rows, **{stored: name for name, stored in self._names.items()})
                 options = {**self._options, "dbtable": staging, "numPartitions": self._max_connections}
-                renamed.write.format("jdbc").options(**options).mode("append").save()
-                _execute(connection, self._dialect.merge(self._table, staging, self._names))
+                fitting.write.format("jdbc").options(**options).mode("append").save()
+                _execute(connection, *statements(staging))
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
 
-    def read(self) -> DataFrame:
-        with self._connection():
-            stored = self._spark.read.format("jdbc").options(**self._options).load()
-        return project(stored, **self._names, updated_at="updated_at")
+    def _reason_not_to_fit(self) -> str:
+        finite = " AND ".join(is_finite(name) for name, sql_type in _PORTABLE_TYPES.items() if sql_type == "DOUBLE")
+        return f"""CASE
+            WHEN greatest(length(exchange_code), length(session_f)) > {self._max_key_chars} THEN 'key_too_long'
+            WHEN NOT ({finite}) THEN 'not_finite'
+            WHEN octet_length(digest_state) > {self._dialect.longest_digest_bytes} THEN 'sketch_too_long'
+            WHEN year(trading_day) NOT BETWEEN 1000 AND 9999 THEN 'day_out_of_range' END"""
 
     def _column_definitions(self) -> str:
         return ", ".join(
@@ -140,9 +214,30 @@ class JdbcReportTable:
             yield connection
 
 
-def _execute(connection: Any, sql: str) -> None:
-    with closing(connection.createStatement()) as statement:
-        statement.executeUpdate(sql)
+def session_database_url(spark: SparkSession) -> str:
+    """The database that the session names or, in local mode only, one in the memory of its own process."""
+    if named_url := spark.conf.get(URL_SETTING, None):
+        return named_url
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"executors cannot see an in-process database; name one in {URL_SETTING}")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return "jdbc:derby:memory:tickloom;create=true"
+
+
+def _execute(connection: Any, *statements: str) -> None:
+    """Run statements as one transaction."""
+    connection.setAutoCommit(False)
+    try:
+        with closing(connection.createStatement()) as runner:
+            for statement in statements:
+                runner.executeUpdate(statement)
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.setAutoCommit(True)
 
 
 def _table_exists(connection: Any, table: str) -> bool:

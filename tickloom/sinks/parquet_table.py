@@ -15,6 +15,7 @@ from tickloom.storage import ScratchFolder, StoragePath, cached
 
 CONTRACT_BUCKETS = 8
 
+_BUCKETS = "_BUCKETS_"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -108,7 +109,12 @@ class KeyedTable(PartitionedTable):
 
     @classmethod
     def by_contract(cls, spark: SparkSession, path: str, schema: str, buckets: int = CONTRACT_BUCKETS) -> KeyedTable:
-        """A table in hash buckets of ``contract_id``. Keep ``buckets`` fixed once it has rows."""
+        """A table in hash buckets of ``contract_id``. It refuses to be opened with another number of them."""
+        root = StoragePath(spark, path)
+        if (marked := root.names(_BUCKETS)) not in ([], [f"{_BUCKETS}{buckets}"]):
+            raise ValueError(f"{path} has {marked[0].removeprefix(_BUCKETS)} buckets, not {buckets}")
+        if not marked:
+            (root / f"{_BUCKETS}{buckets}").touch()
         bucket = f"int(pmod(xxhash64(contract_id), {buckets}))"
         return cls(spark, path, f"{schema}, bucket INT", ["contract_id"], "bucket", bucket)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,13 @@ class Log(Protocol):
 
     @property
     def paced(self) -> bool:
-        """Whether the size of a micro-batch is limited. If not, a whole backlog is one batch."""
+        """Whether the size of a micro-batch is limited. If not, a whole backlog is one batch.
+
+        The limit is shared among shards by size and not by time, so a paced stream must not feed a watermark.
+        """
+
+    def unpaced(self) -> Log:
+        """The same log without the limit. A query may change between the two on one checkpoint."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The log as a streaming DataFrame."""
@@ -35,7 +41,7 @@ class Log(Protocol):
 class FileLog:
     """A file, or a folder in which new files keep landing.
 
-    Set ``max_files_per_batch`` only if older files hold earlier rows, as they do in a landing folder.
+    With ``max_files_per_batch``, files are taken oldest first, and bursts are detected in that order.
     """
 
     path: str
@@ -47,6 +53,9 @@ class FileLog:
     def paced(self) -> bool:
         return self.max_files_per_batch is not None
 
+    def unpaced(self) -> FileLog:
+        return replace(self, max_files_per_batch=None)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.file_format).schema(self.schema)
         if self.paced:
@@ -75,6 +84,9 @@ class KafkaLog:
     def paced(self) -> bool:
         return self.max_messages_per_batch is not None
 
+    def unpaced(self) -> KafkaLog:
+        return replace(self, max_messages_per_batch=None)
+
     def reader_options(self) -> dict[str, str]:
         """Connector options. The earliest offset applies to a first start; a checkpoint overrides it."""
         pace = {"maxOffsetsPerTrigger": str(self.max_messages_per_batch)} if self.paced else {}

@@ -22,6 +22,11 @@ BARS = (
     "max_price DOUBLE, sum_lots BIGINT, avg_spread DOUBLE, tick_cnt BIGINT, flash_cnt BIGINT"
 )
 
+BAR_PARTS = (
+    "contract_id STRING, session_f STRING, win_end TIMESTAMP, ts TIMESTAMP, min_price DOUBLE, max_price DOUBLE, "
+    "high_lots BIGINT, low_lots BIGINT, spread_sum DOUBLE, tick_cnt BIGINT, flash_cnt BIGINT"
+)
+
 ENRICHED_BARS = (
     f"{BARS}, commodity STRING, exchange_code STRING, currency STRING, lot_size_t DOUBLE, dict_ok BOOLEAN"
 )

@@ -112,6 +112,9 @@ class StoragePath:
     def touch(self) -> None:
         self._files.create(self._path).close()
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._files.setTimes(self._path, epoch_millis, -1)
+
     def move_to(self, target: StoragePath) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.location} to {target.location}")

@@ -9,7 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.session import default_settings
+from tickloom.session import default_settings, forced_settings
+from tickloom.storage import runs_in_one_process
 
 # Used where the session has no setting of its own. A backlog puts all of its bars into state at once,
 # so state is kept off the heap; sessions are merged before the shuffle, like any partial aggregate.
@@ -20,6 +21,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SEC = 1
 
 
@@ -29,10 +32,14 @@ class StreamRun:
 
     Without ``follow_every_sec`` the job works off what its logs hold now and stops. With it, the job
     looks for new input at that interval until it is stopped.
+
+    A checkpoint keeps the number of ``state_partitions`` that it began with. By default that is the session's
+    number of shuffle partitions or, in a local session that names none, one per core.
     """
 
     checkpoint: str
     follow_every_sec: int | None = None
+    state_partitions: int | None = None
 
     def part(self, name: str) -> StreamRun:
         """The run of one of a job's several queries."""
@@ -42,10 +49,13 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start calling ``handle(rows, batch_name)``. Only a replay of a batch repeats its name."""
+        # Spark switches adaptive execution off for a stateful query, but the work on its output needs it.
+        adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
         def named_batch(rows: DataFrame, batch_id: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, f"{query_id}-{batch_id}")
+            with forced_settings(rows.sparkSession, adaptive):
+                handle(rows, f"{query_id}-{batch_id}")
 
         return self._start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(named_batch))
 
@@ -59,9 +69,10 @@ class StreamRun:
         else:
             writer = writer.trigger(processingTime=f"{self.follow_every_sec} seconds")
         spark = stream.sparkSession
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        local = {_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if runs_in_one_process(spark) else {}
+        chosen = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
         # A query copies the session's settings when it starts, so the session can have its own back.
-        with default_settings(spark, {**_STREAM_DEFAULTS, **one_per_core}):
+        with default_settings(spark, {**_STREAM_DEFAULTS, **local}), forced_settings(spark, chosen):
             return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
 
