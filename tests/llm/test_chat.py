@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, table
-from tickloom.llm.chat import START, ChatTemplate, Role, format_conversations, loss_text, read_turns
+from tickloom.llm.chat import START, ChatTemplate, Role, check_order, format_conversations, loss_text, read_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -32,6 +32,12 @@ def test_the_state_machine_stops_at_the_first_turn_out_of_place(spark):
     assert tuples(formatted, "conv_id", "valid", "valid_turns") == expected
 
 
+def test_the_state_carries_from_one_block_of_turns_to_the_next(spark):
+    said = spark.range(400_000).selectExpr("id % 2 AS conv_id", "id DIV 2 - 5 AS turn")
+    said = said.selectExpr("*", "IF(pmod(turn, 2) = 1 OR (conv_id, turn) = (1L, 131072L), 'user', 'assistant') AS role")
+    assert tuples(check_order(said)) == [(0, True, 200_000), (1, False, 131_077)]
+
+
 def test_no_text_or_role_can_forge_a_marker(spark):
     chance = random.Random(0)
     scraps = [*ChatTemplate().control_strings, "\\", "\\\\", "<", "<<", "[", "/s>", "INST]", "\n", "$1", "😀"]

@@ -18,6 +18,7 @@ from tickloom.llm.corpus import or_empty
 START = "start"
 
 _STUCK = ""
+_TURNS_PER_BLOCK = 65_536
 _ESCAPE = "\\"
 
 
@@ -81,33 +82,56 @@ class ChatTemplate:
         return sorted({self.opening, *self.turn_openings, *closings, *self.other_role, *self.reserved} - {""})
 
 
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """For each row of ``conv_id``, ``turn``, ``role`` and ``text``, add its ``segments``: ``(text, loss)`` pairs.
+
+    A null role or text becomes empty and other columns are dropped. Nothing is shuffled, so repeated rows, null
+    ids, empty tables and conversations of any length pass through.
+    """
+    plain = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    return plain.withColumn("segments", _segments(F.col("role"), F.col("text"), template))
+
+
+def check_order(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per ``conv_id``: whether the state machine accepts its roles (``valid``), and how many in a row it took.
+
+    The machine runs over blocks of turn numbers, from every state at once, and the blocks' outcomes are then
+    chained. So the turns of a very long conversation never meet in one task.
+    """
+    moves = _map({state: _map(by_role) for state, by_role in template.transitions.items()})
+
+    def take_role(walk: Column, role: Column) -> Column:
+        return _advance(walk, F.try_element_at(F.try_element_at(moves, walk["state"]), role), F.lit(1))
+
+    def take_block(walk: Column, block: Column) -> Column:
+        outcome = F.try_element_at(F.map_from_arrays(F.lit(states), block["outcomes"]), walk["state"])
+        return _advance(walk, outcome["state"], outcome["steps"])
+
+    states, block = list(template.transitions), F.expr(f"turn DIV {_TURNS_PER_BLOCK}").alias("block")
+    blocks = turns.groupBy("conv_id", block).agg(_in_order("turn", or_empty("role").alias("role")).alias("turns"))
+    outcomes = F.array(*(F.aggregate("turns.role", _walk(F.lit(state), F.lit(0)), take_role) for state in states))
+    chained = F.aggregate(_in_order("block", outcomes.alias("outcomes")), _walk(F.lit(START), F.lit(0)), take_block)
+    walked = blocks.groupBy("conv_id").agg(chained.alias("walk"))
+    valid = F.col("walk.state").isin(*template.final_states)
+    return walked.select("conv_id", valid.alias("valid"), F.col("walk.steps").alias("valid_turns"))
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to one row per conversation.
+    """One row per conversation: all its ``segments``, their texts joined as ``formatted``, and ``check_order``.
 
-    ``segments`` holds ``(text, loss)`` pairs, and ``formatted`` is their texts joined. ``valid`` says whether
-    the state machine accepts the roles, and ``valid_turns`` how many it took before it met one out of place.
-    Invalid conversations are written in full all the same.
+    Invalid conversations are written in full all the same. Turns are ordered by ``turn`` with nulls last, then
+    by role and written text. A null role or text is empty, repeated rows are repeated turns, and rows without
+    ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
 
-    Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text is empty,
-    repeated rows are repeated turns, and rows without ``conv_id`` form one conversation. Other columns are
-    ignored, and no rows give no rows. A conversation is one value of the result, so it must fit in memory.
+    Here a conversation is one value, so it has to fit in memory. The two functions above have no such limit.
     """
-    role, text = or_empty("role"), or_empty("text")
-    order = (F.col("turn").isNull().alias("unnumbered"), "turn", role.alias("role"), text.alias("text"))
-    grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
-    written = F.flatten(F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template)))
-    walked = grouped.select(
-        "conv_id",
-        F.concat(F.array(_segment(F.lit(template.opening), False)), written).alias("segments"),
-        _walk(F.col("turns.role"), template).alias("walk"),
-    )
-    return walked.select(
-        "conv_id",
-        "segments",
-        F.array_join("segments.text", "").alias("formatted"),
-        F.col("walk.state").isin(*template.final_states).alias("valid"),
-        F.col("walk.steps").alias("valid_turns"),
-    )
+    written = F.flatten(_in_order("turn", "role", "segments")["segments"])
+    segments = F.concat(F.array(_segment(F.lit(template.opening), False)), written)
+    whole = format_turns(turns, template).groupBy("conv_id").agg(segments.alias("segments"))
+    verdicts = check_order(turns, template).withColumnRenamed("conv_id", "checked_id")
+    judged = whole.join(verdicts, F.col("conv_id").eqNullSafe(F.col("checked_id")))
+    formatted = F.array_join("segments.text", "").alias("formatted")
+    return judged.select("conv_id", "segments", formatted, "valid", "valid_turns")
 
 
 def read_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -135,15 +159,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _walk(roles: Column, template: ChatTemplate) -> Column:
-    """Run the state machine. A role without a transition leads to a state with no way out."""
-    table = _map({state: _map(moves) for state, moves in template.transitions.items()})
+def _in_order(number: str, *fields: Column | str) -> Column:
+    """An aggregate: the rows as structs, sorted by a number with nulls last and then by their fields."""
+    return F.sort_array(F.collect_list(F.struct(F.isnull(number).alias("unnumbered"), number, *fields)))
+
+
+def _walk(state: Column, steps: Column) -> Column:
+    return F.struct(state.alias("state"), steps.cast("long").alias("steps"))
 
-    def step(walk: Column, role: Column) -> Column:
-        state = F.coalesce(F.try_element_at(F.try_element_at(table, walk["state"]), role), F.lit(_STUCK))
-        return F.struct(state.alias("state"), (walk["steps"] + (state != _STUCK).cast("long")).alias("steps"))
 
-    return F.aggregate(roles, F.struct(F.lit(START).alias("state"), F.lit(0).cast("long").alias("steps")), step)
+def _advance(walk: Column, state: Column, steps: Column) -> Column:
+    """Move on to ``state``. If there is none, the walk ends in a state with no way out."""
+    return _walk(F.coalesce(state, F.lit(_STUCK)), walk["steps"] + F.when(state.isNull(), 0).otherwise(steps))
 
 
 def _map(entries: Mapping[str, Column | str]) -> Column:
