@@ -4,6 +4,7 @@ import json
 import math
 import statistics
 from datetime import date
+from itertools import product
 from random import Random
 
 import pytest
@@ -27,7 +28,7 @@ DISORDER = [tick(10), tick(89), tick(20), tick(90), tick(30, price=104.0, volume
 
 def test_every_running_version_is_the_report_of_the_bars_so_far(spark, as_if_large):
     random = Random(0)
-    bars = [(minute, name, random.choice([0, 1, 2, 5, 40]), random.random() < 0.3) for minute in range(60) for name in "AB"]
+    bars = [(*key, random.choice([0, 1, 2, 5, 40]), random.random() < 0.3) for key in product(range(60), "AB")]
     ticks = [tick(60 * minute, name, flash_crash=flash) for minute, name, _, flash in bars]
     ticks += [tick(60 * minute + 1, name, price=100.0 + width) for minute, name, width, _ in bars]
     changes = changes_frame(spark, [put(0), put(0, "B")])
@@ -148,4 +149,5 @@ def test_a_published_bar_may_end_in_the_year_10000(spark):
     prices = {"min_price": 1, "max_price": 1, "avg_spread": 0}
     bar = {"contractId": "A", "session_f": "MAIN", **prices, "sum_lots": 1, "tick_cnt": 1, "flash_cnt": 0}
     payloads = [json.dumps({**bar, "win_start": 0, "win_end": end}) for end in (253_402_300_800_000, 2**63 - 1)]
-    assert tuples(bars_from_messages(messages_frame(spark, payloads)), "unix_millis(win_end)") == [(253_402_300_800_000,)]
+    bars = bars_from_messages(messages_frame(spark, payloads))
+    assert tuples(bars, "unix_millis(win_end)") == [(253_402_300_800_000,)]

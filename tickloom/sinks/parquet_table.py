@@ -101,22 +101,21 @@ class KeyedTable(PartitionedTable):
         key: Sequence[str],
         partition: str,
         derived_from: str | None = None,
+        layout_marker: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema, partition, derived_from)
         self.key = list(key)
+        self._layout_marker = layout_marker
         self._staging = self.root / "_staging"
         self._commits = self.root / "_commits"
 
     @classmethod
     def by_contract(cls, spark: SparkSession, path: str, schema: str, buckets: int = CONTRACT_BUCKETS) -> KeyedTable:
         """A table in hash buckets of ``contract_id``. It refuses to be opened with another number of them."""
-        root = StoragePath(spark, path)
-        if (marked := root.names(_BUCKETS)) not in ([], [f"{_BUCKETS}{buckets}"]):
+        if (marked := StoragePath(spark, path).names(_BUCKETS)) not in ([], [f"{_BUCKETS}{buckets}"]):
             raise ValueError(f"{path} has {marked[0].removeprefix(_BUCKETS)} buckets, not {buckets}")
-        if not marked:
-            (root / f"{_BUCKETS}{buckets}").touch()
         bucket = f"int(pmod(xxhash64(contract_id), {buckets}))"
-        return cls(spark, path, f"{schema}, bucket INT", ["contract_id"], "bucket", bucket)
+        return cls(spark, path, f"{schema}, bucket INT", ["contract_id"], "bucket", bucket, f"{_BUCKETS}{buckets}")
 
     def upsert(self, rows: DataFrame, commit_id: str | None = None) -> None:
         """Replace the stored rows that share a key with ``rows``, and insert the rest."""
@@ -147,6 +146,8 @@ class KeyedTable(PartitionedTable):
         """Make ``rows`` the whole content of their partitions, all of them or none."""
         staged = ScratchFolder(self._staging, prefix=f"{commit_id}." if commit_id else "")
         self._writer(rows).parquet(staged.location)
+        if self._layout_marker:
+            (self.root / self._layout_marker).touch()
         (staged / _READY).touch()
         self._publish(staged.name)
         staged.remove()
