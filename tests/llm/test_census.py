@@ -30,8 +30,9 @@ def test_records_reach_their_address_unchanged(batches):
 
 @settings(deadline=None)
 @given(RECORDS)
-def test_a_sort_key_orders_rows_like_tuples(records):
-    ranks = arrays.dense_ranks(arrays.sort_key(*columns(records)))
+def test_rows_are_sorted_like_tuples(records):
+    assert arrays.sort_order(*columns(records)).tolist() == sorted(range(len(records)), key=records.__getitem__)
+    ranks = arrays.dense_ranks(*columns(records))
     assert ranks.tolist() == [sorted(set(records)).index(record) for record in records]
 
 

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 PIECE_BYTES = 2 << 20
+CACHED_ITEMS = 1 << 15
 
 # Odd multipliers of the SplitMix64 generator.
 _SPREAD, _STIR, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
@@ -115,35 +116,48 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def unsort(values: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Put values that follow an ``argsort`` order back into the order of its input."""
+    """Put values that follow a ``sort_order`` back into the order of its input."""
     restored = np.empty_like(values)
     restored[order] = values
     return restored
 
 
-def dense_ranks(values: np.ndarray) -> np.ndarray:
-    """For each value, the number of distinct smaller ones."""
-    order = np.argsort(values)
-    return unsort(np.cumsum(changes(values[order])) - 1, order)
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order that sorts rows of integers, first column first.
 
-
-def sort_key(*columns: np.ndarray) -> np.ndarray:
-    """One integer per row that compares exactly as the row's integers do, first column first."""
-    key, bits = _from_zero(columns[0])
-    for column, width in map(_from_zero, columns[1:]):
-        if bits + width > 63:
-            key, bits = _from_zero(dense_ranks(key))
-        if bits + width > 63:
-            column, width = _from_zero(dense_ranks(column))
-        key, bits = key << np.uint64(width) | column, bits + width
-    return key
-
-
-def _from_zero(column: np.ndarray) -> tuple[np.ndarray, int]:
-    above_least = column.astype(np.uint64)
-    if len(column):
-        above_least -= column.min().astype(np.uint64)
-    return above_least, int(above_least.max(initial=0)).bit_length()
+    Sorting plain values is several times faster than sorting indexes. So the rows' bits are sorted in digits,
+    least significant first, that leave room for the index in the same 64 bits.
+    """
+    index_bits = len(columns[0]).bit_length()
+    index, order = np.arange(len(columns[0]), dtype=np.uint64), None
+    for digit in _digits(columns, 64 - index_bits):
+        packed = (digit if order is None else digit[order]) << np.uint64(index_bits)
+        packed |= index
+        packed.sort()
+        packed &= np.uint64(2**index_bits - 1)
+        order = packed.view(np.int64) if order is None else order[packed.view(np.int64)]
+    return index.view(np.int64) if order is None else order
+
+
+def dense_ranks(*columns: np.ndarray) -> np.ndarray:
+    """For each row of integers, the number of distinct smaller rows."""
+    order = sort_order(*columns)
+    return unsort(np.cumsum(changes(*(column[order] for column in columns))) - 1, order)
+
+
+def _digits(columns: tuple[np.ndarray, ...], digit_bits: int) -> Iterator[np.ndarray]:
+    """The bits in which rows differ, from the last column on. Bits beyond ``digit_bits`` are to be ignored."""
+    digit, filled = np.uint64(0), 0
+    for column in reversed(columns if len(columns[0]) else ()):
+        least = column.min()
+        rest, width = column.astype(np.uint64) - least.astype(np.uint64), (int(column.max()) - int(least)).bit_length()
+        while filled + width >= digit_bits:
+            yield digit | rest << np.uint64(filled)
+            taken = digit_bits - filled
+            digit, filled, rest, width = np.uint64(0), 0, rest >> np.uint64(taken), width - taken
+        digit, filled = digit | rest << np.uint64(filled) if filled else rest, filled + width
+    if filled:
+        yield digit
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
@@ -160,25 +174,22 @@ def hash_pairs(left: np.ndarray, right: np.ndarray | np.uint64) -> np.ndarray:
     return scramble(left * _STEP + right)
 
 
-def window_hashes(hashes: np.ndarray, length: int, known: int = 1) -> np.ndarray:
-    """From a hash of the ``known`` items at each position to one of ``length`` items, by doubling.
+def window_hashes(items: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of the ``length`` bytes or hashes at each position; 0 where the items end too soon.
 
-    Windows that run over the end get meaningless values.
+    The high bits are the good ones. The sums are made in runs short enough to stay in the processor's cache.
     """
-    while known < length:
-        step = min(known, length - known)
-        hashes, known = hash_pairs(hashes, np.roll(hashes, -step)), known + step
+    hashes, run = np.zeros(len(items), np.uint64), min(len(items), CACHED_ITEMS + length - 1)
+    powers, inverses = (np.full(run, base, np.uint64).cumprod() for base in (_STEP, pow(int(_STEP), -1, 2**64)))
+    sums = np.zeros(run + 1, np.uint64)
+    for start in range(0, len(items) - length + 1, CACHED_ITEMS):
+        part = items[start : start + run]
+        np.cumsum(part * powers[: len(part)], out=sums[1 : len(part) + 1])
+        count = len(part) - length + 1
+        np.multiply(sums[length : length + count] - sums[:count], inverses[:count], out=hashes[start : start + count])
     return hashes
 
 
-def byte_window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """``window_hashes`` for bytes, starting from up to eight at a time."""
-    known = min(length, 8)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    leading = np.ndarray(len(data), "<u8", padded, strides=1) & np.uint64(256**known - 1)
-    return window_hashes(scramble(leading), length, known)
-
-
 def is_space(data: np.ndarray) -> np.ndarray:
     """For each byte, whether it is ASCII white space."""
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)

@@ -59,7 +59,7 @@ def select(rows: DataFrame, draw: Draw, fields: Sequence[str], judge: Judge, exp
 
 def occurs_again(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Chooses every record whose key another record has too, and about one in a million others."""
-    order = np.argsort(keys)
+    order = arrays.sort_order(keys)
     first = arrays.changes(keys[order])
     return arrays.unsort(~(first & np.roll(first, -1)), order), arrays.unsort(first | np.roll(first, 1), order)
 
@@ -68,7 +68,7 @@ def occurs_in_earlier_document(
     keys: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray, *others: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Chooses the records whose key and 64-bit check a record with a smaller document id has too."""
-    order = np.argsort(arrays.sort_key(keys, checks, doc_ids))
+    order = arrays.sort_order(keys, checks, doc_ids)
     first, doc_ids = arrays.changes(keys[order], checks[order]), doc_ids[order]
     later = arrays.unsort(doc_ids > doc_ids[first][np.cumsum(first) - 1], order)
     return later, ~later

@@ -25,7 +25,11 @@ from tickloom.llm.scratch import Scratch
 MOST_BUCKETS = 16_384
 
 Columns = Sequence[np.ndarray]
+# Records to be sorted, after a *lead* for each: one integer that orders them wherever it differs.
+Drawn = tuple[np.ndarray, Columns]
 
+# Records here have many fields, so a bucket takes so many times fewer of them than of plain hashes.
+_RECORD_WEIGHT = 4
 _SAMPLES_PER_BUCKET = 32
 # Each bucket owns ranks for so many times its expected size.
 _RANK_HEADROOM = 12
@@ -62,14 +66,15 @@ def visit_in_order(
     ``describe(row, symbols)`` gives the positions of a block's wanted suffixes, which must be at least ``depth``
     long, and any further columns. ``visit`` gets those columns in suffix order and returns the result's parcels.
     """
+    bits = text.bits
 
-    def draw(row: pa.Table) -> Columns:
+    def draw(row: pa.Table) -> Drawn:
         symbols, ranks = _symbols_and_ranks(row)
         at, *described = describe(row, symbols)
-        return [*_merge_records(symbols, ranks, at), *described]
+        return _leads(symbols, bits, depth)[at], [*_merge_records(symbols, ranks, at), *described]
 
     def answer(first_rank: int, places: np.ndarray, records: Columns) -> list[pa.RecordBatch]:
-        order = np.argsort(places)
+        order = arrays.sort_order(places)
         return visit(*(column[order] for column in records[5:-1]))
 
     return _sample_sort(_with_sample_ranks(text, depth, scratch), text.size, draw, _merge_places, answer)
@@ -95,15 +100,16 @@ def _name_sample(text: Text, scratch: Scratch) -> Text:
     """The names of the triples at 1 modulo 3, followed in each block by the names of those at 2."""
     size, bits = math.ceil(text.size * 2 / 3), text.bits
 
-    def draw(row: pa.Table) -> Columns:
+    def draw(row: pa.Table) -> Drawn:
         first, second, third = parcels.unpack(row)
         next_first, next_second = np.append(first[1:], 0), np.append(second[1:], 0)
         halves = ((second, third), (third, next_first), (next_first, next_second))
-        return [np.arange(2 * len(first)), *map(np.concatenate, halves)]
+        triples = list(map(np.concatenate, halves))
+        return triples[0], [np.arange(2 * len(first)), *triples]
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            _, first, second, third = draw(row)
+            _, (_, first, second, third) = draw(row)
             yield block(_number(row), (first << bits | second) << bits | third)
 
     def assemble(answers: pa.Table) -> pa.Table:
@@ -118,17 +124,19 @@ def _name_sample(text: Text, scratch: Scratch) -> Text:
 
 def _suffix_ranks(text: Text, depth: int, scratch: Scratch) -> DataFrame:
     """Parcels of position and rank, addressed to their blocks, for all suffixes that are ``depth`` long."""
+    bits = text.bits
 
-    def draw_tuples(row: pa.Table) -> Columns:
+    def draw_tuples(row: pa.Table) -> Drawn:
         symbols = np.column_stack(parcels.unpack(row)).ravel()
         at = np.arange(max(len(symbols) - depth + 1, 0))
         # Breaking ties at random lets the levels above split a crowd of equal suffixes over many buckets.
         lots = np.random.default_rng(_number(row)).integers(0, 1 << 16, len(at))
-        return [at, *(symbols[at + step] for step in range(depth)), lots]
+        return symbols[at], [at, *(symbols[at + step] for step in range(depth)), lots]
 
-    def draw_suffixes(row: pa.Table) -> Columns:
+    def draw_suffixes(row: pa.Table) -> Drawn:
         symbols, ranks = _symbols_and_ranks(row)
-        return _merge_records(symbols, ranks, np.arange(max(len(symbols) - depth - _OVERHANG + 1, 0)))
+        at = np.arange(max(len(symbols) - depth - _OVERHANG + 1, 0))
+        return _leads(symbols, bits, depth)[at], _merge_records(symbols, ranks, at)
 
     if depth <= _DEPTH_SORTED_DIRECTLY:
         return _sample_sort(text.blocks, text.size, draw_tuples, _tuple_places, _send_ranks_home)
@@ -141,6 +149,15 @@ def _symbols_and_ranks(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(triples).ravel(), np.column_stack([at_one, at_two]).ravel()
 
 
+def _leads(symbols: np.ndarray, bits: int, depth: int) -> np.ndarray:
+    """The first symbols of each suffix in one integer: as many as fit, but no more than ``depth``."""
+    leads, known, wanted = symbols, 1, min(63 // bits, depth)
+    while known < wanted:
+        step = min(known, wanted - known)
+        leads, known = leads[:-step] << step * bits | leads[step:], known + step
+    return leads
+
+
 def _merge_records(symbols: np.ndarray, sample_ranks: np.ndarray, at: np.ndarray) -> Columns:
     """Per suffix: its position, first two symbols, and the ranks of the first two sample suffixes inside it."""
     sample_at = at * 2 // 3
@@ -154,14 +171,14 @@ def _merge_places(records: Columns) -> np.ndarray:
     comparisons = {(1, 2): [near], (0, 1): [first, np.where(residue, far, near)], (2, 0): [first, second, far]}
     for (own, other), columns in comparisons.items():
         pair = np.flatnonzero((residue == own) | (residue == other))
-        merged = pair[np.argsort(arrays.sort_key(*(column[pair] for column in columns)))]
+        merged = pair[arrays.sort_order(*(column[pair] for column in columns))]
         is_own = residue[merged] == own
         places[merged] += np.where(is_own, np.arange(len(merged)), np.cumsum(is_own))
     return places
 
 
 def _tuple_places(records: Columns) -> np.ndarray:
-    return arrays.dense_ranks(arrays.sort_key(*records[1:]))
+    return arrays.dense_ranks(*records[1:])
 
 
 def _send_ranks_home(first_rank: int, places: np.ndarray, records: Columns) -> list[pa.RecordBatch]:
@@ -171,7 +188,7 @@ def _send_ranks_home(first_rank: int, places: np.ndarray, records: Columns) -> l
 def _sample_sort(
     blocks: DataFrame,
     size: int,
-    draw: Callable[[pa.Table], Columns],
+    draw: Callable[[pa.Table], Drawn],
     place: Callable[[Columns], np.ndarray],
     answer: Callable[[int, np.ndarray, Columns], list[pa.RecordBatch]],
 ) -> DataFrame:
@@ -181,18 +198,17 @@ def _sample_sort(
     places, and the records with their block as a last column. Records that tie with a splitter need no
     sorting, so they have a bucket of their own that is spread over many tasks.
     """
-    bucket_cnt = min(math.ceil(size / census.bucket_records(blocks)), MOST_BUCKETS)
+    bucket_cnt = min(math.ceil(size * _RECORD_WEIGHT / census.bucket_records(blocks)), MOST_BUCKETS)
     splitters = _splitters(blocks, draw, place, bucket_cnt, size) if bucket_cnt > 1 else None
     ranks_per_bucket = _RANK_HEADROOM * (size // bucket_cnt + _TIE_SPREAD)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            records, number, addresses = draw(row), _number(row), 0
+            (leads, records), number, addresses = draw(row), _number(row), 0
             if splitters:
-                cuts, places = np.split(place(list(map(np.concatenate, zip(splitters, records)))), [len(splitters[0])])
-                below, up_to = (np.searchsorted(np.sort(cuts), places, side) for side in ("left", "right"))
-                addresses = (below + up_to) * _TIE_SPREAD + (below < up_to) * (number % (_TIE_SPREAD - 1))
-            yield parcels.pack(addresses, [*records, np.full(len(records[0]), number)])
+                buckets = _buckets(leads, records, *splitters, place)
+                addresses = buckets * _TIE_SPREAD + (buckets & 1) * (number % (_TIE_SPREAD - 1))
+            yield parcels.pack(addresses, [*records, number])
 
     def sort(address: tuple, bucket: pa.Table) -> pa.Table:
         records = parcels.unpack(bucket)
@@ -205,24 +221,35 @@ def _sample_sort(
 
 
 def _splitters(
-    blocks: DataFrame, draw: Callable[[pa.Table], Columns], place: Callable, bucket_cnt: int, size: int
-) -> Columns | None:
+    blocks: DataFrame, draw: Callable[[pa.Table], Drawn], place: Callable, bucket_cnt: int, size: int
+) -> Drawn | None:
     """Evenly spaced records of a random sample, whose size depends only on the bounded number of buckets."""
     rate = min(_SAMPLES_PER_BUCKET * bucket_cnt / size, 1)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            records, random = draw(row), np.random.default_rng([_number(row), 1])
-            picked = random.choice(len(records[0]), random.binomial(len(records[0]), rate), replace=False)
-            yield parcels.pack(0, [column[picked] for column in records])
+            (leads, records), random = draw(row), np.random.default_rng([_number(row), 1])
+            picked = random.choice(len(leads), random.binomial(len(leads), rate), replace=False)
+            yield parcels.pack(0, [column[picked] for column in (leads, *records)])
 
     sampled = blocks.mapInArrow(sample, parcels.SCHEMA).toArrow()
-    if not len(sampled):
+    if sampled["record_cnt"].to_numpy().sum() <= _SAMPLES_PER_BUCKET:
         return None
-    records = parcels.unpack(sampled)
+    leads, *records = parcels.unpack(sampled)
     places = place(records)
-    spaced = np.argsort(places)[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]
-    return [column[spaced[arrays.changes(places[spaced])]] for column in records]
+    spaced = arrays.sort_order(places)[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]
+    spaced = spaced[arrays.changes(places[spaced])]
+    return leads[spaced], [column[spaced] for column in records]
+
+
+def _buckets(leads: np.ndarray, records: Columns, cuts: np.ndarray, splitters: Columns, place: Callable) -> np.ndarray:
+    """For each record, twice the number of splitters below it, plus one if it ties with the next."""
+    below = np.searchsorted(cuts, leads)
+    buckets, close = 2 * below, np.flatnonzero(cuts.take(below, mode="clip") == leads)
+    places = place([np.concatenate([own, column[close]]) for own, column in zip(splitters, records)])
+    cuts, places = np.sort(places[: len(cuts)]), places[len(cuts) :]
+    buckets[close] = np.searchsorted(cuts, places, "left") + np.searchsorted(cuts, places, "right")
+    return buckets
 
 
 def _in_place(answers: pa.Table, length: int) -> np.ndarray:

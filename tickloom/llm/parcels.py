@@ -17,17 +17,20 @@ from tickloom.llm import arrays
 SCHEMA = "address long, record_cnt long, widths binary, bases binary, records binary"
 
 
-def pack(addresses: np.ndarray | int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One parcel per address, with its records in their given order."""
+def pack(addresses: np.ndarray | int, columns: Sequence[np.ndarray | int]) -> pa.RecordBatch:
+    """One parcel per address, with its records in their given order. Any column but the first may be a constant."""
     order, bounds, addresses = _by_address(addresses, len(columns[0]))
     counts, bases, fields = np.diff(bounds), [], []
     for column in columns:
-        values = column[order].astype(np.int64)
-        bases.append(np.minimum.reduceat(values, bounds[:-1]))
-        values -= np.repeat(bases[-1], counts)
-        width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-        fields.append(values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width])
-    widths = bytes(field.shape[1] for field in fields)
+        values = column[order].astype(np.int64, copy=False) if np.ndim(column) else np.full(len(counts), column)
+        bases.append(np.minimum.reduceat(values, bounds[:-1]) if np.ndim(column) else values)
+        fields.append((values - np.repeat(bases[-1], counts if np.ndim(column) else 1)).view(np.uint64))
+    widths = bytes((int(field.max(initial=0)).bit_length() + 7) // 8 for field in fields)
+    records, offset = np.empty((bounds[-1], sum(widths)), np.uint8), 0
+    for field, width in zip(fields, widths):
+        for size in (size for size in (8, 4, 2, 1) if width & size):
+            records[:, offset : offset + size].view(f"<u{size}")[:, 0] = field >> np.uint64(8 * (width & -2 * size))
+            offset += size
     base_bytes = np.column_stack(bases).astype("<i8").view(np.uint8)
     return pa.record_batch(
         {
@@ -35,7 +38,7 @@ def pack(addresses: np.ndarray | int, columns: Sequence[np.ndarray]) -> pa.Recor
             "record_cnt": counts,
             "widths": pa.repeat(widths, len(counts)),
             "bases": arrays.binary_array(base_bytes.ravel(), np.arange(len(bounds)) * 8 * len(columns)),
-            "records": arrays.binary_array(np.hstack(fields).ravel(), bounds * sum(widths)),
+            "records": arrays.binary_array(records.ravel(), bounds * sum(widths)),
         }
     )
 
@@ -52,8 +55,7 @@ def _by_address(addresses: np.ndarray | int, count: int) -> tuple[np.ndarray | s
     if np.ndim(addresses) == 0 or count == 0:
         bounds = np.unique([0, count])
         return slice(None), bounds, np.full(len(bounds) - 1, addresses, np.int64)
-    above_least = addresses - addresses.min()
-    order = np.argsort(above_least.astype(np.min_scalar_type(above_least.max())), kind="stable")
+    order = arrays.sort_order(addresses)
     firsts = np.flatnonzero(arrays.changes(addresses[order]))
     return order, np.append(firsts, count), addresses[order[firsts]].astype(np.int64)
 

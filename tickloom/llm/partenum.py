@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +47,11 @@ class PartEnum:
         padded = np.zeros(bounds[-1], np.uint64)
         padded[arrays.ranges(bounds[:-1], counts)] = words.hashes()
         fits = arrays.window_fits(bounds, self.shingle_words)
-        shingles, row = arrays.window_hashes(padded, self.shingle_words)[fits], arrays.owners(bounds)[fits]
-        shingles = shingles[np.argsort(arrays.sort_key(row, shingles))]
+        shingles = arrays.scramble(arrays.window_hashes(padded, self.shingle_words)[fits])
+        shingle_bounds = arrays.bounds_of(np.maximum(np.diff(bounds) - self.shingle_words + 1, 0))
+        for start, end in pairwise(shingle_bounds.tolist()):
+            shingles[start:end].sort()
+        row = arrays.owners(shingle_bounds)
         distinct = arrays.changes(row, shingles)
         return shingles[distinct], np.searchsorted(row[distinct], np.arange(len(bounds)))
 

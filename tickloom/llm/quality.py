@@ -131,15 +131,14 @@ def _count_lines(words: arrays.Words, bounds: np.ndarray) -> tuple[np.ndarray, n
     starts, ends = starts[has_word], ends[has_word]
     line_bounds = np.searchsorted(starts, bounds)
     codes = arrays.number_slices(words.data, starts, ends).indices.to_numpy()
-    by_text = np.sort(arrays.sort_key(arrays.owners(line_bounds), codes))
+    by_text = np.sort(arrays.dense_ranks(arrays.owners(line_bounds), codes))
     return np.diff(line_bounds), arrays.count_within(~arrays.changes(by_text), line_bounds)
 
 
 def _count_repeat_words(words: arrays.Words) -> np.ndarray:
     """Per text: words inside a window that the text holds more than once."""
     codes, starts = words.codes(), np.flatnonzero(arrays.window_fits(words.bounds, _REPEAT_WINDOW))
-    keys = arrays.sort_key(arrays.owners(words.bounds)[starts], *(codes[starts + at] for at in range(_REPEAT_WINDOW)))
-    order = np.argsort(keys)
-    first = arrays.changes(keys[order])
-    repeated = starts[order[~(first & np.roll(first, -1))]]
+    windows = (codes[starts + at] for at in range(_REPEAT_WINDOW))
+    names = arrays.dense_ranks(arrays.owners(words.bounds)[starts], *windows)
+    repeated = starts[np.bincount(names)[names] > 1]
     return arrays.count_within(arrays.covered(repeated, repeated + _REPEAT_WINDOW, len(codes)), words.bounds)

@@ -77,7 +77,7 @@ def high_level_symbols(words: arrays.Words, window_words: int, seed: int) -> rep
     # The texts were recompressed end to end; a symbol whose context lies in one text is that text's own.
     row = arrays.owner_of(begin, words.bounds)
     interior = np.flatnonzero((end <= words.bounds[row + 1]) & (end - begin <= window_words))
-    kept = interior[np.argsort(row[interior], kind="stable")]
+    kept = interior[arrays.sort_order(row[interior])]
     numbers = np.arange(len(kept))
     return repeats.Landmarks(name[kept], np.zeros_like(kept), row[kept], numbers, end[kept] - window_words, begin[kept])
 
@@ -115,5 +115,7 @@ def _whole_windows(words: arrays.Words, window_words: int) -> repeats.Landmarks:
     starts = np.flatnonzero(arrays.window_fits(words.bounds, window_words))
     hashes, checks = (arrays.window_hashes(words.hashes(seed), window_words)[starts] for seed in (0, 1))
     row = arrays.owner_of(starts, words.bounds)
-    _, distinct, landmark = np.unique(arrays.sort_key(row, hashes), return_index=True, return_inverse=True)
-    return repeats.Landmarks(hashes[distinct], checks[distinct], row[distinct], landmark, starts, starts)
+    order = arrays.sort_order(row, hashes)
+    is_new = arrays.changes(row[order], hashes[order], checks[order])
+    distinct, landmark = order[is_new], arrays.unsort(np.cumsum(is_new) - 1, order)
+    return repeats.Landmarks(arrays.scramble(hashes[distinct]), checks[distinct], row[distinct], landmark, starts, starts)

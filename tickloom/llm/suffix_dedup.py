@@ -18,15 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import extend, named, project
-from tickloom.llm import arrays, census, difference_cover, parcels, repeats
+from tickloom.llm import arrays, census, difference_cover, graph, parcels, repeats
 from tickloom.llm.corpus import total_bytes
 from tickloom.llm.scratch import Scratch, stored
-from tickloom.operators.components import connected_components
 from tickloom.operators.joins import join_skewed
 
 _NODE = "xxhash64(doc_id, start)"
 _BORDER = -1
-_POSITION_BITS = np.uint64(32)
 
 
 def remove_repeated_bytes(
@@ -64,19 +62,29 @@ def remove_repeated_bytes(
 
 def minimizers(text: arrays.Bytes, length: int, choices: int) -> repeats.Landmarks:
     """For each string of ``length`` bytes, the one with the least hash among its ``choices`` longest substrings."""
-    hashes = arrays.byte_window_hashes(text.data, length - choices + 1)
-    least, known = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), 1
-    while known < choices:
-        step = min(known, choices - known)
-        least, known = np.minimum(least[:-step], least[step:]), known + step
-    starts = np.flatnonzero(arrays.window_fits(text.bounds, length))
-    least = least[starts]
-    is_new = arrays.changes(least)
-    first, last = starts[is_new], starts[np.roll(is_new, -1)]
-    found, row = arrays.scramble(hashes[least[is_new].astype(np.uint32)]), arrays.owner_of(first, text.bounds)
+    hashes = arrays.window_hashes(text.data, length - choices + 1)
+    places = np.empty(len(hashes), np.int32)
+    for start in range(0, len(hashes) - length + 1, arrays.CACHED_ITEMS):
+        least = _places_of_least(hashes[start : start + arrays.CACHED_ITEMS + choices - 1], choices)
+        places[start : start + len(least)] = least + start
+    fits, is_new = arrays.window_fits(text.bounds, length), arrays.changes(places)
+    is_new |= arrays.changes(fits)
+    first, last = np.flatnonzero(fits & is_new), np.flatnonzero(fits & np.roll(is_new, -1))
+    found, row = arrays.scramble(hashes[places[first]]), arrays.owner_of(first, text.bounds)
     return repeats.Landmarks(found, np.zeros_like(row), row, np.arange(len(row)), first, last)
 
 
+def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` neighbouring hashes, the place of the leftmost one whose leading bits are least."""
+    place_mask = np.uint32(2 ** (arrays.CACHED_ITEMS + width).bit_length() - 1)
+    leading = (hashes >> np.uint64(32)).astype(np.uint32) & ~place_mask
+    least, known = leading | np.arange(len(hashes), dtype=np.uint32), 1
+    while known < width:
+        step = min(known, width - known)
+        least, known = np.minimum(least[:-step], least[step:]), known + step
+    return least & place_mask
+
+
 def _in_sections(documents: DataFrame, length: int) -> DataFrame:
     """Cut long documents into overlapping sections, so that each string lies in exactly one."""
     step = census.bucket_records(documents)
@@ -99,7 +107,7 @@ def _waves(stretches: DataFrame, count: int, length: int, scratch: Scratch) -> l
     holders = scratch.table(census.select(nodes, draw, ["a"], census.occurs_again, expected))
     links = join_skewed(holders, holders.groupBy("key").agg(*named(b="min(a)")), ["key"]).select("a", "b")
     links = scratch.table(links.distinct())
-    labelled = nodes.join(connected_components(links), "node", "left")
+    labelled = nodes.join(graph.components(links), "node", "left")
     labelled = scratch.table(extend(labelled, wave=f"pmod(xxhash64(coalesce(component, node)), {count})"))
     scratch.drop(stretches, holders, links)
     return [labelled.where(f"wave = {wave}") for (wave,) in labelled.select("wave").distinct().collect()]
@@ -119,7 +127,7 @@ def _later_occurrences(stretches: DataFrame, length: int, scratch: Scratch) -> D
         doc_id, start, end = (field.to_numpy() for field in row["origins"][0].values.flatten())
         bounds = arrays.bounds_of(end - start)
         at = np.flatnonzero(arrays.window_fits(bounds, length))
-        prefixes, stretch = arrays.byte_window_hashes(symbols.astype(np.uint8), length)[at], arrays.owners(bounds)[at]
+        prefixes, stretch = arrays.window_hashes(symbols.astype(np.uint8), length)[at], arrays.owners(bounds)[at]
         return [at, prefixes, doc_id[stretch], at + (start - bounds[:-1])[stretch]]
 
     def compare_neighbours(prefixes: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> list[pa.RecordBatch]:
@@ -139,7 +147,7 @@ def _later_occurrences(stretches: DataFrame, length: int, scratch: Scratch) -> D
 
     def to_spans(address: tuple, delivered: pa.Table) -> pa.Table:
         *prefixes, doc_id, start = parcels.unpack(delivered)
-        order = np.argsort(arrays.sort_key(*prefixes, doc_id, start))
+        order = arrays.sort_order(*prefixes, doc_id, start)
         if address[0].as_py() == _BORDER:
             order = order[_later_in_group(prefixes[0][order], doc_id[order], start[order])[1]]
         doc_id, start = doc_id[order], start[order]
@@ -155,6 +163,7 @@ def _later_in_group(prefixes: np.ndarray, doc_id: np.ndarray, start: np.ndarray)
     Prefixes are compared by a 64-bit hash. As each is compared only with its neighbour in the suffix array,
     the chance of a false match grows with the number of suffixes and not with its square.
     """
-    is_first, position = arrays.changes(prefixes), arrays.sort_key(doc_id, start)
-    group = np.cumsum(is_first) - 1
-    return group, position > np.minimum.reduceat(position, np.flatnonzero(is_first))[group]
+    is_first = arrays.changes(prefixes)
+    group, firsts = np.cumsum(is_first) - 1, np.flatnonzero(is_first)
+    start = np.where(doc_id == np.minimum.reduceat(doc_id, firsts)[group], start, np.iinfo(np.int64).max)
+    return group, start > np.minimum.reduceat(start, firsts)[group]
