@@ -1,7 +1,10 @@
-"""Settings under which tiny corpora take the paths meant for huge ones."""
+"""Vocabularies, and settings under which tiny corpora take the paths meant for huge ones."""
+
+import os
 
 import pytest
 
+from tickloom.llm.bpe import FOLDER_VARIABLE
 from tickloom.llm.census import BUCKET_RECORDS_SETTING
 from tickloom.session import default_settings
 
@@ -10,3 +13,10 @@ from tickloom.session import default_settings
 def small_buckets(spark, as_if_large):
     with default_settings(spark, {BUCKET_RECORDS_SETTING: "4000"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def vocabularies():
+    if FOLDER_VARIABLE not in os.environ:
+        pytest.skip(f"{FOLDER_VARIABLE} does not name a folder of vocabularies")
+    return os.environ[FOLDER_VARIABLE]

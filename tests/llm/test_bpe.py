@@ -21,8 +21,8 @@ TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=12).ma
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
-def both(request):
-    path = vocabulary_file(request.param)
+def both(request, vocabularies):
+    path = vocabulary_file(request.param, vocabularies)
     return Vocabulary.load(path), Tokenizer.from_file(str(path))
 
 
@@ -64,8 +64,8 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(both):
     assert decoded.to_pylist() == [tokenizer.decode([64, 127]), "", ""]
 
 
-def test_a_vocabulary_that_needs_more_than_merges_is_refused(tmp_path):
-    content = json.loads(vocabulary_file("word_bpe_49k.json").read_text(encoding="utf-8"))
+def test_a_vocabulary_that_needs_more_than_merges_is_refused(tmp_path, vocabularies):
+    content = json.loads(vocabulary_file("word_bpe_49k.json", vocabularies).read_text(encoding="utf-8"))
     content["model"]["dropout"] = 0.1
     (tmp_path / "random.json").write_text(json.dumps(content))
     with pytest.raises(ValueError, match="dropout"):

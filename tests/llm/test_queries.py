@@ -18,6 +18,10 @@ from tickloom.llm.corpus import read_corpus
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def by_id(path, *columns):
+    return dict(sorted(zip(*pq.read_table(path, columns=list(columns)).to_pydict().values())))
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return f"{data_root}/sf0.001"
@@ -25,12 +29,12 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def texts(folder):
-    return dict(sorted((row["doc_id"], row["text"]) for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()))
+    return by_id(f"{folder}/documents.parquet", "doc_id", "text")
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return Tokenizer.from_file(str(vocabulary_file(queries.VOCABULARY_NAME)))
+def tokenizer(vocabularies):
+    return Tokenizer.from_file(str(vocabulary_file(queries.VOCABULARY_NAME, vocabularies)))
 
 
 def test_near_duplicate_groups(spark, folder, texts):
@@ -66,7 +70,7 @@ def test_token_round_trip(spark, folder, texts, tokenizer):
 
 
 def test_archive_round_trip(spark, folder):
-    payloads = sorted((row["page_id"], row["html"].encode()) for row in pq.read_table(f"{folder}/pages.parquet").to_pylist())
+    payloads = [(page, html.encode()) for page, html in by_id(f"{folder}/pages.parquet", "page_id", "html").items()]
     expected = [(page, len(data), hashlib.sha1(data).hexdigest(), "response", None) for page, data in payloads]
     assert tuples(queries.archive_round_trip(spark, folder)) == expected
 
@@ -103,7 +107,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     leaky = " ".join(prose(3, 60)) + " password=made-up-value"
     texts = [" ".join(first), leaky, " ".join(first), " ".join(edited(first, 0, 1)), "la " * 99, *ODD_TEXTS]
     rows = [(doc, text, None, "a", None) for doc, text in enumerate(texts)]
-    rows += [rows[0], (None, " ".join(prose(4, 60)), "en", "a", 0), (90, long, None, None, 1), (91, long, None, None, 1)]
+    rows += [rows[0], (None, " ".join(prose(4, 60)), "en", "a", 0)]
+    rows += [(90, long, None, None, 1), (91, long, None, None, 1)]
     docs = table(spark, rows, DOCUMENTS)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     encoded = tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "token_ids")
