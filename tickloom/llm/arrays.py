@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 CACHED_ITEMS = 1 << 15
 
 # Odd multipliers of the SplitMix64 generator.

@@ -144,7 +144,8 @@ def fold_copies(stretches: DataFrame, precedence: str, scratch: Scratch) -> tupl
 def _stretches(piece: pa.RecordBatch, units: Units, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     row = arrays.owner_of(starts, units.bounds)
     to_document = piece["start"].to_numpy()[row] - units.bounds[row]
-    data = memoryview(units.data)
+    # Arrow never lets go of a memoryview that it has converted, so it gets copies.
+    data = units.data.tobytes()
     return pa.record_batch(
         {
             "doc_id": piece["doc_id"].take(row),

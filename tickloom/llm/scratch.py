@@ -10,7 +10,7 @@ from tickloom.storage import ScratchFolder, StoragePath, new_run_folder, shared_
 # Once a table is written, nothing reads the shuffles behind it again, so their disk space is given back at once.
 _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 # A row may hold megabytes, so the writer has to look at its buffers after every row.
 _WIDE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
