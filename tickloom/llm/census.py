@@ -46,7 +46,8 @@ def select(rows: DataFrame, draw: Draw, fields: Sequence[str], judge: Judge, exp
             chosen, witness = judge(keys, *others)
             yield parcels.pack(keys[witness] >> _BITS_IN_BUCKET, [column[witness] for column in (keys, *others)])
             decided = np.flatnonzero(chosen & ~witness)
-            yield parcels.pack(-1 - int(hashes.sum()) % bucket_cnt, [column[decided] for column in (keys, *others)])
+            anywhere = hash(tuple(int(column[:1].sum()) for column in (keys, *others))) % bucket_cnt
+            yield parcels.pack(-1 - anywhere, [column[decided] for column in (keys, *others)])
 
     def decide(address: tuple, bucket: pa.Table) -> pa.Table:
         columns = parcels.unpack(bucket)

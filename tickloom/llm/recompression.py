@@ -51,8 +51,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     windows, documents = repeats.Windows(arrays.Words.of, window_words), repeats.whole_documents(docs)
 
     def with_shared_symbols(stretches: DataFrame, seed: int) -> DataFrame:
-        survey = partial(high_level_symbols, window_words=window_words, seed=seed)
-        return windows.narrow(stretches, survey, _BYTES_PER_WORD * max(_HIGH_LEVEL_SHARE * window_words, 1))
+        symbols = partial(high_level_symbols, window_words=window_words, seed=seed)
+        return windows.narrow(stretches, symbols, _BYTES_PER_WORD * max(_HIGH_LEVEL_SHARE * window_words, 1))
 
     with Scratch() as scratch:
         stretches, copies = repeats.fold_copies(scratch.table(with_shared_symbols(documents, 1)), "doc_id", scratch)

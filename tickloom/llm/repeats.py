@@ -58,24 +58,24 @@ class Windows:
     def narrow(
         self,
         stretches: DataFrame,
-        survey: Callable[[Units], Landmarks],
+        landmarks: Callable[[Units], Landmarks],
         bytes_per_landmark: float,
         judge: census.Judge = census.occurs_again,
     ) -> DataFrame:
         """The stretches of those windows all of whose landmarks ``judge`` chooses in a census of the corpus.
 
-        Only the ordinals of chosen landmarks return to their texts, where the survey is simply made again.
+        Only the ordinals of chosen landmarks return to their texts, where the landmarks are simply found again.
         """
 
         def draw(piece: pa.RecordBatch) -> list[np.ndarray]:
-            found = survey(self._split(piece))
+            found = landmarks(self._split(piece))
             ordinals = arrays.ranges(0, np.bincount(found.row, minlength=len(piece)))
             return [found.hashes, found.checks, *(piece[name].to_numpy()[found.row] for name in _STRETCH_KEY), ordinals]
 
         def keep_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in arrays.pieces(batches):
                 units = self._split(piece)
-                found, (ordinals, bounds) = survey(units), arrays.list_values(piece["chosen"])
+                found, (ordinals, bounds) = landmarks(units), arrays.list_values(piece["chosen"])
                 refuted = np.ones(len(found.row), bool)
                 refuted[np.searchsorted(found.row, arrays.owners(bounds)) + ordinals.to_numpy()] = False
                 claims = refuted[found.landmark]

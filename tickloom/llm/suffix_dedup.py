@@ -134,7 +134,8 @@ def _later_occurrences(stretches: DataFrame, length: int, scratch: Scratch) -> D
         group, later = _later_in_group(prefixes, doc_id, start)
         # The first and the last group may go on in other tasks, so their earliest members meet once more.
         border = ~later & ((group == 0) | (group == group[-1]))
-        homes = arrays.scramble(doc_id[later].view(np.uint64)) % np.uint64(home_cnt)
+        section = (start[later] // block_bytes).view(np.uint64)
+        homes = arrays.hash_pairs(doc_id[later].view(np.uint64), section) % np.uint64(home_cnt)
         return [
             parcels.pack(homes, [doc_id[later], start[later]]),
             parcels.pack(_BORDER, [prefixes[border], doc_id[border], start[border]]),
