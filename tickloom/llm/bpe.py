@@ -30,7 +30,8 @@ _PIECE_BYTES = 6 << 20
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Words are encoded one at a time, which is right only if a vocabulary's splitting treats this text so too.
-_PROBE = "It's 12 34  Ünd\nz, , xx yy"
+_PROBE = "It's 12 34  Ünd\nz,. , xx.y abcdefghijklmnopqrstuvwxyz."
+_PLAIN_WORD = re.compile(rb" [a-z]+")
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -82,7 +83,7 @@ class Vocabulary:
             b"" if as_bytes else b" ",
         )
         if vocabulary._split(_chunks(pa.array([_PROBE]))[0].to_pylist())[0] != vocabulary._split([_PROBE.encode()])[0]:
-            raise ValueError("the vocabulary must start a new word at each space that follows a word")
+            raise ValueError("the vocabulary must keep runs of letters whole, and end them at a space, comma or stop")
         return vocabulary
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -108,13 +109,18 @@ class Vocabulary:
         around_added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len)[::-1])) or '(?!)'})").split
         normalize, split = self.normalizer.normalize_str if self.normalizer else str, self.splitter.pre_tokenize_str
         words, bounds, added = [], [0], {}
+        # Most chunks are one plain word, for which it is enough to know what becomes of the space.
+        is_plain, space = _PLAIN_WORD.fullmatch, split(normalize(" a"))[0][0].removesuffix("a")
         for chunk in chunks:
-            for part in around_added(chunk.decode(errors="replace")):
-                if part in self.added:
-                    added[len(words)] = self.added[part]
-                    words.append("?")
-                else:
-                    words += [word for word, _ in split(normalize(part))]
+            if is_plain(chunk):
+                words.append(space + chunk[1:].decode())
+            else:
+                for part in around_added(chunk.decode(errors="replace")):
+                    if part in self.added:
+                        added[len(words)] = self.added[part]
+                        words.append("?")
+                    else:
+                        words += [word for word, _ in split(normalize(part))]
             bounds.append(len(words))
         return words, bounds, added
 
@@ -157,12 +163,13 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that surely follows a word; also give the texts' bounds among the chunks."""
+    """Cut texts where a word surely ends at a space, comma or stop; also give the texts' bounds among the chunks."""
     data, bounds = arrays.text_bytes(texts)
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     after_word = ~arrays.is_space(data[spaces - 1]) & ~np.isin(data[spaces - 2], _INSIDE_WIDE_SPACE)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = is_cut[spaces[after_word]] = True
+    is_cut[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - np.uint8(ord("a")) < 26)
     cuts = np.flatnonzero(is_cut)
     return arrays.binary_array(data, cuts), np.searchsorted(cuts, bounds)
 
@@ -181,7 +188,7 @@ def _check_supported(settings: dict) -> None:
         raise ValueError("only byte-level BPE without a prefix space is supported")
     options = [name for name in _UNSUPPORTED_MODEL_OPTIONS if model.get(name)]
     options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in tokens)]
-    options += [f"added token {token['content']!r}" for token in tokens if " " in token["content"]]
+    options += [f"added token {token['content']!r}" for token in tokens if re.search("[ ,.]", token["content"])]
     if settings["decoder"] and settings["decoder"]["type"] != "ByteLevel":
         options.append(f"decoder {settings['decoder']['type']}")
     if options:
