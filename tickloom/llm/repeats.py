@@ -20,7 +20,7 @@ from tickloom.functions.columns import named, project
 from tickloom.llm import arrays, census
 from tickloom.llm.corpus import one_row_per_id, or_empty, total_bytes
 from tickloom.llm.scratch import Scratch
-from tickloom.operators.joins import join_skewed
+from tickloom.operators.joins import fits_broadcast, join_skewed
 
 SPAN = ("doc_id", "start", "end")
 
@@ -114,6 +114,7 @@ class Windows:
                 )
 
         listed = spans.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, end))"))
+        listed = F.broadcast(listed) if fits_broadcast(spans) else listed
         schema = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
         return documents.select("doc_id", "text").join(listed, "doc_id", "left").mapInArrow(cut_pieces, schema)
 
