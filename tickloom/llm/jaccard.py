@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import extend, named, project
-from tickloom.llm import arrays, census
+from tickloom.llm import arrays, census, graph
 from tickloom.llm.corpus import join_by_id, one_row_per_id
 from tickloom.llm.partenum import PartEnum
 from tickloom.llm.scratch import Scratch, stored
-from tickloom.operators.components import connected_components
 from tickloom.operators.joins import join_skewed
 
 # A set weighs its shingles plus this, which bounds the number of tiny sets in a chunk.
@@ -46,12 +45,13 @@ def near_duplicate_components(docs: DataFrame, scheme: PartEnum = PartEnum()) ->
         tree = "explode(filter(array(chunk, 2 * chunk, 2 * chunk + 1), (n, i) -> n < chunk_cnt AND (i = 0 OR n > 0)))"
         tiles = project(extend(homes, branch=tree), "doc_id", tile="struct(group, branch)", component="doc_id")
         links = scratch.table(_compare(tiles, suspects, scheme, spanning=True))
-        components = connected_components(links)
-        tiles = _tiles_across_components(postings, _with_component(homes, components, "doc_id"), scratch)
+        components = graph.components(links)
+        labelled = _with_component(homes, components, "doc_id")
+        tiles = _tiles_across_components(postings, labelled, suspects, scheme, scratch)
         if tiles is not None:
             more = scratch.table(_compare(tiles, suspects, scheme, spanning=True))
             if not more.isEmpty():
-                components = connected_components(more.select("a", "b").union(components))
+                components = graph.components(more.select("a", "b").union(components))
         labelled = _with_component(members, components, "original")
         return stored(project(labelled, "doc_id", "n_shingles", component_id="component"), "near-duplicates")
 
@@ -70,7 +70,8 @@ def similar_pairs(docs: DataFrame, scheme: PartEnum = PartEnum()) -> tuple[DataF
     """
     with Scratch() as scratch:
         members, postings, suspects = _candidates(docs, scheme, scratch)
-        grouped = project(suspects, "doc_id", "weight", component="doc_id", group="struct(home, false AS connected)")
+        group = "struct(home AS id, false AS connected, false AS aloof)"
+        grouped = project(suspects, "doc_id", "weight", component="doc_id", group=group)
         links = _compare(_all_tiles(postings, _chunks(grouped, scratch)), suspects, scheme, spanning=False)
         pairs = project(links, "a", "b", jaccard="common / united").distinct()
         return stored(pairs, "similar-pairs"), stored(members.select("doc_id", "original"), "originals")
@@ -157,27 +158,45 @@ def _chunks(sets: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(extend(counted, chunk="pmod(xxhash64(doc_id), chunk_cnt)"))
 
 
-def _tiles_across_components(postings: DataFrame, labelled: DataFrame, scratch: Scratch) -> DataFrame | None:
+def _tiles_across_components(
+    postings: DataFrame, labelled: DataFrame, suspects: DataFrame, scheme: PartEnum, scratch: Scratch
+) -> DataFrame | None:
     """Tiles for the pairs that share a signature but neither a component nor a chunk; None if there are none."""
     labelled = scratch.table(labelled)
     apart = "min(component) < max(component) AND (min(group) < max(group) OR min(chunk) < max(chunk))"
-    undecided = postings.join(labelled, "doc_id").groupBy("key").agg(*named(apart=apart)).where("apart")
-    postings = scratch.table(join_skewed(postings, undecided, ["key"]))
+    undecided = postings.join(labelled, "doc_id").groupBy("key").agg(*named(apart=apart, neighbour="min(group)"))
+    postings = scratch.table(join_skewed(postings, undecided.where("apart"), ["key"]).join(labelled, "doc_id"))
     if postings.isEmpty():
         return None
-    sets = labelled.join(postings, "doc_id", "left_semi")
+    sets = scratch.table(_that_can_match(labelled.join(postings, "doc_id", "left_semi"), suspects, scheme))
+    # The fringe of a crowd has many small homes. Each moves in with its least neighbour, which fills the chunks.
+    moves = postings.groupBy("group").agg(*named(new_home="min(neighbour)"))
     large = sets.groupBy("component").agg(*named(connected=f"sum(weight) > {_chunk_weight(sets)}"))
-    group = "struct(IF(connected, component, group) AS id, connected)"
-    grouped = project(join_skewed(sets, large, ["component"]), "doc_id", "weight", "component", group=group)
-    return _all_tiles(postings, _chunks(grouped, scratch))
+    sets = join_skewed(join_skewed(sets, moves, ["group"]), large, ["component"])
+    group = "struct(IF(connected, component, new_home) AS id, connected, aloof)"
+    return _all_tiles(postings, _chunks(project(sets, "doc_id", "weight", "component", group=group), scratch))
+
+
+def _that_can_match(sets: DataFrame, suspects: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Rule sets out by the shingles that none of the others has, each of which is a difference in every pair.
+
+    A set is ``aloof`` if those take up more than its own share of the differences that a pair may have, so that
+    two such sets are never similar. This spares documents that are mostly boilerplate a comparison of all pairs.
+    """
+    held = project(suspects.join(sets, "doc_id", "left_semi"), "doc_id", shingle="explode(set)")
+    alone = held.groupBy("shingle").agg(*named(doc_id="min(doc_id)", holder_cnt="count(*)")).where("holder_cnt = 1")
+    counted = sets.join(alone.groupBy("doc_id").agg(*named(own="count(*)")), "doc_id", "left").fillna(0, "own")
+    allowance = f"(weight - {_SET_WEIGHT}) * {100 - scheme.threshold_pct}"
+    return extend(counted.where(f"100 * own <= {allowance}"), aloof=f"{100 + scheme.threshold_pct} * own > {allowance}")
 
 
 def _all_tiles(postings: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Pair the chunks of groups that share a signature. A group that is ``connected`` needs no tile with itself."""
-    groups = postings.join(chunks, "doc_id").select("key", "group", "chunk_cnt").distinct()
-    met = groups.join(project(groups, "key", other="group", other_cnt="chunk_cnt"), "key")
-    met = met.where("group != other OR NOT group.connected").select("group", "other", "other_cnt").distinct()
-    paired = extend(join_skewed(chunks, met, ["group"]), other_chunk="explode(sequence(0, other_cnt - 1))")
+    """Send each set to meet the chunks of every group that holds one of its signatures and can add a link."""
+    held = postings.select("key", "doc_id").join(chunks, "doc_id")
+    holders = project(held, "key", other="group", other_cnt="chunk_cnt").distinct()
+    in_vain = "(group.connected AND other.connected AND group.id = other.id) OR (group.aloof AND other.aloof)"
+    met = join_skewed(held, holders, ["key"]).where(f"NOT ({in_vain})").drop("key").distinct()
+    paired = extend(met, other_chunk="explode(sequence(0, other_cnt - 1))")
     tile = "sort_array(array(struct(group, chunk), struct(other AS group, other_chunk AS chunk)))"
     return project(paired, "doc_id", "component", tile=tile)
 
