@@ -7,7 +7,6 @@ import pytest
 
 from tests.compare import tuples
 from tests.llm.corpora import table
-from tickloom.llm import mixing
 from tickloom.llm.mixing import cyclic_weights, mix_sources, plan_mix
 
 SCHEMA = "doc_id long, source string, text string"
@@ -30,18 +29,18 @@ def test_weights_follow_code_point_order_with_null_last(spark):
 def test_the_excess_is_shared_again_until_no_source_is_over(spark, as_if_large):
     docs = corpus(spark, {"a": [10], "b": [30, 30, 0], "empty": [0], None: [30]})
     plan = plan_mix(docs, weights(spark, ("a", 3.0), ("b", 1.0), ("empty", 5.0), (None, 1.0), (None, 1.0), ("x", 9.0)))
-    assert tuples(plan, "doc_id", "size", "source_size", "target")[::2] == [(0, 10, 10, 20), (2, 30, 60, 70), (4, 0, 0, 0)]
+    targets = {("a", 10, 20), ("b", 60, 70), ("empty", 0, 0), (None, 30, 60)}
+    assert set(tuples(plan, "source", "source_size", "target")) == targets
     assert tuples(plan.where("size != 30 OR source IS NULL"), "doc_id", "copies") == [(0, 2), (3, 0), (4, 0), (5, 2)]
 
 
-def test_sources_get_their_share_whatever_the_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_DOCS_PER_SALT", 300)
+def test_sources_get_their_share_whatever_the_partitioning(spark):
     chance = random.Random(0)
     sizes = {name: [int(chance.lognormvariate(3, 1)) + 1 for _ in range(n)] for name, n in (("a", 1500), ("b", 400))}
     docs, shares = corpus(spark, sizes), weights(spark, ("a", 2.0), ("b", 1.0))
     plan = tuples(plan_mix(docs, shares, budget=0.9))
     for name in sizes:
-        own = [(size, target, expected, copies) for _, source, size, _, target, expected, copies in plan if source == name]
+        own = [(size, *outcome) for _, source, size, _, *outcome in plan if source == name]
         assert all(abs(copies - expected) < 1 for *_, expected, copies in own)
         assert abs(sum(copies - expected for *_, expected, copies in own)) < 1
         assert abs(sum(size * copies for size, *_, copies in own) - own[0][1]) <= max(sizes[name])

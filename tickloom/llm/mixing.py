@@ -18,7 +18,6 @@ from tickloom.operators.joins import fits_broadcast, join_skewed
 from tickloom.operators.ordered import total, with_preceding
 
 _SIZE_CLASSES_PER_DOUBLING = 16
-_DOCS_PER_SALT = 1_000_000
 _BY_NAME = {"unnamed": "source IS NULL", "name": "coalesce(source, '')"}
 
 
@@ -55,7 +54,8 @@ def plan_mix(
         # Decimals add up exactly, so a sum does not depend on where the line is cut.
         expected="CAST(IF(size > 0, target / source_size, 0) AS decimal(18, 10))",
         size_class=f"int({_SIZE_CLASSES_PER_DOUBLING} * log2(size + 1))",
-        salt=f"pmod(xxhash64({seed}L, doc_id), 1 + doc_cnt DIV {_DOCS_PER_SALT})",
+        # Both the slices of a source and their number then grow only with the square root of its documents.
+        salt=f"pmod(xxhash64({seed}L, doc_id), ceil(sqrt(doc_cnt) / {_SIZE_CLASSES_PER_DOUBLING}))",
     )
     offset = f"CAST(pmod(xxhash64({seed}L, source), 1000000000) * 0.000000001BD AS decimal(11, 10))"
     placed = extend(_with_prefix_sums(lined_up), reach=f"prefix_sum + {offset}")
