@@ -18,12 +18,20 @@ CACHED_ITEMS = 1 << 15
 _SPREAD, _STIR, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand back what this worker process has freed but its allocators still hold, as it outlives its tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of ``text``, which bounds a task's memory."""
+    release_memory()
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         for begin, end in pairwise([*np.flatnonzero(changes(filled // size)), batch.num_rows]):
             yield batch.slice(begin, end - begin)
+    release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from tickloom.llm.bpe_merges import Merges
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_PIECE_BYTES = 6 << 20
+_PIECE_BYTES = 3 << 20
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Words are encoded one at a time, which is right only if a vocabulary's splitting treats this text so too.

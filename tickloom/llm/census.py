@@ -50,6 +50,7 @@ def select(rows: DataFrame, draw: Draw, fields: Sequence[str], judge: Judge, exp
             yield parcels.pack(-1 - anywhere, [column[decided] for column in (keys, *others)])
 
     def decide(address: tuple, bucket: pa.Table) -> pa.Table:
+        arrays.release_memory()
         columns = parcels.unpack(bucket)
         chosen = judge(*columns)[0] if address[0].as_py() >= 0 else slice(None)
         return pa.table([column[chosen] for column in columns], names)
