@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tickloom.llm import arrays, census, parcels
 from tickloom.llm.scratch import Scratch
@@ -30,10 +30,10 @@ Drawn = tuple[np.ndarray, Columns]
 
 # Records here have many fields, so a bucket takes so many times fewer of them than of plain hashes.
 _RECORD_WEIGHT = 4
+_BUCKETS_PER_TASK = 24
 _SAMPLES_PER_BUCKET = 32
 # Each bucket owns ranks for so many times its expected size.
 _RANK_HEADROOM = 12
-_TIE_SPREAD = 256
 _DEPTH_SORTED_DIRECTLY = 4
 # A suffix is compared through sample suffixes whose triples reach up to so many symbols further.
 _OVERHANG = 3
@@ -47,6 +47,17 @@ class Text:
     size: int
     bits: int
 
+    @property
+    def task_cnt(self) -> int:
+        """Tasks per step: full turns of the cores, and few enough that starting one costs little beside its work."""
+        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
+        bucket_cnt = _bucket_count(self.blocks, self.size)
+        return min(math.ceil(bucket_cnt / _RECORD_WEIGHT), cores * math.ceil(bucket_cnt / _BUCKETS_PER_TASK / cores))
+
+    def by_address(self, rows: DataFrame) -> GroupedData:
+        """Deliver parcels or blocks to this text's tasks."""
+        return rows.repartition(self.task_cnt, "address").groupBy("address")
+
 
 def block(number: int, symbols: np.ndarray) -> pa.RecordBatch:
     """Symbols as a parcel of triples, padded with zeros. No suffix continues from one block into another."""
@@ -77,11 +88,11 @@ def visit_in_order(
         order = arrays.sort_order(places)
         return visit(*(column[order] for column in records[5:-1]))
 
-    return _sample_sort(_with_sample_ranks(text, depth, scratch), text.size, draw, _merge_places, answer)
+    return _sample_sort(_with_sample_ranks(text, depth, scratch), draw, _merge_places, answer)
 
 
-def _with_sample_ranks(text: Text, depth: int, scratch: Scratch) -> DataFrame:
-    """The blocks with two more fields per triple, the ranks of its sample suffixes. Drops the given table."""
+def _with_sample_ranks(text: Text, depth: int, scratch: Scratch) -> Text:
+    """The text with two more fields per triple, the ranks of its sample suffixes. Drops the given table."""
 
     def attach(row: pa.Table, answers: pa.Table) -> pa.Table:
         triples = parcels.unpack(row)
@@ -90,15 +101,15 @@ def _with_sample_ranks(text: Text, depth: int, scratch: Scratch) -> DataFrame:
 
     with Scratch() as deeper:
         ranks = _suffix_ranks(_name_sample(text, deeper), math.ceil(depth / 3), deeper)
-        together = text.blocks.groupBy("address").cogroup(ranks.groupBy("address"))
+        together = text.by_address(text.blocks).cogroup(text.by_address(ranks))
         ranked = scratch.table(together.applyInArrow(attach, text.blocks.schema))
     scratch.drop(text.blocks)
-    return ranked
+    return replace(text, blocks=ranked)
 
 
 def _name_sample(text: Text, scratch: Scratch) -> Text:
     """The names of the triples at 1 modulo 3, followed in each block by the names of those at 2."""
-    size, bits = math.ceil(text.size * 2 / 3), text.bits
+    sample, bits = replace(text, size=math.ceil(text.size * 2 / 3)), text.bits
 
     def draw(row: pa.Table) -> Drawn:
         first, second, third = parcels.unpack(row)
@@ -117,9 +128,9 @@ def _name_sample(text: Text, scratch: Scratch) -> Text:
 
     # A triple that fits into one integer is already a name in the right order.
     if 3 * bits < 64:
-        return Text(scratch.table(text.blocks.mapInArrow(spell_out, parcels.SCHEMA)), size, 3 * bits)
-    names = _sample_sort(text.blocks, size, draw, _tuple_places, _send_ranks_home)
-    return Text(scratch.table(names.groupBy("address").applyInArrow(assemble, parcels.SCHEMA)), size, 63)
+        return Text(scratch.table(text.blocks.mapInArrow(spell_out, parcels.SCHEMA)), sample.size, 3 * bits)
+    names = sample.by_address(_sample_sort(sample, draw, _tuple_places, _send_ranks_home))
+    return Text(scratch.table(names.applyInArrow(assemble, parcels.SCHEMA)), sample.size, 63)
 
 
 def _suffix_ranks(text: Text, depth: int, scratch: Scratch) -> DataFrame:
@@ -139,9 +150,8 @@ def _suffix_ranks(text: Text, depth: int, scratch: Scratch) -> DataFrame:
         return _leads(symbols, bits, depth)[at], _merge_records(symbols, ranks, at)
 
     if depth <= _DEPTH_SORTED_DIRECTLY:
-        return _sample_sort(text.blocks, text.size, draw_tuples, _tuple_places, _send_ranks_home)
-    ranked = _with_sample_ranks(text, depth, scratch)
-    return _sample_sort(ranked, text.size, draw_suffixes, _merge_places, _send_ranks_home)
+        return _sample_sort(text, draw_tuples, _tuple_places, _send_ranks_home)
+    return _sample_sort(_with_sample_ranks(text, depth, scratch), draw_suffixes, _merge_places, _send_ranks_home)
 
 
 def _symbols_and_ranks(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -185,9 +195,12 @@ def _send_ranks_home(first_rank: int, places: np.ndarray, records: Columns) -> l
     return [parcels.pack(records[-1], [records[0], first_rank + places])]
 
 
+def _bucket_count(blocks: DataFrame, size: int) -> int:
+    return min(math.ceil(size * _RECORD_WEIGHT / census.bucket_records(blocks)), MOST_BUCKETS)
+
+
 def _sample_sort(
-    blocks: DataFrame,
-    size: int,
+    text: Text,
     draw: Callable[[pa.Table], Drawn],
     place: Callable[[Columns], np.ndarray],
     answer: Callable[[int, np.ndarray, Columns], list[pa.RecordBatch]],
@@ -198,26 +211,27 @@ def _sample_sort(
     places, and the records with their block as a last column. Records that tie with a splitter need no
     sorting, so they have a bucket of their own that is spread over many tasks.
     """
-    bucket_cnt = min(math.ceil(size * _RECORD_WEIGHT / census.bucket_records(blocks)), MOST_BUCKETS)
+    blocks, size = text.blocks.coalesce(text.task_cnt), text.size
+    bucket_cnt = _bucket_count(blocks, size)
     splitters = _splitters(blocks, draw, place, bucket_cnt, size) if bucket_cnt > 1 else None
-    ranks_per_bucket = _RANK_HEADROOM * (size // bucket_cnt + _TIE_SPREAD)
+    ranks_per_bucket = _RANK_HEADROOM * max(size // bucket_cnt, _SAMPLES_PER_BUCKET**2)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            (leads, records), number, addresses = draw(row), _number(row), 0
-            if splitters:
-                buckets = _buckets(leads, records, *splitters, place)
-                addresses = buckets * _TIE_SPREAD + (buckets & 1) * (number % (_TIE_SPREAD - 1))
-            yield parcels.pack(addresses, [*records, number])
+            (leads, records), number = draw(row), _number(row)
+            dealt = parcels.pack(_buckets(leads, records, *splitters, place) if splitters else 0, [*records, number])
+            buckets = dealt["address"].to_numpy()
+            addresses = buckets * bucket_cnt + (buckets & 1) * (hash((number,)) % bucket_cnt)
+            yield dealt.set_column(0, "address", pa.array(addresses))
 
     def sort(address: tuple, bucket: pa.Table) -> pa.Table:
         records = parcels.unpack(bucket)
         places = place(records[:-1])
         if splitters and places.max() >= ranks_per_bucket:
             raise OverflowError(f"a bucket of {len(places)} records is far larger than its sample suggested")
-        return pa.Table.from_batches(answer(address[0].as_py() // _TIE_SPREAD * ranks_per_bucket, places, records))
+        return pa.Table.from_batches(answer(address[0].as_py() // bucket_cnt * ranks_per_bucket, places, records))
 
-    return blocks.mapInArrow(deal, parcels.SCHEMA).groupBy("address").applyInArrow(sort, parcels.SCHEMA)
+    return text.by_address(blocks.mapInArrow(deal, parcels.SCHEMA)).applyInArrow(sort, parcels.SCHEMA)
 
 
 def _splitters(

@@ -16,9 +16,12 @@ from tickloom.llm import arrays
 
 SCHEMA = "address long, record_cnt long, widths binary, bases binary, records binary"
 
+# Records that already come in runs of this many for one address are not worth regrouping.
+_LONG_RUN = 64
+
 
 def pack(addresses: np.ndarray | int, columns: Sequence[np.ndarray | int]) -> pa.RecordBatch:
-    """One parcel per address, with its records in their given order. Any column but the first may be a constant."""
+    """Parcels of the records, by address and in their given order. Any column but the first may be a constant."""
     order, bounds, addresses = _by_address(addresses, len(columns[0]))
     counts, bases, fields = np.diff(bounds), [], []
     for column in columns:
@@ -55,9 +58,15 @@ def _by_address(addresses: np.ndarray | int, count: int) -> tuple[np.ndarray | s
     if np.ndim(addresses) == 0 or count == 0:
         bounds = np.unique([0, count])
         return slice(None), bounds, np.full(len(bounds) - 1, addresses, np.int64)
-    order = arrays.sort_order(addresses)
-    firsts = np.flatnonzero(arrays.changes(addresses[order]))
-    return order, np.append(firsts, count), addresses[order[firsts]].astype(np.int64)
+    if np.count_nonzero(arrays.changes(addresses)) * _LONG_RUN <= count:
+        order = slice(None)
+    elif np.ptp(addresses) < 2**16:
+        order = np.argsort(addresses.astype(np.uint16), kind="stable")
+    else:
+        order = arrays.sort_order(addresses)
+    addresses = addresses[order]
+    firsts = np.flatnonzero(arrays.changes(addresses))
+    return order, np.append(firsts, count), addresses[firsts].astype(np.int64)
 
 
 def _unpack_alike(parcels: pa.Table, widths: bytes) -> list[np.ndarray]:

@@ -155,7 +155,7 @@ def _later_occurrences(stretches: DataFrame, length: int, scratch: Scratch) -> D
         opens = arrays.changes(doc_id, start - np.arange(len(start)))
         return pa.table([doc_id[opens], start[opens], start[np.roll(opens, -1)] + length], repeats.SPAN)
 
-    return found.groupBy("address").applyInArrow(to_spans, "doc_id long, start long, end long")
+    return text.by_address(found).applyInArrow(to_spans, "doc_id long, start long, end long")
 
 
 def _later_in_group(prefixes: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
