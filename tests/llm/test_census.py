@@ -4,11 +4,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.compare import tuples
+from tests.llm.corpora import documents
 from tickloom.llm import arrays, census, parcels
 from tickloom.llm.scratch import Scratch
+from tickloom.session import forced_settings
 from tickloom.storage import StoragePath, shared_folder
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-2, 300)
@@ -44,6 +48,45 @@ def test_a_flood_of_one_hash_sends_on_only_its_witnesses():
     assert (chosen.sum(), sorted(doc_ids[witness])) == (999, [0, 1])
 
 
+def draw_words(piece):
+    words = arrays.Words.of(*arrays.text_bytes(piece["text"]))
+    doc_ids = piece["doc_id"].to_numpy()[arrays.owners(words.bounds)]
+    return [words.hashes(), words.hashes(1), doc_ids, arrays.ranges(0, np.diff(words.bounds))]
+
+
+@pytest.fixture
+def many_senders(spark):
+    """Every document is a piece of its own, and a hop reaches eight addresses."""
+    small = {census.BUCKET_RECORDS_SETTING: "256", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    with forced_settings(spark, small):
+        yield
+
+
+@pytest.mark.parametrize("bucket_cnt", [8, 9, 100])
+def test_relays_choose_the_same_records_as_a_direct_count(spark, many_senders, bucket_cnt):
+    texts = {doc: f"hot own{doc} pair{doc // 2} twice{doc} twice{doc} class{doc % 7}" for doc in range(60)} | {60: None}
+    found = [(word, doc, at) for doc, text in texts.items() for at, word in enumerate((text or "").split())]
+    counts, first_doc = Counter(word for word, *_ in found), {word: doc for word, doc, _ in reversed(found)}
+
+    def chosen(judge):
+        records = census.select(documents(spark, texts), draw_words, ["check", "doc", "at"], judge, 256 * bucket_cnt)
+        return tuples(records, "doc", "at")
+
+    assert chosen(census.occurs_again) == [(doc, at) for word, doc, at in found if counts[word] > 1]
+    assert chosen(census.occurs_in_earlier_document) == [(doc, at) for word, doc, at in found if doc > first_doc[word]]
+
+
+def test_relays_thin_out_a_hash_that_every_task_sends(spark, many_senders):
+    docs = documents(spark, dict.fromkeys(range(500), "hot"))
+
+    def witnesses(bucket_cnt):
+        dealt = census.deal(docs, draw_words, census.occurs_again, 256 * bucket_cnt)
+        return dealt.where("address >= 0").selectExpr("sum(record_cnt)").first()[0]
+
+    assert witnesses(8) == 500
+    assert witnesses(64) <= 2 * 8
+
+
 def test_scratch_tables_are_gone_after_their_block(spark):
     folder = StoragePath(spark, shared_folder(spark))
     before = folder.names("scratch-")

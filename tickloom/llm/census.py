@@ -2,7 +2,11 @@
 
 Tasks draw records from a few megabytes of text at a time, and first judge them among themselves. Of each hash
 only one or two witnesses go on to the bucket where all tasks' witnesses meet; the other records are already
-decided and are spread evenly. So a hash that is in a third of all documents makes no bucket large.
+decided and are spread evenly.
+
+When buckets are so many that a task would have only a few records for each, witnesses travel through relays.
+Every hop sets some more digits of their address and judges them again. So parcels stay well filled, and a hash
+that is in a third of all documents makes no bucket large, however many tasks it comes from.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ _DEFAULT_BUCKET_RECORDS = 600_000
 # Hashes are cut to their bucket's number and so many more bits, so false matches are equally rare at any size.
 _BITS_IN_BUCKET = 40
 _MOST_BUCKETS = 1 << (63 - _BITS_IN_BUCKET)
+_RECORDS_PER_RELAYED_PARCEL = 32
 
 
 def bucket_records(rows: DataFrame) -> int:
@@ -36,27 +41,55 @@ def bucket_records(rows: DataFrame) -> int:
 
 def select(rows: DataFrame, draw: Draw, fields: Sequence[str], judge: Judge, expected_records: float) -> DataFrame:
     """The records that ``judge`` chooses, as rows of their shortened hash ``key`` and their ``fields``."""
-    bucket_cnt = min(max(math.ceil(expected_records / bucket_records(rows)), 1), _MOST_BUCKETS)
     names = ["key", *fields]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in arrays.pieces(batches):
-            hashes, *others = draw(piece)
-            keys = (hashes % np.uint64(bucket_cnt << _BITS_IN_BUCKET)).astype(np.int64)
-            chosen, witness = judge(keys, *others)
-            yield parcels.pack(keys[witness] >> _BITS_IN_BUCKET, [column[witness] for column in (keys, *others)])
-            decided = np.flatnonzero(chosen & ~witness)
-            anywhere = hash(tuple(int(column[:1].sum()) for column in (keys, *others))) % bucket_cnt
-            yield parcels.pack(-1 - anywhere, [column[decided] for column in (keys, *others)])
-
     def decide(address: tuple, bucket: pa.Table) -> pa.Table:
         arrays.release_memory()
         columns = parcels.unpack(bucket)
         chosen = judge(*columns)[0] if address[0].as_py() >= 0 else slice(None)
         return pa.table([column[chosen] for column in columns], names)
 
-    dealt = rows.mapInArrow(deal, parcels.SCHEMA)
-    return dealt.groupBy("address").applyInArrow(decide, ", ".join(f"{name} long" for name in names))
+    buckets = deal(rows, draw, judge, expected_records).groupBy("address")
+    return buckets.applyInArrow(decide, ", ".join(f"{name} long" for name in names))
+
+
+def deal(rows: DataFrame, draw: Draw, judge: Judge, expected_records: float) -> DataFrame:
+    """Parcels of witnesses, addressed to their buckets, and of records already chosen, at negative addresses."""
+    bucket_cnt = min(max(math.ceil(expected_records / bucket_records(rows)), 1), _MOST_BUCKETS)
+    fan_out, spans = max(bucket_records(rows) // _RECORDS_PER_RELAYED_PARCEL, 2), [1]
+    while spans[0] * fan_out < bucket_cnt:
+        spans.insert(0, spans[0] * fan_out)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in arrays.pieces(batches):
+            hashes, *others = draw(piece)
+            records = [(hashes % np.uint64(bucket_cnt << _BITS_IN_BUCKET)).astype(np.int64), *others]
+            anywhere = hash(tuple(int(column[:1].sum()) for column in records)) % bucket_cnt
+            yield from _pass_on(records, judge, anywhere, spans[0])
+
+    dealt = rows.mapInArrow(send, parcels.SCHEMA)
+    for span in spans[1:]:
+        dealt = _relayed(dealt, judge, span)
+    return dealt
+
+
+def _relayed(dealt: DataFrame, judge: Judge, span: int) -> DataFrame:
+    def relay(address: tuple, received: pa.Table) -> pa.Table:
+        if (origin := address[0].as_py()) < 0:
+            return received
+        # A task that is run again must pick the same witnesses, in whatever order its parcels arrive.
+        in_order = received.sort_by([(name, "ascending") for name in received.column_names])
+        return pa.Table.from_batches(_pass_on(parcels.unpack(in_order), judge, origin, span))
+
+    return dealt.groupBy("address").applyInArrow(relay, parcels.SCHEMA)
+
+
+def _pass_on(records: Sequence[np.ndarray], judge: Judge, origin: int, span: int) -> list[pa.RecordBatch]:
+    """Send each witness to the block of ``span`` addresses that holds its bucket; ``origin`` picks the one in it."""
+    chosen, witness = judge(*records)
+    witnesses, decided = [column[witness] for column in records], np.flatnonzero(chosen & ~witness)
+    addresses = (witnesses[0] >> _BITS_IN_BUCKET) // span * span + origin % span
+    return [parcels.pack(addresses, witnesses), parcels.pack(-1 - origin, [column[decided] for column in records])]
 
 
 def occurs_again(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
