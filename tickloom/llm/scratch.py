@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import default_settings
 from tickloom.storage import ScratchFolder, StoragePath, new_run_folder, shared_folder
@@ -21,6 +23,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, new_run_folder(rows.sparkSession, label))
 
 
+def stored_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` in ``folder``, computed first if it is missing. It gets its name only when it is complete."""
+    parent = StoragePath(spark, folder)
+    if not (table := parent / name).exists():
+        unfinished = ScratchFolder(parent, "unfinished-")
+        _written(compute(), unfinished.location)
+        unfinished.move_to(table)
+    return spark.read.parquet(table.location)
+
+
 class Scratch:
     """Tables that only the steps inside one ``with`` block read. They are removed when it ends."""
 
@@ -33,11 +45,11 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.drop(*self._folders)
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` now, and return them as read back."""
+    def table(self, rows: DataFrame, *partitions: str) -> DataFrame:
+        """Write ``rows`` now, in a folder per value of any ``partitions``, and return them as read back."""
         spark = rows.sparkSession
         folder = self._folders[rows] = ScratchFolder(StoragePath(spark, shared_folder(spark)), "scratch-")
-        table = _written(rows, folder.location)
+        table = _written(rows, folder.location, *partitions)
         self._folders[table] = self._folders.pop(rows)
         return table
 
@@ -48,8 +60,8 @@ class Scratch:
                 self._folders.pop(table).remove()
 
 
-def _written(rows: DataFrame, location: str) -> DataFrame:
+def _written(rows: DataFrame, location: str, *partitions: str) -> DataFrame:
     spark = rows.sparkSession
     with default_settings(spark, _WHILE_WRITING):
-        rows.write.options(**_WIDE_ROWS).parquet(location)
+        rows.write.options(**_WIDE_ROWS).parquet(location, partitionBy=list(partitions) or None)
     return spark.read.schema(rows.schema).parquet(location)
