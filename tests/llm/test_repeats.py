@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.compare import tuples
 from tests.llm import plain
-from tests.llm.corpora import documents, tangle, with_bad_ids
+from tests.llm.corpora import documents, prose, tangle, with_bad_ids
 from tickloom.llm import arrays, difference_cover, parcels
 from tickloom.llm.recompression import high_level_symbols, remove_repeated_passages
 from tickloom.llm.scratch import Scratch
@@ -84,6 +84,20 @@ def test_bytes_in_odd_texts_over_two_waves(spark, small_buckets):
     assert tuples(cut, *BYTE_COLUMNS) == plain.repeated_bytes(tangle())
 
 
+def test_a_corpus_beyond_the_capacity_of_one_sort_is_split_into_waves(spark, small_buckets, monkeypatch):
+    texts = {doc: " ".join(prose(doc, 8) * 2) for doc in range(60)}
+    sizes, visit_in_order = [], difference_cover.visit_in_order
+
+    def measured(text, *arguments):
+        sizes.append(text.size)
+        return visit_in_order(text, *arguments)
+
+    monkeypatch.setattr(difference_cover, "MOST_BUCKETS", 4)
+    monkeypatch.setattr(difference_cover, "visit_in_order", measured)
+    assert tuples(remove_repeated_bytes(documents(spark, texts), 12), *BYTE_COLUMNS) == plain.repeated_bytes(texts, 12)
+    assert max(sizes) <= difference_cover.capacity(spark.range(0)) < sum(sizes)
+
+
 def test_short_strings_in_an_alphabet_of_two_letters(spark):
     texts = noise("aé", "")
     assert tuples(remove_repeated_bytes(documents(spark, texts), 20), *BYTE_COLUMNS) == plain.repeated_bytes(texts, 20)

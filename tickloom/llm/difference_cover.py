@@ -59,6 +59,11 @@ class Text:
         return rows.repartition(self.task_cnt, "address").groupBy("address")
 
 
+def capacity(rows: DataFrame) -> int:
+    """The longest text that one sort can take without its buckets growing beyond the session's bound."""
+    return MOST_BUCKETS * census.bucket_records(rows) // _RECORD_WEIGHT
+
+
 def block(number: int, symbols: np.ndarray) -> pa.RecordBatch:
     """Symbols as a parcel of triples, padded with zeros. No suffix continues from one block into another."""
     padded = np.pad(symbols, (0, _OVERHANG + -len(symbols) % 3))

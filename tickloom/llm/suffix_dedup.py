@@ -36,8 +36,8 @@ def remove_repeated_bytes(
     cross documents, and are judged on the whole input. Returns per document ``doc_id``, ``n_bytes``,
     ``n_removed``, the removed ``spans``, and the ``kept`` bytes, in which a UTF-8 character may be cut in two.
 
-    A wave sorts about ``wave_share`` of the corpus's bytes, or ``least_wave_bytes`` if that is more. Larger
-    waves need more scratch space and fewer jobs; the result is the same.
+    A wave sorts about ``wave_share`` of the corpus's bytes, or ``least_wave_bytes`` if that is more, up to
+    ``difference_cover.capacity``. Larger waves need more scratch space and fewer jobs; the result is the same.
 
     Null and empty texts give no bytes. Ids are made unique as in ``one_row_per_id``, other columns are ignored,
     and no rows give no rows.
@@ -52,7 +52,8 @@ def remove_repeated_bytes(
         distinct, spans = repeats.fold_copies(rough, "doc_id, start", scratch)
         stretches = scratch.table(with_shared_minimizers(distinct, math.ceil(min_bytes / 5)))
         scratch.drop(distinct)
-        wave_bytes = max(wave_share * total_bytes(documents), least_wave_bytes)
+        wanted_bytes = max(wave_share * total_bytes(documents), least_wave_bytes)
+        wave_bytes = min(wanted_bytes, difference_cover.capacity(documents))
         for wave in _waves(stretches, math.ceil(total_bytes(stretches) / wave_bytes), min_bytes, scratch):
             with Scratch() as sorting:
                 spans = spans.union(scratch.table(_later_occurrences(wave, min_bytes, sorting)))
@@ -108,7 +109,7 @@ def _waves(stretches: DataFrame, count: int, length: int, scratch: Scratch) -> l
     links = join_skewed(holders, holders.groupBy("key").agg(*named(b="min(a)")), ["key"]).select("a", "b")
     links = scratch.table(links.distinct())
     labelled = nodes.join(graph.components(links), "node", "left")
-    labelled = scratch.table(extend(labelled, wave=f"pmod(xxhash64(coalesce(component, node)), {count})"))
+    labelled = scratch.table(extend(labelled, wave=f"pmod(xxhash64(coalesce(component, node)), {count})"), "wave")
     scratch.drop(stretches, holders, links)
     return [labelled.where(f"wave = {wave}") for (wave,) in labelled.select("wave").distinct().collect()]
 
