@@ -1,17 +1,23 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage takes a session, the documents that its predecessor kept, and the data folder.
+Each stage takes a session, the documents that its predecessor kept, and the data folder. As a script,
+``corpus_pipeline.py DATA_DIR OUTPUT`` keeps every stage's table and resumes where an earlier run stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, jaccard, mixing, quality, secret_scan
 from tickloom.llm.corpus import read_corpus
 from tickloom.llm.queries import SOURCE_WEIGHT_CYCLE, VOCABULARY_NAME
-from tickloom.llm.scratch import stored
+from tickloom.llm.scratch import stored_once
+from tickloom.session import build_session
+from tickloom.storage import new_run_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +62,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Rows without an id are left out, and of rows that share one, that with the greatest text stays. Further
     columns pass through all stages but the last, and no documents give no rows.
     """
+    return resume(spark, sf_dir, new_run_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, with each stage's table under its name in ``output``. Stages that are there are not run again.
+
+    So a folder belongs to one input: give other documents another ``output``.
+    """
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, output, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and encode a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a shared folder for the table of each stage")
+    arguments, spark = parser.parse_args(), build_session("corpus pipeline")
+    resume(spark, arguments.data_dir, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()

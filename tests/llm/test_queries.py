@@ -121,3 +121,26 @@ def test_stages_pass_on_an_empty_table_with_its_columns(spark, tmp_path):
     docs = table(spark, [], DOCUMENTS)
     *filtered, encoded = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes and result.isEmpty() for result in filtered) and encoded.isEmpty()
+
+
+def test_a_pipeline_that_broke_off_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def keep(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    def resume(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return tuples(corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/output"))
+
+    spark.range(10).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    even, small = stage("even", "doc_id % 2 = 0"), stage("small", "doc_id < 5")
+    with pytest.raises(Exception, match="made-up crash"):
+        resume(even, stage("small", "assert_true(doc_id < 8, 'made-up crash') IS NULL"))
+    assert resume(even, small) == [(0,), (2,), (4,)]
+    assert resume(even, small, stage("none", "false")) == []
+    assert started == ["even", "small", "small", "none"]
