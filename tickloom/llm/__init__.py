@@ -5,4 +5,4 @@ import sys
 from pyspark import cloudpickle
 
 # Task functions travel with their helpers, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
