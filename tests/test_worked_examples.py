@@ -104,6 +104,14 @@ def test_an_incident_spreads_through_an_exchange_and_then_a_commodity(spark):
     assert tuples(found, "contract_id", "incident_id", "burst_cnt") == expected
 
 
+def test_a_long_chain_of_exchanges_and_commodities_is_one_incident(spark):
+    names = [f"C{number:03}" for number in range(100)]
+    ticks = [row for name in names for row in flashes(0, 0, 0, contract_id=name)]
+    entries = [put(-1, name, f"EX{at // 2}") | {"commodity": f"GOOD{(at + 1) // 2}"} for at, name in enumerate(names)]
+    found = incidents.burst_incidents(flash_bursts(ticks_frame(spark, ticks)), changes_frame(spark, entries))
+    assert tuples(found, "contract_id", "incident_id", "burst_cnt") == [(name, 2, 100) for name in names]
+
+
 def test_volatility_comes_from_closes_and_drawdown_from_ticks(spark):
     prices = {0: 100.0, 60: 90.0, 61: 200.0, 62: 120.0, 63: 0.0, 600: 150.0}
     measured = realized_volatility(ticks_frame(spark, [tick(time, price=price) for time, price in prices.items()]))

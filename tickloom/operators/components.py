@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named, project, record
 from tickloom.operators.joins import join_splittable
-from tickloom.storage import cut_lineage
+from tickloom.storage import iterate
 
 _BOTH_DIRECTIONS = f"inline(array({record(node='high', other='low')}, {record(node='low', other='high')}))"
 
@@ -18,10 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (SoCC 2014). They never add edges, and even a long chain takes only about log n passes.
     """
     links = project(edges.where("a != b"), high="greatest(a, b)", low="least(a, b)")
-    links = cut_lineage(links.distinct())
-    while not _only_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
-    return project(links, node="high", component="low")
+    stars = iterate(links.distinct(), lambda links: _small_star(_large_star(links)), until=_only_stars)
+    return project(stars, node="high", component="low")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,30 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` to ``rows`` again and again, ``until`` they are done. Only the last pass's table stays.
+
+    Each pass is a Parquet table, whose size Spark measures. A checkpoint would inherit the estimate of its plan
+    instead, which every self-join squares, until planning does little but multiply huge numbers.
+    """
+    spark = rows.sparkSession
+    parent, obsolete = StoragePath(spark, shared_folder(spark)), []
+    try:
+        while True:
+            obsolete.append(folder := ScratchFolder(parent, "pass-"))
+            rows.write.parquet(folder.location)
+            rows = spark.read.schema(rows.schema).parquet(folder.location)
+            if len(obsolete) > 1:
+                obsolete.pop(0).remove()
+            if until(rows):
+                obsolete.clear()
+                return rows
+            rows = step(rows)
+    finally:
+        for folder in obsolete:
+            folder.remove()
+
+
 class StoragePath:
     """A file or folder on whichever file system Spark resolves ``location`` to."""
 
