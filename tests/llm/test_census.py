@@ -32,6 +32,21 @@ def test_records_reach_their_address_unchanged(batches):
         assert Counter(zip(*delivered)) == Counter(row for batch in batches for row in batch if row[0] == address)
 
 
+def test_fields_take_only_the_bits_that_they_need():
+    fields = [np.arange(512), np.arange(512) % 3, 10**12 + np.arange(512) % 32]
+    parcel = pa.table(parcels.pack(0, [*fields, 7]))
+    assert len(parcel["records"][0].as_py()) == 512 * (9 + 2 + 5) // 8
+    assert np.array_equal(parcels.unpack(parcel), [*fields, np.full(512, 7)])
+
+
+def test_fields_of_any_width_may_begin_at_any_bit():
+    for before in range(64):
+        fields = [np.array([2**width - 1, 0, 2**width // 3]) for width in (before, *range(64))]
+        fields.insert(1, np.array([-(2**63), 2**63 - 1, -1]))
+        sent = [parcels.pack(0, [field[:0] for field in fields]), parcels.pack(np.array([2, 1, 0]), fields)]
+        assert np.array_equal(parcels.unpack(pa.Table.from_batches(sent)), [field[::-1] for field in fields])
+
+
 @settings(deadline=None)
 @given(RECORDS)
 def test_rows_are_sorted_like_tuples(records):

@@ -1,6 +1,7 @@
 """Both removals of repeated text against a set of all windows seen so far."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,12 @@ from hypothesis import strategies as st
 from tests.compare import tuples
 from tests.llm import plain
 from tests.llm.corpora import documents, prose, tangle, with_bad_ids
-from tickloom.llm import arrays, difference_cover, parcels
+from tickloom.llm import arrays, difference_cover, parcels, repeats
+from tickloom.llm.census import BUCKET_RECORDS_SETTING
 from tickloom.llm.recompression import high_level_symbols, remove_repeated_passages
 from tickloom.llm.scratch import Scratch
-from tickloom.llm.suffix_dedup import remove_repeated_bytes
+from tickloom.llm.suffix_dedup import _waves, minimizers, remove_repeated_bytes
+from tickloom.session import forced_settings
 
 BYTE_COLUMNS = ("doc_id", "n_bytes", "n_removed", "size(spans)", "kept")
 FEW_WORDS = st.sampled_from("abcd")
@@ -79,11 +82,27 @@ def test_suffixes_come_in_order_and_a_crowd_of_equal_ones_is_spread(spark, small
     assert max(map(len, buckets)) < 10_000
 
 
+@pytest.mark.parametrize("length, choices", [(1, 1), (100, 40)])
+def test_claims_that_travel_leave_the_same_stretches_as_hashing_again(spark, length, choices):
+    windows, texts = repeats.Windows(arrays.Bytes, length), repeats.whole_documents(documents(spark, tangle()))
+    landmarks = partial(minimizers, length=length, choices=choices)
+    assert tuples(windows.narrow_to_claims(texts, landmarks, 20)) == tuples(windows.narrow(texts, landmarks, 20)) != []
+
+
 def test_bytes_in_odd_texts_over_two_waves(spark, small_buckets):
     cut = remove_repeated_bytes(documents(spark, with_bad_ids(tangle())), least_wave_bytes=16_000)
     assert tuples(cut, *BYTE_COLUMNS) == plain.repeated_bytes(tangle())
 
 
+def test_stretches_that_share_a_string_share_a_wave_also_through_relays(spark):
+    passages = [" ".join(prose(number, 30)) for number in range(12)]
+    texts = repeats.whole_documents(documents(spark, {doc: f"{doc} {passages[doc % 12]}" for doc in range(60)}))
+    with forced_settings(spark, {BUCKET_RECORDS_SETTING: "64"}), Scratch() as scratch:
+        waves = [[doc for (doc,) in tuples(wave, "doc_id")] for wave in _waves(texts, 4, 100, scratch)]
+    assert len(waves) > 1 and sorted(sum(waves, [])) == list(range(60))
+    assert sum(len({doc % 12 for doc in wave}) for wave in waves) == 12
+
+
 def test_a_corpus_beyond_the_capacity_of_one_sort_is_split_into_waves(spark, small_buckets, monkeypatch):
     texts = {doc: " ".join(prose(doc, 8) * 2) for doc in range(60)}
     sizes, visit_in_order = [], difference_cover.visit_in_order

@@ -123,6 +123,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def running_count(flags: np.ndarray) -> np.ndarray:
+    """For each item, the number of true flags up to it. Widening them first is faster than ``flags.cumsum()``."""
+    counts = flags.astype(np.int64)
+    return counts.cumsum(out=counts)
+
+
 def unsort(values: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Put values that follow a ``sort_order`` back into the order of its input."""
     restored = np.empty_like(values)
@@ -134,38 +140,52 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     """The stable order that sorts rows of integers, first column first.
 
     Sorting plain values is several times faster than sorting indexes. So the rows' bits are sorted in digits,
-    least significant first, that leave room for the index in the same 64 bits.
+    least significant first, that leave room for the index in the same 64 bits. A short last digit is counted out.
     """
     index_bits = len(columns[0]).bit_length()
     index, order = np.arange(len(columns[0]), dtype=np.uint64), None
-    for digit in _digits(columns, 64 - index_bits):
-        packed = (digit if order is None else digit[order]) << np.uint64(index_bits)
-        packed |= index
-        packed.sort()
-        packed &= np.uint64(2**index_bits - 1)
-        order = packed.view(np.int64) if order is None else order[packed.view(np.int64)]
+    for digit, bits in _digits(columns, 64 - index_bits):
+        if bits <= 16:
+            short = digit.astype(np.uint16)
+            step = np.argsort(short if order is None else short.take(order), kind="stable")
+        else:
+            packed = digit if order is None else digit.take(order)
+            packed <<= np.uint64(index_bits)
+            packed |= index
+            packed.sort()
+            packed &= np.uint64(2**index_bits - 1)
+            step = packed.view(np.int64)
+        order = step if order is None else order.take(step)
     return index.view(np.int64) if order is None else order
 
 
 def dense_ranks(*columns: np.ndarray) -> np.ndarray:
     """For each row of integers, the number of distinct smaller rows."""
     order = sort_order(*columns)
-    return unsort(np.cumsum(changes(*(column[order] for column in columns))) - 1, order)
+    return unsort(running_count(changes(*(column.take(order) for column in columns))) - 1, order)
 
 
-def _digits(columns: tuple[np.ndarray, ...], digit_bits: int) -> Iterator[np.ndarray]:
-    """The bits in which rows differ, from the last column on. Bits beyond ``digit_bits`` are to be ignored."""
-    digit, filled = np.uint64(0), 0
+def _digits(columns: tuple[np.ndarray, ...], digit_bits: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The bits in which rows differ, from the last column on, as new arrays with their number of valid bits."""
+    digit, filled = None, 0
     for column in reversed(columns if len(columns[0]) else ()):
         least = column.min()
-        rest, width = column.astype(np.uint64) - least.astype(np.uint64), (int(column.max()) - int(least)).bit_length()
-        while filled + width >= digit_bits:
-            yield digit | rest << np.uint64(filled)
-            taken = digit_bits - filled
-            digit, filled, rest, width = np.uint64(0), 0, rest >> np.uint64(taken), width - taken
-        digit, filled = digit | rest << np.uint64(filled) if filled else rest, filled + width
+        if not (width := (int(column.max()) - int(least)).bit_length()):
+            continue
+        rest = column.astype(np.uint64)
+        rest -= least.astype(np.uint64)
+        while width:
+            taken = min(digit_bits - filled, width)
+            part, rest = rest, rest >> np.uint64(taken) if taken < width else None
+            if filled:
+                part <<= np.uint64(filled)
+                part |= digit
+            digit, filled, width = part, filled + taken, width - taken
+            if filled == digit_bits:
+                yield digit, filled
+                filled = 0
     if filled:
-        yield digit
+        yield digit, filled
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:

@@ -27,6 +27,9 @@ MOST_BUCKETS = 16_384
 Columns = Sequence[np.ndarray]
 # Records to be sorted, after a *lead* for each: one integer that orders them wherever it differs.
 Drawn = tuple[np.ndarray, Columns]
+# From the number of a block's records to those that are wanted: all, or a sample.
+Pick = Callable[[int], np.ndarray | slice]
+Draw = Callable[[pa.Table, Pick], Drawn]
 
 # Records here have many fields, so a bucket takes so many times fewer of them than of plain hashes.
 _RECORD_WEIGHT = 4
@@ -37,6 +40,7 @@ _RANK_HEADROOM = 12
 _DEPTH_SORTED_DIRECTLY = 4
 # A suffix is compared through sample suffixes whose triples reach up to so many symbols further.
 _OVERHANG = 3
+_LOOKUP_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -84,14 +88,15 @@ def visit_in_order(
     """
     bits = text.bits
 
-    def draw(row: pa.Table) -> Drawn:
+    def draw(row: pa.Table, pick: Pick) -> Drawn:
         symbols, ranks = _symbols_and_ranks(row)
-        at, *described = describe(row, symbols)
-        return _leads(symbols, bits, depth)[at], [*_merge_records(symbols, ranks, at), *described]
+        at, *described = _picked(describe(row, symbols), pick)
+        # No rank goes back to these positions, and merging needs only their residue.
+        return _leads(symbols, bits, depth)[at], [at % 3, *_merge_keys(symbols, ranks, at), *described]
 
     def answer(first_rank: int, places: np.ndarray, records: Columns) -> list[pa.RecordBatch]:
         order = arrays.sort_order(places)
-        return visit(*(column[order] for column in records[5:-1]))
+        return visit(*(column.take(order) for column in records[5:-1]))
 
     return _sample_sort(_with_sample_ranks(text, depth, scratch), draw, _merge_places, answer)
 
@@ -116,16 +121,16 @@ def _name_sample(text: Text, scratch: Scratch) -> Text:
     """The names of the triples at 1 modulo 3, followed in each block by the names of those at 2."""
     sample, bits = replace(text, size=math.ceil(text.size * 2 / 3)), text.bits
 
-    def draw(row: pa.Table) -> Drawn:
+    def draw(row: pa.Table, pick: Pick) -> Drawn:
         first, second, third = parcels.unpack(row)
         next_first, next_second = np.append(first[1:], 0), np.append(second[1:], 0)
         halves = ((second, third), (third, next_first), (next_first, next_second))
-        triples = list(map(np.concatenate, halves))
-        return triples[0], [np.arange(2 * len(first)), *triples]
+        at, *triples = _picked([np.arange(2 * len(first)), *map(np.concatenate, halves)], pick)
+        return triples[0], [at, *triples]
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            _, (_, first, second, third) = draw(row)
+            _, (_, first, second, third) = draw(row, _all)
             yield block(_number(row), (first << bits | second) << bits | third)
 
     def assemble(answers: pa.Table) -> pa.Table:
@@ -142,23 +147,33 @@ def _suffix_ranks(text: Text, depth: int, scratch: Scratch) -> DataFrame:
     """Parcels of position and rank, addressed to their blocks, for all suffixes that are ``depth`` long."""
     bits = text.bits
 
-    def draw_tuples(row: pa.Table) -> Drawn:
+    def draw_tuples(row: pa.Table, pick: Pick) -> Drawn:
         symbols = np.column_stack(parcels.unpack(row)).ravel()
         at = np.arange(max(len(symbols) - depth + 1, 0))
         # Breaking ties at random lets the levels above split a crowd of equal suffixes over many buckets.
         lots = np.random.default_rng(_number(row)).integers(0, 1 << 16, len(at))
-        return symbols[at], [at, *(symbols[at + step] for step in range(depth)), lots]
+        records = _picked([at, *(symbols[step : step + len(at)] for step in range(depth)), lots], pick)
+        return records[1], records
 
-    def draw_suffixes(row: pa.Table) -> Drawn:
+    def draw_suffixes(row: pa.Table, pick: Pick) -> Drawn:
         symbols, ranks = _symbols_and_ranks(row)
-        at = np.arange(max(len(symbols) - depth - _OVERHANG + 1, 0))
-        return _leads(symbols, bits, depth)[at], _merge_records(symbols, ranks, at)
+        (at,) = _picked([np.arange(max(len(symbols) - depth - _OVERHANG + 1, 0))], pick)
+        return _leads(symbols, bits, depth)[at], [at, *_merge_keys(symbols, ranks, at)]
 
     if depth <= _DEPTH_SORTED_DIRECTLY:
         return _sample_sort(text, draw_tuples, _tuple_places, _send_ranks_home)
     return _sample_sort(_with_sample_ranks(text, depth, scratch), draw_suffixes, _merge_places, _send_ranks_home)
 
 
+def _all(count: int) -> slice:
+    return slice(count)
+
+
+def _picked(columns: Columns, pick: Pick) -> Columns:
+    wanted = pick(len(columns[0]))
+    return [column[wanted] for column in columns]
+
+
 def _symbols_and_ranks(row: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     *triples, at_one, at_two = parcels.unpack(row)
     return np.column_stack(triples).ravel(), np.column_stack([at_one, at_two]).ravel()
@@ -173,10 +188,10 @@ def _leads(symbols: np.ndarray, bits: int, depth: int) -> np.ndarray:
     return leads
 
 
-def _merge_records(symbols: np.ndarray, sample_ranks: np.ndarray, at: np.ndarray) -> Columns:
-    """Per suffix: its position, first two symbols, and the ranks of the first two sample suffixes inside it."""
+def _merge_keys(symbols: np.ndarray, sample_ranks: np.ndarray, at: np.ndarray) -> Columns:
+    """Per suffix: its first two symbols, and the ranks of the first two sample suffixes inside it."""
     sample_at = at * 2 // 3
-    return [at, symbols[at], symbols[at + 1], sample_ranks[sample_at], sample_ranks[sample_at + 1]]
+    return [symbols.take(at), symbols[1:].take(at), sample_ranks.take(sample_at), sample_ranks[1:].take(sample_at)]
 
 
 def _merge_places(records: Columns) -> np.ndarray:
@@ -186,9 +201,9 @@ def _merge_places(records: Columns) -> np.ndarray:
     comparisons = {(1, 2): [near], (0, 1): [first, np.where(residue, far, near)], (2, 0): [first, second, far]}
     for (own, other), columns in comparisons.items():
         pair = np.flatnonzero((residue == own) | (residue == other))
-        merged = pair[arrays.sort_order(*(column[pair] for column in columns))]
-        is_own = residue[merged] == own
-        places[merged] += np.where(is_own, np.arange(len(merged)), np.cumsum(is_own))
+        merged = pair.take(arrays.sort_order(*(column.take(pair) for column in columns)))
+        is_own = residue.take(merged) == own
+        np.add.at(places, merged, np.where(is_own, np.arange(len(merged)), arrays.running_count(is_own)))
     return places
 
 
@@ -206,7 +221,7 @@ def _bucket_count(blocks: DataFrame, size: int) -> int:
 
 def _sample_sort(
     text: Text,
-    draw: Callable[[pa.Table], Drawn],
+    draw: Draw,
     place: Callable[[Columns], np.ndarray],
     answer: Callable[[int, np.ndarray, Columns], list[pa.RecordBatch]],
 ) -> DataFrame:
@@ -223,7 +238,7 @@ def _sample_sort(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            (leads, records), number = draw(row), _number(row)
+            (leads, records), number = draw(row, _all), _number(row)
             dealt = parcels.pack(_buckets(leads, records, *splitters, place) if splitters else 0, [*records, number])
             buckets = dealt["address"].to_numpy()
             addresses = buckets * bucket_cnt + (buckets & 1) * (hash((number,)) % bucket_cnt)
@@ -239,17 +254,15 @@ def _sample_sort(
     return text.by_address(blocks.mapInArrow(deal, parcels.SCHEMA)).applyInArrow(sort, parcels.SCHEMA)
 
 
-def _splitters(
-    blocks: DataFrame, draw: Callable[[pa.Table], Drawn], place: Callable, bucket_cnt: int, size: int
-) -> Drawn | None:
+def _splitters(blocks: DataFrame, draw: Draw, place: Callable, bucket_cnt: int, size: int) -> Drawn | None:
     """Evenly spaced records of a random sample, whose size depends only on the bounded number of buckets."""
     rate = min(_SAMPLES_PER_BUCKET * bucket_cnt / size, 1)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            (leads, records), random = draw(row), np.random.default_rng([_number(row), 1])
-            picked = random.choice(len(leads), random.binomial(len(leads), rate), replace=False)
-            yield parcels.pack(0, [column[picked] for column in (leads, *records)])
+            random = np.random.default_rng([_number(row), 1])
+            leads, records = draw(row, lambda count: random.choice(count, random.binomial(count, rate), replace=False))
+            yield parcels.pack(0, [leads, *records])
 
     sampled = blocks.mapInArrow(sample, parcels.SCHEMA).toArrow()
     if sampled["record_cnt"].to_numpy().sum() <= _SAMPLES_PER_BUCKET:
@@ -263,21 +276,37 @@ def _splitters(
 
 def _buckets(leads: np.ndarray, records: Columns, cuts: np.ndarray, splitters: Columns, place: Callable) -> np.ndarray:
     """For each record, twice the number of splitters below it, plus one if it ties with the next."""
-    below = np.searchsorted(cuts, leads)
-    buckets, close = 2 * below, np.flatnonzero(cuts.take(below, mode="clip") == leads)
+    buckets, close = _buckets_by_lead(leads, cuts)
     places = place([np.concatenate([own, column[close]]) for own, column in zip(splitters, records)])
     cuts, places = np.sort(places[: len(cuts)]), places[len(cuts) :]
     buckets[close] = np.searchsorted(cuts, places, "left") + np.searchsorted(cuts, places, "right")
     return buckets
 
 
+def _buckets_by_lead(leads: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Twice the number of cuts below each lead, and the places of the leads that equal a cut.
+
+    A table by the leading bits settles most leads. Only those that share these bits with a cut are searched for.
+    """
+    shift = max(int(cuts[-1]).bit_length() - _LOOKUP_BITS, 0)
+    cells = cuts >> shift
+    table = np.repeat(2 * np.arange(len(cuts) + 1, dtype=np.int32), np.diff(cells, prepend=0, append=cells[-1] + 2))
+    table[cells] = -1
+    buckets = table.take(leads >> shift, mode="clip")
+    unsure = np.flatnonzero(buckets < 0)
+    leads = leads.take(unsure)
+    below = np.searchsorted(cuts, leads)
+    buckets[unsure] = 2 * below
+    return buckets, unsure.compress(cuts.take(below, mode="clip") == leads)
+
+
 def _in_place(answers: pa.Table, length: int) -> np.ndarray:
     """An array from parcels of positions and values; 0 where none came."""
-    values = np.zeros(length, np.int64)
+    values = np.zeros(length + 1, np.int64)
     if len(answers):
         at, answered = parcels.unpack(answers)
-        values[at[at < length]] = answered[at < length]
-    return values
+        values[np.minimum(at, length)] = answered
+    return values[:length]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

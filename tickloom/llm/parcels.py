@@ -1,16 +1,17 @@
 """Shuffling billions of tiny integer records without a Spark row for each.
 
 The records that a task has for one ``address`` travel as one row, a parcel. A column is stored as its distance
-from the parcel's least value, in as few bytes as that needs. Grouping by address delivers them.
+from a base value, in as few bits as that needs. Grouping by address delivers them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tickloom.llm import arrays
 
@@ -18,63 +19,126 @@ SCHEMA = "address long, record_cnt long, widths binary, bases binary, records bi
 
 # Records that already come in runs of this many for one address are not worth regrouping.
 _LONG_RUN = 64
+# So many records are converted at a time, which keeps all their fields in the processor's cache.
+_CACHED_RECORDS = 1 << 14
+# Fields are read as whole words, which may reach beyond the last record.
+_PADDING = bytes(8)
 
 
 def pack(addresses: np.ndarray | int, columns: Sequence[np.ndarray | int]) -> pa.RecordBatch:
     """Parcels of the records, by address and in their given order. Any column but the first may be a constant."""
-    order, bounds, addresses = _by_address(addresses, len(columns[0]))
-    counts, bases, fields = np.diff(bounds), [], []
-    for column in columns:
-        values = column[order].astype(np.int64, copy=False) if np.ndim(column) else np.full(len(counts), column)
-        bases.append(np.minimum.reduceat(values, bounds[:-1]) if np.ndim(column) else values)
-        fields.append((values - np.repeat(bases[-1], counts if np.ndim(column) else 1)).view(np.uint64))
-    widths = bytes((int(field.max(initial=0)).bit_length() + 7) // 8 for field in fields)
-    records, offset = np.empty((bounds[-1], sum(widths)), np.uint8), 0
-    for field, width in zip(fields, widths):
-        for size in (size for size in (8, 4, 2, 1) if width & size):
-            records[:, offset : offset + size].view(f"<u{size}")[:, 0] = field >> np.uint64(8 * (width & -2 * size))
-            offset += size
-    base_bytes = np.column_stack(bases).astype("<i8").view(np.uint8)
+    places, bounds, addresses = _by_address(addresses, len(columns[0]))
+    (bases, widths), counts = zip(*map(_base_and_width, columns)), np.diff(bounds)
+    size = _record_bytes(widths)
+    records = np.empty(bounds[-1] * size, np.uint8)
+    for start in range(0, bounds[-1] if size else 0, _CACHED_RECORDS):
+        rows = slice(start, min(start + _CACHED_RECORDS, bounds[-1]))
+        words = _words([column[rows] if np.ndim(column) else column for column in columns], bases, widths)
+        packed = _as_records(words, rows.stop - start, size)
+        # Putting whole records in their places misses the cache far less often than fetching fields in order.
+        if places is None:
+            records.view(packed.dtype)[rows] = packed
+        else:
+            records.view(packed.dtype).put(places[rows], packed)
     return pa.record_batch(
         {
             "address": addresses,
             "record_cnt": counts,
-            "widths": pa.repeat(widths, len(counts)),
-            "bases": arrays.binary_array(base_bytes.ravel(), np.arange(len(bounds)) * 8 * len(columns)),
-            "records": arrays.binary_array(records.ravel(), bounds * sum(widths)),
+            "widths": pa.repeat(bytes(widths), len(counts)),
+            "bases": pa.repeat(np.array(bases, "<i8").tobytes(), len(counts)),
+            "records": arrays.binary_array(records, bounds * size),
         }
     )
 
 
 def unpack(parcels: pa.Table) -> list[np.ndarray]:
     """The columns of one or more parcels, as signed 64-bit integers. Records keep their order within a parcel."""
-    layouts = pc.unique(parcels["widths"]).to_pylist()
-    parts = [_unpack_alike(parcels.filter(pc.equal(parcels["widths"], widths)), widths) for widths in layouts]
-    return parts[0] if len(parts) == 1 else [np.concatenate(column) for column in zip(*parts)]
+    layouts = defaultdict(list)
+    for widths, *parcel in zip(*(parcels[name].to_numpy() for name in ("widths", "record_cnt", "bases", "records"))):
+        layouts[widths].append(parcel)
+    total, filled = parcels["record_cnt"].to_numpy().sum(), 0
+    columns = [np.empty(total, np.int64) for _ in next(iter(layouts), b"")]
+    for widths, alike in layouts.items():
+        counts, bases, records = zip(*alike)
+        bases, data = np.frombuffer(b"".join(bases), "<i8").reshape(len(alike), -1), b"".join([*records, _PADDING])
+        rows, counts = slice(filled, filled := filled + sum(counts)), np.array(counts)
+        _read_fields(data, widths, into=[column[rows].view(np.uint64) for column in columns])
+        for number in np.flatnonzero(bases.any(axis=0)):
+            columns[number][rows] += np.repeat(bases[:, number], counts)
+    return columns
 
 
-def _by_address(addresses: np.ndarray | int, count: int) -> tuple[np.ndarray | slice, np.ndarray, np.ndarray]:
-    """The order that groups records by address, the bounds of the groups, and their addresses."""
+def _by_address(addresses: np.ndarray | int, count: int) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+    """Where records go to be grouped by address, unless they stay, the bounds of the groups, and their addresses."""
     if np.ndim(addresses) == 0 or count == 0:
         bounds = np.unique([0, count])
-        return slice(None), bounds, np.full(len(bounds) - 1, addresses, np.int64)
-    if np.count_nonzero(arrays.changes(addresses)) * _LONG_RUN <= count:
-        order = slice(None)
-    elif np.ptp(addresses) < 2**16:
-        order = np.argsort(addresses.astype(np.uint16), kind="stable")
+        return None, bounds, np.full(len(bounds) - 1, addresses, np.int64)
+    if np.count_nonzero(is_first := arrays.changes(addresses)) * _LONG_RUN <= count:
+        firsts = np.flatnonzero(is_first)
+        return None, np.append(firsts, count), addresses[firsts].astype(np.int64)
+    least = int(addresses.min())
+    if int(addresses.max()) - least < 2**16:
+        offsets = (addresses - least).astype(np.uint16)
+        order, sizes = np.argsort(offsets, kind="stable"), np.bincount(offsets)
+        bounds = arrays.bounds_of(sizes[sizes > 0])
     else:
         order = arrays.sort_order(addresses)
-    addresses = addresses[order]
-    firsts = np.flatnonzero(arrays.changes(addresses))
-    return order, np.append(firsts, count), addresses[firsts].astype(np.int64)
-
-
-def _unpack_alike(parcels: pa.Table, widths: bytes) -> list[np.ndarray]:
-    counts = parcels["record_cnt"].to_numpy()
-    bases = arrays.text_bytes(parcels["bases"].combine_chunks())[0].view("<i8").reshape(len(counts), -1)
-    data = np.concatenate([arrays.text_bytes(parcels["records"].combine_chunks())[0], np.zeros(8, np.uint8)])
-    columns = []
-    for number, width in enumerate(widths):
-        stored = np.ndarray(counts.sum(), "<u8", data, sum(widths[:number]), sum(widths))
-        columns.append((stored & np.uint64(256**width - 1)).view(np.int64) + np.repeat(bases[:, number], counts))
-    return columns
+        bounds = np.append(np.flatnonzero(arrays.changes(addresses[order])), count)
+    return arrays.unsort(np.arange(count), order), bounds, addresses[order[bounds[:-1]]].astype(np.int64)
+
+
+def _base_and_width(column: np.ndarray | int) -> tuple[int, int]:
+    """The base is 0, which spares both sides a pass, unless the least value saves bits."""
+    values = _signed(column)
+    least, most = (int(values.min()), int(values.max())) if values.size else (0, 0)
+    width = (most - least).bit_length()
+    return 0 if least >= 0 and most.bit_length() == width else least, width
+
+
+def _signed(column: np.ndarray | int) -> np.ndarray:
+    values = np.asarray(column)
+    return values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64, copy=False)
+
+
+def _record_bytes(widths: Sequence[int]) -> int:
+    return (sum(widths) + 7) // 8
+
+
+def _words(columns: Sequence[np.ndarray | int], bases: Sequence[int], widths: Sequence[int]) -> Iterator[np.ndarray]:
+    """The bits of all records, 64 at a time, beginning with the lowest of the first column."""
+    word, filled = None, 0
+    for column, base, width in zip(columns, bases, widths):
+        if not width:
+            continue
+        field = (_signed(column) - base if base else _signed(column)).view(np.uint64)
+        shifted = field << np.uint64(filled)
+        word, filled = np.bitwise_or(word, shifted, out=word) if filled else shifted, filled + width
+        if filled >= 64:
+            yield word
+            filled -= 64
+            word = field >> np.uint64(width - filled) if filled else None
+    if filled:
+        yield word
+
+
+def _as_records(words: Iterator[np.ndarray], count: int, size: int) -> np.ndarray:
+    """The first ``size`` bytes of each record's words as one opaque item."""
+    records, offset = np.empty((count, size), np.uint8), 0
+    for word in words:
+        left = min(size - offset, 8)
+        for step in (step for step in (8, 4, 2, 1) if left & step):
+            part = word.astype("<u8", copy=False).view(f"<u{step}")[offset % 8 // step :: 8 // step]
+            records[:, offset : offset + step].view(f"<u{step}")[:, 0] = part
+            offset += step
+    return records.view(f"V{size}").ravel()
+
+
+def _read_fields(data: bytes, widths: bytes, into: Sequence[np.ndarray]) -> None:
+    size = _record_bytes(widths)
+    for start in range(0, len(into[0]), _CACHED_RECORDS):
+        for column, width, first_bit in zip(into, widths, accumulate(widths, initial=8 * size * start)):
+            field, (offset, shift) = column[start : start + _CACHED_RECORDS], divmod(first_bit, 8)
+            np.right_shift(np.ndarray(len(field), "<u8", data, offset, size), np.uint64(shift), out=field)
+            if shift + width > 64:
+                field |= np.ndarray(len(field), "<u8", data, offset + 8, size) << np.uint64(64 - shift)
+            field &= np.uint64(2**width - 1)

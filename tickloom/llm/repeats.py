@@ -7,6 +7,7 @@ narrowed down to stretches without losing any repeat, and the decided *spans* ar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named, project
-from tickloom.llm import arrays, census
+from tickloom.llm import arrays, census, parcels
 from tickloom.llm.corpus import one_row_per_id, or_empty, total_bytes
 from tickloom.llm.scratch import Scratch
 from tickloom.operators.joins import fits_broadcast, join_skewed
@@ -27,6 +28,7 @@ SPAN = ("doc_id", "start", "end")
 Units = arrays.Bytes | arrays.Words
 
 _STRETCH_KEY = ["doc_id", "start"]
+_STRETCH_SCHEMA = "doc_id long, start long, end long, text binary"
 
 
 class Landmarks(NamedTuple):
@@ -87,7 +89,37 @@ class Windows:
         chosen = census.select(stretches, draw, fields, judge, expected)
         chosen = chosen.groupBy(*_STRETCH_KEY).agg(*named(chosen="collect_list(int(ordinal))"))
         answered = stretches.join(chosen, _STRETCH_KEY, "left")
-        return answered.mapInArrow(keep_open, "doc_id long, start long, end long, text binary")
+        return answered.mapInArrow(keep_open, _STRETCH_SCHEMA)
+
+    def narrow_to_claims(
+        self, stretches: DataFrame, landmarks: Callable[[Units], Landmarks], bytes_per_landmark: float
+    ) -> DataFrame:
+        """Like ``narrow``, for landmarks that have one claim each and together claim every window once.
+
+        The claims travel with their hashes, so no text is hashed twice, and texts without a repeat do not come back.
+        """
+        expected = total_bytes(stretches) / bytes_per_landmark
+        home_cnt = max(math.ceil(expected / census.bucket_records(stretches)), 1)
+
+        def draw(piece: pa.RecordBatch) -> list[np.ndarray]:
+            found = landmarks(units := self._split(piece))
+            origins = (piece[name].to_numpy()[found.row] for name in _STRETCH_KEY)
+            return [found.hashes, *origins, found.first - units.bounds[found.row], found.last - found.first + 1]
+
+        def send_home(keys: np.ndarray, *claims: np.ndarray) -> pa.Table:
+            homes = arrays.hash_pairs(claims[0].view(np.uint64), claims[1].view(np.uint64)) % np.uint64(home_cnt)
+            return pa.table(parcels.pack(homes, claims))
+
+        def keep_claimed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in arrays.pieces(batches):
+                units, (runs, bounds) = self._split(piece), arrays.list_values(piece["runs"])
+                starts, ends = (edge.to_numpy() + units.bounds[arrays.owners(bounds)] for edge in runs.flatten())
+                yield _stretches(piece, units, starts, ends + self.length - 1)
+
+        chosen = census.visit_chosen(stretches, draw, census.occurs_again, expected, send_home, parcels.SCHEMA)
+        schema = "doc_id long, start long, runs array<struct<start: long, end: long>>"
+        claimed = chosen.groupBy("address").applyInArrow(_runs_of_claims, schema)
+        return stretches.join(claimed, _STRETCH_KEY).mapInArrow(keep_claimed, _STRETCH_SCHEMA)
 
     def cut(self, documents: DataFrame, spans: DataFrame) -> DataFrame:
         """Each document's ``n_units`` and ``n_removed``, its ``spans`` merged, and the bytes ``kept`` outside them."""
@@ -142,6 +174,18 @@ def fold_copies(stretches: DataFrame, precedence: str, scratch: Scratch) -> tupl
     return others, copies
 
 
+def _runs_of_claims(delivered: pa.Table) -> pa.Table:
+    """From parcels of claims, a row per stretch with the ``runs`` of windows that neighbouring claims form."""
+    claims = parcels.unpack(delivered)
+    order = arrays.sort_order(*claims[:3])
+    doc_id, start, first, window_cnt = (column.take(order) for column in claims)
+    new_stretch, end = arrays.changes(doc_id, start), first + window_cnt
+    opens = new_stretch | (first != np.roll(end, 1))
+    runs = pa.StructArray.from_arrays([first[opens], end[np.roll(opens, -1)]], SPAN[1:])
+    listed = arrays.list_array(runs, np.append(np.flatnonzero(new_stretch[opens]), len(runs)))
+    return pa.table([doc_id[new_stretch], start[new_stretch], listed], [*_STRETCH_KEY, "runs"])
+
+
 def _stretches(piece: pa.RecordBatch, units: Units, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     row = arrays.owner_of(starts, units.bounds)
     to_document = piece["start"].to_numpy()[row] - units.bounds[row]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import (
@@ -16,9 +18,14 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import extend, named, project
 from tickloom.operators.decode import inspect_tick_messages
+from tickloom.operators.joins import deal_by_key
+from tickloom.operators.ordered import rows_per_slice
 from tickloom.operators.ticks import ARRIVAL_ORDER, TICK_FIELDS
 from tickloom.settings import ALLOWED_DELAY_SEC, TRADING_ZONE
 
+# A group holds a whole tick, so a task takes so many times fewer of them than of a slice's narrow rows.
+_GROUP_WEIGHT = 8
+
 
 def hourly_health(messages: DataFrame, slow_after_sec: int = ALLOWED_DELAY_SEC) -> DataFrame:
     """Per shard and UTC hour: messages, invalid ones, and among the valid ones wrong keys and delay."""
@@ -35,14 +42,26 @@ def hourly_health(messages: DataFrame, slow_after_sec: int = ALLOWED_DELAY_SEC)
 
 
 def repeated_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per market event that was sent more than once, with the lots that its copies add."""
+    """One row per market event that was sent more than once, with the lots that its copies add.
+
+    Nearly every tick is a group of its own, so combining before the shuffle would only fill the memory. Ticks are
+    dealt into tasks of a fixed size instead, and a flood of copies is counted in parts.
+    """
     arrivals = named(
         first_tick_id=f"min_by(tick_id, {order_key(*ARRIVAL_ORDER)})",
         first_sent_at="min(sent_at)",
         last_sent_at="max(sent_at)",
         copy_cnt="count(*)",
     )
-    return ticks.groupBy(*TICK_FIELDS).agg(*arrivals).where("copy_cnt > 1").selectExpr(
+    merged = named(
+        first_tick_id=f"min_by(first_tick_id, {order_key('first_sent_at', 'first_tick_id')})",
+        first_sent_at="min(first_sent_at)",
+        last_sent_at="max(last_sent_at)",
+        copy_cnt="sum(copy_cnt)",
+    )
+    dealt = deal_by_key(ticks, TICK_FIELDS, math.ceil(rows_per_slice(ticks) / _GROUP_WEIGHT))
+    parts = dealt.groupBy(*TICK_FIELDS, "_lot", "_hot").agg(*arrivals).where("copy_cnt > 1 OR _hot")
+    return parts.groupBy(*TICK_FIELDS).agg(*merged).where("copy_cnt > 1").selectExpr(
         "first_tick_id",
         "contract_id",
         "ts",
