@@ -21,6 +21,21 @@ def test_more_ticks_are_grouped_by_more_tasks_and_a_flood_is_counted_whole(spark
     assert max(tracker.getStageInfo(stage).numTasks for stage in stages) >= ticks.count() / rows_per_slice(ticks)
 
 
+def test_ticks_without_a_copy_are_not_shuffled_whole(spark, as_if_large, monkeypatch):
+    resent = [tick(7), tick(9, price_change_pct=-0.0), tick(9)]
+    ticks, shuffled_whole = ticks_frame(spark, [*map(tick, range(200)), *resent]), []
+
+    def deal(rows, *arguments):
+        if "price" in rows.columns:
+            shuffled_whole.extend(tuples(rows, "tick_id"))
+        return deal_by_key(rows, *arguments)
+
+    monkeypatch.setattr("tickloom.operators.feed_quality.deal_by_key", deal)
+    monkeypatch.setattr("tickloom.operators.joins.deal_by_key", deal)
+    assert tuples(repeated_ticks(ticks), "first_tick_id", "copy_cnt") == [(7, 2), (9, 3)]
+    assert shuffled_whole == [(7,), (9,), (200,), (201,), (202,)]
+
+
 def test_only_a_hot_key_is_dealt_to_several_tasks(spark, as_if_large):
     rows = spark.range(0, 600, 1, 12).selectExpr("IF(id % 2 = 0, -1, id % 100) AS key")
     dealt = deal_by_key(rows, ["key"], 40).selectExpr("key", "_hot", "spark_partition_id() AS task").distinct()

@@ -18,13 +18,15 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import extend, named, project
 from tickloom.operators.decode import inspect_tick_messages
-from tickloom.operators.joins import deal_by_key
+from tickloom.operators.joins import deal_by_key, with_likely_repeats
 from tickloom.operators.ordered import rows_per_slice
 from tickloom.operators.ticks import ARRIVAL_ORDER, TICK_FIELDS
 from tickloom.settings import ALLOWED_DELAY_SEC, TRADING_ZONE
+from tickloom.storage import cut_lineage
 
-# A group holds a whole tick, so a task takes so many times fewer of them than of a slice's narrow rows.
+# A group holds a whole tick or its hash, so a task takes so many times fewer of them than of a slice's narrow rows.
 _GROUP_WEIGHT = 8
+_HASH_WEIGHT = 4
 
 
 def hourly_health(messages: DataFrame, slow_after_sec: int = ALLOWED_DELAY_SEC) -> DataFrame:
@@ -44,8 +46,9 @@ def hourly_health(messages: DataFrame, slow_after_sec: int = ALLOWED_DELAY_SEC)
 def repeated_ticks(ticks: DataFrame) -> DataFrame:
     """One row per market event that was sent more than once, with the lots that its copies add.
 
-    Nearly every tick is a group of its own, so combining before the shuffle would only fill the memory. Ticks are
-    dealt into tasks of a fixed size instead, and a flood of copies is counted in parts.
+    Nearly every tick is a group of its own, so combining or buffering whole ticks for a shuffle would only fill the
+    memory. A count of hashes first rules out ticks that have no copy. The others are dealt into tasks of a fixed
+    size and compared field by field, and a flood of copies is counted in parts.
     """
     arrivals = named(
         first_tick_id=f"min_by(tick_id, {order_key(*ARRIVAL_ORDER)})",
@@ -59,7 +62,9 @@ def repeated_ticks(ticks: DataFrame) -> DataFrame:
         last_sent_at="max(last_sent_at)",
         copy_cnt="sum(copy_cnt)",
     )
-    dealt = deal_by_key(ticks, TICK_FIELDS, math.ceil(rows_per_slice(ticks) / _GROUP_WEIGHT))
+    slice_rows = rows_per_slice(ticks)
+    suspects = cut_lineage(with_likely_repeats(ticks, TICK_FIELDS, math.ceil(slice_rows / _HASH_WEIGHT)))
+    dealt = deal_by_key(suspects, TICK_FIELDS, math.ceil(slice_rows / _GROUP_WEIGHT))
     parts = dealt.groupBy(*TICK_FIELDS, "_lot", "_hot").agg(*arrivals).where("copy_cnt > 1 OR _hot")
     return parts.groupBy(*TICK_FIELDS).agg(*merged).where("copy_cnt > 1").selectExpr(
         "first_tick_id",

@@ -82,6 +82,16 @@ def with_likely_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return extend(rows, **place).join(F.broadcast(bit_set), "_word").where("(_bits & _bit) != 0").select(rows.columns)
 
 
+def with_likely_repeats(rows: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame:
+    """The ``rows`` that share their ``keys`` with another row, and some others. Only hashes are shuffled.
+
+    The hashes are counted in tasks of about ``task_rows``. A collision keeps a row too many, and never loses one.
+    """
+    hashed = extend(rows, _hash=f"xxhash64({', '.join(keys)})")
+    counted = deal_by_key(hashed.select("_hash"), ["_hash"], task_rows).groupBy("_hash", "_lot", "_hot").count()
+    return with_likely_keys(hashed, counted.where("count > 1 OR _hot").select("_hash")).drop("_hash")
+
+
 def _salt_count(rows: DataFrame, key_hash: str) -> str | None:
     """An expression for the number of salts that a row's key needs, unless no key is hot."""
     hot = ", ".join(f"{value}L, {slice_cnt}" for value, slice_cnt in _hot_keys(rows, key_hash))
