@@ -16,7 +16,8 @@ from tickloom.session import default_settings
 from tickloom.settings import BurstRule
 from tickloom.sources import schemas
 from tickloom.sources.logs import FileLog
-from tickloom.streaming.alerts import start_alerts
+from tickloom.storage import cached
+from tickloom.streaming.alerts import AlertRaiser, start_alerts
 from tickloom.streaming.runtime import StreamRun, await_all
 
 RULES = [BurstRule(), BurstRule(1, 60, 30), BurstRule(2, 120, 0), BurstRule(5, 900, 400)]
@@ -146,6 +147,27 @@ def test_one_tick_can_raise_both_alerts_and_keeps_its_exact_id(spark, tmp_path):
     assert found == [(3, "LIMIT_UP"), (2**63 - 1, "FLASH_CRASH_PATTERN"), (2**63 - 1, "LIMIT_DOWN")]
 
 
+def test_a_batch_is_decoded_once_and_before_the_detector_branches(spark, tmp_path, monkeypatch):
+    decoded, decoded_at_start, found = spark.sparkContext.accumulator(0), [], []
+
+    def decode(batches):
+        for batch in batches:
+            decoded.add(batch.num_rows)
+            yield batch
+
+    def detect(*arguments):
+        decoded_at_start.append(decoded.value)
+        return detect_in_batch(*arguments)
+
+    def keep(alerts, _):
+        found.extend(tuples(alerts, *ALERT))
+
+    monkeypatch.setattr("tickloom.operators.burst_detector.detect_in_batch", detect)
+    with cached(ticks_frame(spark, flashes(0, 100, 200, 250)).mapInArrow(decode, schemas.TICKS)) as ticks:
+        AlertRaiser(spark, f"{tmp_path}/states").raise_for(ticks, "first", keep)
+    assert (decoded_at_start, decoded.value, found) == ([4], 4, [(2, 0, 200)])
+
+
 def test_one_busy_contract_is_spread_over_all_tasks(spark):
     times = [minute * 60 + second for minute in range(0, 6000, 12) for second in range(3)]
     outcomes = detect_in_batch(ticks_frame(spark, flashes(*times)), spark.createDataFrame([], STATE_TABLE_SCHEMA))
