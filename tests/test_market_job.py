@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import Inbox, at, changes_frame, flashes, frame, put, seconds, tick, ticks_frame
+from tests.builders import Inbox, at, changes_frame, flashes, frame, put, seconds, tick, tick_json, ticks_frame
 from tests.compare import assert_same_table, duckdb_result, tuples
 from tickloom.jobs.backfill import Backfill
 from tickloom.jobs.incremental import IncrementalRefresh
-from tickloom.operators import encode
+from tickloom.operators import burst_detector, encode
 from tickloom.plans import market_sql
 from tickloom.plans.market import job_into_folder, tally_of
 from tickloom.settings import BurstRule, MarketSettings
@@ -125,6 +125,30 @@ def test_what_cannot_be_booked_leaves_a_trace_and_stops_nothing(spark, job, tick
     assert tuples(journal.overflowed_bars(), "session_f") == [("HUGE",)]
 
 
+def test_alerts_read_only_the_flagged_ticks_of_a_batch(spark, job, tick_log, monkeypatch):
+    offered, detect_in_batch = [], burst_detector.detect_in_batch
+
+    def detect(ticks, *arguments):
+        offered.append(ticks.count())
+        return detect_in_batch(ticks, *arguments)
+
+    monkeypatch.setattr(burst_detector, "detect_in_batch", detect)
+    job = replace(job, report_table=None)
+    tick_log.send_ticks([*map(tick, range(50)), *flashes(10, 20, 30)])
+    tick_log.add([{"message_id": 900, "payload": tick_json(tick(40, limit_down=True))}] * 2)
+    # Broken messages, made up for the test.
+    tick_log.add([{"payload": text} for text in (None, "", tick_json(tick(40, None, limit_up=True)))])
+    job.catch_up(spark)
+    tick_log.send_ticks([tick(100)])
+    job.catch_up(spark)
+    assert bars_of(spark, job) == [("A", 0, 55)]
+    raised = tuples(encode.alert_message_fields(job.alert_topic.read(spark)), "alert_type")
+    assert raised == [("FLASH_CRASH_PATTERN",), ("LIMIT_DOWN",), ("LIMIT_DOWN",)]
+    rejected = tuples(job.journal(spark).rejected("tick_messages"), "reason")
+    assert rejected == [("bad_value",), ("not_object",), ("not_object",)]
+    assert offered == [5, 0]
+
+
 def test_state_is_sized_by_settings(spark, job, tick_log):
     job = replace(job, report_table=None, state_partitions=5, contract_buckets=2)
     tick_log.send_ticks([row for name in "ABCDEFGH" for row in flashes(0, contract_id=name)])
