@@ -12,6 +12,7 @@ from tests.compare import assert_same_table, duckdb_result, tuples
 from tickloom.jobs.backfill import Backfill
 from tickloom.jobs.incremental import IncrementalRefresh
 from tickloom.operators import burst_detector, encode
+from tickloom.operators.bars import bar_parts
 from tickloom.plans import market_sql
 from tickloom.plans.market import job_into_folder, tally_of
 from tickloom.settings import BurstRule, MarketSettings
@@ -149,6 +150,24 @@ def test_alerts_read_only_the_flagged_ticks_of_a_batch(spark, job, tick_log, mon
     assert offered == [5, 0]
 
 
+def test_the_account_reads_the_bar_parts_once(spark, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ticks = [tick(0), tick(0), tick(10, None), tick(100), tick(0, ts=None)]
+    parts = bar_parts(ticks_frame(spark, ticks))
+    account = job.journal(spark).account(parts.union(parts).mapInArrow(counted, parts.schema))
+    day = date(2024, 1, 15)
+    fates = {(day, "late", 6), (day, "open", 2), (None, "open", 2)}
+    assert set(map(tuple, account.select("trading_day", "fate", "message_cnt").collect())) == fates
+    assert job.account(spark).collect() == []
+    assert read.value == 8
+
+
 def test_state_is_sized_by_settings(spark, job, tick_log):
     job = replace(job, report_table=None, state_partitions=5, contract_buckets=2)
     tick_log.send_ticks([row for name in "ABCDEFGH" for row in flashes(0, contract_id=name)])
